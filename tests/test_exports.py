@@ -73,7 +73,7 @@ def test_malformed_examples_are_classified(spark):
         ("f.csv", 6, good.replace(",1,10.50", ",two,10.50")),
         ("f.csv", 7, good.replace("Ana", "Ana,Maria")),
         ("f.csv", 8, good.rsplit(",", 1)[0]),
-        ("f.csv", 9, good.replace(",,,", ",41,Cas,Rask,")),
+        ("f.csv", 9, good.replace(",,,,", ",41,Cas,Rask,")),
     ]
     import datetime as dt
 
