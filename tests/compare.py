@@ -58,6 +58,17 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
 def _key(row):
     return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
 
