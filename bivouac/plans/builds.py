@@ -61,9 +61,15 @@ def store_staging(spark: SparkSession, staging: DataFrame, folder: str) -> DataF
     return spark.read.parquet(path)
 
 
-def build_operational(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
-    """Normalise staging into the eight operational tables under ``root/operational``."""
-    stored = store_staging(spark, staging, root)
+def build_operational(
+    spark: SparkSession, staging: DataFrame, root: str, staging_is_stored: bool = False
+) -> DataFrame:
+    """Normalise staging into the eight operational tables under ``root/operational``.
+
+    Staging is first stored once as Parquet under ``root`` unless it already is a stored table
+    (``staging_is_stored``); every extract then reads the stored copy.
+    """
+    stored = staging if staging_is_stored else store_staging(spark, staging, root)
     candidates = normalize.normalize_all(stored)
     return validated_write(spark, candidates, OPERATIONAL_SPECS, f"{root.rstrip('/')}/operational")
 
