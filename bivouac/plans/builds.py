@@ -25,6 +25,12 @@ from bivouac.sources import read_table, write_layer, write_table
 
 BUILD_COLUMNS = ["table_name", "row_count", "violations", "written"]
 
+# DuckDB statements of the layouts' read-back: the stored rows are exactly the input rows.
+LAYOUT_BY_DATE_SQL = "SELECT book_code, book_date, cust_code, staff_no, pay_code FROM reservation"
+LAYOUT_BY_JOIN_KEY_SQL = (
+    "SELECT book_code, camp_code, emp_no, start_date, end_date, no_pers FROM reservation_detail"
+)
+
 
 def validated_write(
     spark: SparkSession,

@@ -61,11 +61,14 @@ checked AS (
     FROM typed)
 """
 
-LOAD_RENTAL_EXPORT_SQL = (
-    _PARSED_CTES
-    + "SELECT export_file, line_no, "
-    + ", ".join(n for n, _, _ in RENTAL_LINE_COLUMNS)
-    + " FROM checked WHERE bad_position = 0"
+_LOADED_COLUMNS_SQL = "export_file, line_no, " + ", ".join(n for n, _, _ in RENTAL_LINE_COLUMNS)
+
+LOAD_RENTAL_EXPORT_SQL = _PARSED_CTES + f"SELECT {_LOADED_COLUMNS_SQL} FROM checked WHERE bad_position = 0"
+
+# The parsing CTEs followed by ``loaded``, the typed rows that a load stages; statements over
+# loaded rows continue it with further CTEs (starting with a comma) and a body.
+LOADED_CTES_SQL = (
+    _PARSED_CTES + f", loaded AS (SELECT {_LOADED_COLUMNS_SQL} FROM checked WHERE bad_position = 0)\n"
 )
 
 QUARANTINE_MALFORMED_LINES_SQL = (

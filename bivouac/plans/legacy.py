@@ -34,19 +34,25 @@ from bivouac.sources import read_table
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements. The normalised tables are CTEs over ``rental_lines``.
 
-NORMALIZED_CTES = [
-    "n_campsite AS (SELECT DISTINCT camp_code, camp_name, num_of_emp FROM rental_lines)",
-    "n_spot_category AS (SELECT DISTINCT cat_code, area_m2, unit_cost FROM rental_lines)",
-    "n_spot AS (SELECT DISTINCT camp_code, emp_no, cat_code FROM rental_lines)",
-    "n_customer AS (SELECT DISTINCT cust_code, cust_name, cust_surname, cust_phone FROM rental_lines)",
-    "n_employee AS (SELECT DISTINCT staff_no, staff_name, staff_surname FROM rental_lines)",
-    "n_payment_method AS (SELECT DISTINCT pay_code, pay_method FROM rental_lines)",
-    "n_reservation AS (SELECT DISTINCT book_code, book_date, cust_code, staff_no, pay_code "
-    "FROM rental_lines)",
-    "n_reservation_detail AS (SELECT book_code, camp_code, emp_no, MIN(start_date) AS start_date, "
-    "MAX(end_date) AS end_date, CAST(SUM(no_pers) AS INTEGER) AS no_pers "
-    "FROM rental_lines GROUP BY book_code, camp_code, emp_no)",
-]
+def normalized_ctes(source: str) -> list[str]:
+    """CTEs of the eight normalised tables over a relation of rental lines named ``source``."""
+    return [
+        f"n_campsite AS (SELECT DISTINCT camp_code, camp_name, num_of_emp FROM {source})",
+        f"n_spot_category AS (SELECT DISTINCT cat_code, area_m2, unit_cost FROM {source})",
+        f"n_spot AS (SELECT DISTINCT camp_code, emp_no, cat_code FROM {source})",
+        "n_customer AS (SELECT DISTINCT cust_code, cust_name, cust_surname, cust_phone "
+        f"FROM {source})",
+        f"n_employee AS (SELECT DISTINCT staff_no, staff_name, staff_surname FROM {source})",
+        f"n_payment_method AS (SELECT DISTINCT pay_code, pay_method FROM {source})",
+        "n_reservation AS (SELECT DISTINCT book_code, book_date, cust_code, staff_no, pay_code "
+        f"FROM {source})",
+        "n_reservation_detail AS (SELECT book_code, camp_code, emp_no, MIN(start_date) AS start_date, "
+        "MAX(end_date) AS end_date, CAST(SUM(no_pers) AS INTEGER) AS no_pers "
+        f"FROM {source} GROUP BY book_code, camp_code, emp_no)",
+    ]
+
+
+NORMALIZED_CTES = normalized_ctes("rental_lines")
 
 NORMALIZED_NAMES = {
     "campsite": "n_campsite",

@@ -33,6 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 from bivouac.functions import year_of_key
 from bivouac.model import RENTAL_LINE_NAMES
 from bivouac.operators import warehouse
+from bivouac.plans.exports import LOADED_CTES_SQL
+from bivouac.plans.legacy import NORMALIZED_NAMES, normalized_ctes
+from bivouac.plans.live import FACT_CTE
 from bivouac.session import run_dir
 from bivouac.sources import read_table
 from bivouac.streaming.aggregates import STATE_KEY, loaded_rows, normalization_state, state_tables
@@ -46,6 +49,18 @@ from bivouac.streaming.source import (
 
 YEAR = "book_year"
 
+# DuckDB statement of the final fact: a full rebuild over legacy and delivered lines together.
+INCREMENTAL_FACT_REFRESH_SQL = (
+    LOADED_CTES_SQL
+    + ", all_lines AS (SELECT "
+    + ", ".join(RENTAL_LINE_NAMES)
+    + " FROM rental_lines UNION ALL SELECT "
+    + ", ".join(RENTAL_LINE_NAMES)
+    + " FROM loaded),\n"
+    + ",\n".join(normalized_ctes("all_lines") + [FACT_CTE.format(**NORMALIZED_NAMES)])
+    + "\nSELECT * FROM fact"
+)
+
 
 def merge_states(*states: DataFrame) -> DataFrame:
     """Combine normalisation states: versions unite, stay partials merge."""

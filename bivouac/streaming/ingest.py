@@ -15,10 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bivouac.plans.exports import LOAD_RENTAL_EXPORT_SQL
 from bivouac.session import run_dir
 from bivouac.sources.export_store import ExportStore, load, read_staging
 from bivouac.streaming.source import read_export_stream, run_until_caught_up, table_glob
 
+# DuckDB statement of the final staged rows: exactly those of a one-off load of every file.
+STREAM_EXPORT_INGEST_SQL = LOAD_RENTAL_EXPORT_SQL
+
 
 def batch_load_id(batch_id: int) -> str:
     return f"b{batch_id:012d}"
