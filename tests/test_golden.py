@@ -229,3 +229,82 @@ def test_malformed_lines_are_set_aside(spark, tmp_path):
     staged, malformed = load_delimited(spark, str(path))
     assert staged.count() == len(LINES)
     assert malformed.count() == 3
+
+
+# Constraint checks on single changes to the file.
+
+from bivouac.model import OPERATIONAL_SPECS  # noqa: E402
+
+
+def _pk(t):
+    return sorted((r.table_name, r.key_text, r.key_rows) for r in checks.check_primary_key(t, OPERATIONAL_SPECS).collect())
+
+
+def _violations(t):
+    return {r.table_name: r.violations for r in checks.layer_violations(t, OPERATIONAL_SPECS).collect()}
+
+
+def test_plain_distinct_detail_load_breaks_the_key(spark, tmp_path):
+    staged = _load(spark, tmp_path, LINES)
+    t = normalize.normalize_all(staged)
+    t["reservation_detail"] = staged.select(*normalize.DETAIL_COLUMNS).distinct()
+    assert _pk(t) == [("reservation_detail", "1|LAK|1", 2)]
+    assert _violations(t)["reservation_detail"] == 2
+
+
+def test_second_phone_repeats_the_customer_key(spark, tmp_path):
+    lines = LINES[:9] + [LINES[9].replace("555-0101", "555-0199")]
+    t = normalize.normalize_all(_load(spark, tmp_path, lines))
+    assert _pk(t) == [("customer", "1", 2)]
+    assert _violations(t)["customer"] == 2
+
+
+def test_null_customer_passes_references_but_refuses_the_fact(golden):
+    t, _ = golden
+    reservation = t["reservation"].withColumn(
+        "cust_code", F.when(F.col("book_code") == 5, None).otherwise(F.col("cust_code"))
+    )
+    orphans = checks.foreign_key_orphans("c", reservation, ["cust_code"], t["customer"]).collect()[0]
+    assert (orphans.orphan_rows, orphans.orphan_keys) == (0, 0)
+    fact = warehouse.fact_reservation(reservation, t["reservation_detail"], t["spot"], t["spot_category"])
+    from bivouac.model import WAREHOUSE_SPECS
+
+    star = {
+        "dim_time": warehouse.dim_time(reservation),
+        "dim_customer": t["customer"],
+        "dim_campsite": t["campsite"],
+        "dim_spot_category": t["spot_category"],
+        "fact_reservation": fact,
+    }
+    got = {r.table_name: r.violations for r in checks.layer_violations(star, WAREHOUSE_SPECS).collect()}
+    assert got["fact_reservation"] == 1
+    assert sum(got.values()) == 1
+
+
+def test_missing_spot_leaves_an_orphan_detail(golden):
+    t, _ = golden
+    spot = t["spot"].where(~((F.col("camp_code") == "LAK") & (F.col("emp_no") == 2)))
+    orphans = checks.foreign_key_orphans(
+        "d", t["reservation_detail"], ["camp_code", "emp_no"], spot
+    ).collect()[0]
+    assert (orphans.orphan_rows, orphans.orphan_keys) == (1, 1)
+
+
+def test_empty_persons(spark, tmp_path):
+    last = LINES[9].split(",")
+    last[21] = ""
+    second = LINES[1].split(",")
+    second[21] = ""
+    t = normalize.normalize_all(_load(spark, tmp_path, [LINES[0], ",".join(second), *LINES[2:9], ",".join(last)]))
+    nulls = {(r.table_name, r.column_name): r.violations for r in checks.check_not_null(t, OPERATIONAL_SPECS).collect()}
+    assert nulls[("reservation_detail", "no_pers")] == 1
+    merged = t["reservation_detail"].where("book_code = 1").collect()[0]
+    assert merged.no_pers == 2
+
+
+def test_long_staff_name_is_counted(spark, tmp_path):
+    lines = LINES[:9] + [LINES[9].replace(",Jo,Park,", "," + "J" * 31 + ",Park,")]
+    staged = _load(spark, tmp_path, lines)
+    got = {r.column_name: r.violations for r in checks.check_type_bounds(staged).collect()}
+    assert got["staff_name"] == 1
+    assert sum(got.values()) == 1
