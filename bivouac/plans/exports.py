@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bivouac.functions import utc_date
 from bivouac.model import RENTAL_LINE_COLUMNS
 from bivouac.session import run_dir
-from bivouac.sources import distinct_deliveries, parse_lines, read_table
+from bivouac.sources import parse_lines, read_table
 from bivouac.sources.export_store import ExportStore, load, read_quarantine, read_staging
 
 # ---------------------------------------------------------------------------------------------
@@ -144,8 +144,12 @@ def replayed_export_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_export_files(spark: SparkSession, base: str, max_delay_days: int = 2) -> DataFrame:
-    """Files that arrived more than ``max_delay_days`` after the latest booking they carry."""
-    parsed = parse_lines(distinct_deliveries(read_table(spark, base, "export_lines")))
+    """Files that arrived more than ``max_delay_days`` after the latest booking they carry.
+
+    Only maxima are taken per file, and a copy of a line repeats its values, so copies cannot
+    change the result: the lines are parsed as delivered, with no de-duplicating shuffle.
+    """
+    parsed = parse_lines(read_table(spark, base, "export_lines"))
     per_file = (
         parsed.where(F.col("bad_position") == 0)
         .groupBy("export_file")
