@@ -242,11 +242,15 @@ def layer_violations(
     tables: Mapping[str, DataFrame],
     specs: Mapping[str, TableSpec],
     parent_keys: Mapping[str, Sequence[str]] | None = None,
+    parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """``table_name, row_count, violations`` for every table of a layer."""
+    """``table_name, row_count, violations`` for every table of a layer.
+
+    Foreign keys are checked against ``parents`` when given, else against the layer's own tables.
+    """
     return _union(
         [
-            table_violations(df, specs[name], tables, parent_keys).select(
+            table_violations(df, specs[name], tables if parents is None else parents, parent_keys).select(
                 F.lit(name).alias("table_name"), "row_count", "violations"
             )
             for name, df in tables.items()

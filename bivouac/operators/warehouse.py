@@ -1,4 +1,4 @@
-"""Warehouse building: priced detail lines, the time dimension and the reservation fact.
+"""Warehouse building: priced detail lines, the dimensions and the reservation fact.
 
 Plan shape at scale: the detail table is the large input. Spots and categories are master tables
 of fixed size, so Spark's size check (the broadcast threshold, re-checked at runtime by adaptive
@@ -73,6 +73,27 @@ def dim_time(reservation: DataFrame) -> DataFrame:
     )
 
 
+# Columns of the dimensions copied from the operational tables on their natural keys.
+DIM_CUSTOMER_COLUMNS = ["cust_code", "cust_name", "cust_surname", "cust_phone"]
+DIM_CAMPSITE_COLUMNS = ["camp_code", "camp_name", "num_of_emp"]
+DIM_SPOT_CATEGORY_COLUMNS = ["cat_code", "area_m2", "unit_cost"]
+
+
+def dim_customer(customer: DataFrame) -> DataFrame:
+    """The customer dimension: every customer row, keyed by its customer code."""
+    return customer.select(*DIM_CUSTOMER_COLUMNS)
+
+
+def dim_campsite(campsite: DataFrame) -> DataFrame:
+    """The site dimension: every site row, keyed by its site code."""
+    return campsite.select(*DIM_CAMPSITE_COLUMNS)
+
+
+def dim_spot_category(spot_category: DataFrame) -> DataFrame:
+    """The category dimension: every category with its area and unit price."""
+    return spot_category.select(*DIM_SPOT_CATEGORY_COLUMNS)
+
+
 def aggregate_fact(lines: DataFrame) -> DataFrame:
     """Aggregate priced lines that carry ``book_date`` and ``cust_code`` to the fact grain."""
     return lines.groupBy(

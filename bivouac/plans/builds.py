@@ -39,15 +39,17 @@ def validated_write(
     folder: str,
     partition_by: Mapping[str, list[str]] | None = None,
     parent_keys: Mapping[str, list[str]] | None = None,
+    parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Validate a whole layer, write it only if clean, and report per table.
 
-    Candidates are cached while they are both validated and written; a lost cached block is
-    recomputed from lineage, so the cache never changes a result.
+    Foreign keys are checked against ``parents`` when given, else within the layer. Candidates
+    are cached while they are both validated and written; a lost cached block is recomputed from
+    lineage, so the cache never changes a result.
     """
     cached = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in candidates.items()}
     try:
-        counts = checks.layer_violations(cached, specs, parent_keys).collect()
+        counts = checks.layer_violations(cached, specs, parent_keys, parents).collect()
         clean = all(r["violations"] == 0 for r in counts)
         if clean:
             write_layer(cached, folder, partition_by)
@@ -85,6 +87,42 @@ def build_operational_layer(spark: SparkSession, base: str) -> DataFrame:
     return build_operational(spark, read_table(spark, base, "rental_lines"), run_dir(spark, "operational"))
 
 
+def validated_loads(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
+    """Load each operational table on its own, parents first, writing only the clean ones.
+
+    Unlike the all-or-nothing layer build, a table that breaks a constraint is refused alone and
+    the others are still written. Foreign keys are checked against the parent rows actually
+    stored, so a refused parent leaves its table empty and every non-NULL reference to it then
+    fails: the children of a refused parent are refused too, as in a database that loads one
+    table at a time.
+    """
+    stored = store_staging(spark, staging, root)
+    candidates = normalize.normalize_all(stored)
+    folder = f"{root.rstrip('/')}/operational"
+    loaded: dict[str, DataFrame] = {}
+    reports = []
+    for name, spec in OPERATIONAL_SPECS.items():
+        candidate = candidates[name]
+        report = validated_write(
+            spark, {name: candidate}, {name: spec}, folder, parents=loaded
+        ).collect()[0]
+        written = report["written"]
+        loaded[name] = (
+            spark.read.parquet(f"{folder}/{name}")
+            if written
+            else spark.createDataFrame([], candidate.schema)
+        )
+        reports.append(tuple(report))
+    return spark.createDataFrame(
+        reports, "table_name string, row_count bigint, violations bigint, written boolean"
+    )
+
+
+def validated_load(spark: SparkSession, base: str) -> DataFrame:
+    """Table-by-table validated loads of the legacy extracts, into a fresh folder."""
+    return validated_loads(spark, read_table(spark, base, "rental_lines"), run_dir(spark, "loads"))
+
+
 def warehouse_candidates(
     campsite: DataFrame,
     spot_category: DataFrame,
@@ -96,9 +134,9 @@ def warehouse_candidates(
     """The four dimensions and the fact of the star schema."""
     return {
         "dim_time": warehouse.dim_time(reservation),
-        "dim_customer": customer.select("cust_code", "cust_name", "cust_surname", "cust_phone"),
-        "dim_campsite": campsite.select("camp_code", "camp_name", "num_of_emp"),
-        "dim_spot_category": spot_category.select("cat_code", "area_m2", "unit_cost"),
+        "dim_customer": warehouse.dim_customer(customer),
+        "dim_campsite": warehouse.dim_campsite(campsite),
+        "dim_spot_category": warehouse.dim_spot_category(spot_category),
         "fact_reservation": warehouse.fact_reservation(reservation, detail, spot, spot_category),
     }
 

@@ -205,6 +205,10 @@ REVENUE_CUBE_SQL = compose([FACT_CTE, DIM_TIME_CTE], REVENUE_CUBE_BODY, LIVE_NAM
 PRICED_DETAIL_LINES_SQL = compose([], PRICED_DETAIL_LINES_BODY, LIVE_NAMES)
 REVENUE_RECONCILIATION_SQL = compose([FACT_CTE], REVENUE_RECONCILIATION_BODY, LIVE_NAMES)
 
+DIM_CUSTOMER_SQL = "SELECT cust_code, cust_name, cust_surname, cust_phone FROM camp_customer"
+DIM_CAMPSITE_SQL = "SELECT camp_code, camp_name, num_of_emp FROM campsite"
+DIM_SPOT_CATEGORY_SQL = "SELECT cat_code, area_m2, unit_cost FROM spot_category"
+
 CUSTOMER_NAMESAKES_SQL = """
 SELECT cust_name, cust_surname, CAST(COUNT(DISTINCT cust_code) AS BIGINT) AS codes
 FROM camp_customer
@@ -337,6 +341,21 @@ def dim_time(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.dim_time(_t(spark, base, "reservation"))
 
 
+def dim_customer(spark: SparkSession, base: str) -> DataFrame:
+    """The customer dimension, copied from the dump's customers."""
+    return warehouse.dim_customer(_t(spark, base, "camp_customer"))
+
+
+def dim_campsite(spark: SparkSession, base: str) -> DataFrame:
+    """The site dimension, copied from the dump's sites."""
+    return warehouse.dim_campsite(_t(spark, base, "campsite"))
+
+
+def dim_spot_category(spark: SparkSession, base: str) -> DataFrame:
+    """The category dimension, copied from the dump's spot categories."""
+    return warehouse.dim_spot_category(_t(spark, base, "spot_category"))
+
+
 def priced_detail_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every detail line with nights and revenue at its category's price."""
     return warehouse.priced_detail_lines(

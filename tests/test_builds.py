@@ -113,3 +113,38 @@ def test_layout_by_join_key_round_trip_without_shuffle(spark, data_root, tmp_pat
             assert "Exchange" not in tree.split("SortMergeJoin", 1)[1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
+
+
+def test_table_by_table_load_refuses_a_conflict_and_its_dependants(spark, tmp_path):
+    # Made-up lines: one customer code with two phone numbers.
+    rows = [
+        _line(1, 1, dt.date(2000, 7, 1), dt.date(2000, 7, 3), 2, phone="555-0101"),
+        _line(2, 2, dt.date(2000, 7, 5), dt.date(2000, 7, 6), 1, phone="555-0199"),
+    ]
+    root = str(tmp_path / "db")
+    out = {r.table_name: r for r in builds.validated_loads(spark, _staging(spark, rows), root).collect()}
+    assert out["customer"].violations == 2 and not out["customer"].written
+    # Bookings then reference a customer table that stayed empty, and details those bookings.
+    assert out["reservation"].violations == 2 and not out["reservation"].written
+    assert not out["reservation_detail"].written
+    for name in ("campsite", "spot_category", "spot", "employee", "payment_method"):
+        assert out[name].written and out[name].violations == 0
+    assert spark.read.parquet(f"{root}/operational/spot").count() == 2
+    assert not (tmp_path / "db" / "operational" / "customer").exists()
+
+
+def test_table_by_table_load_agrees_with_the_layer_on_parentless_tables(spark, data_root, tmp_path):
+    staging = spark.read.parquet(f"{data_root}/sf0.01/rental_lines.parquet")
+    layer = {r.table_name: r for r in builds.build_operational(spark, staging, str(tmp_path / "a")).collect()}
+    single = {
+        r.table_name: r for r in builds.validated_loads(spark, staging, str(tmp_path / "b")).collect()
+    }
+    assert set(layer) == set(single)
+    for name in ("campsite", "spot_category", "customer", "employee", "payment_method"):
+        assert (single[name].row_count, single[name].violations) == (
+            layer[name].row_count, layer[name].violations
+        )
+        assert single[name].written == (layer[name].violations == 0)
+    for name, r in single.items():
+        if r.written:
+            assert spark.read.parquet(f"{tmp_path}/b/operational/{name}").count() == r.row_count

@@ -5,9 +5,12 @@ from __future__ import annotations
 import uuid
 
 from bivouac.model import OPERATIONAL_SPECS, WAREHOUSE_SPECS
+import pytest
+
 from bivouac.operators import normalize
+from bivouac.plans import tables
 from bivouac.sources import catalog
-from tests.compare import assert_same_rows, rows_of_spark
+from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 
 def test_layers_in_two_namespaces(spark, data_root, tmp_path):
@@ -39,3 +42,13 @@ def test_partitioned_fact_table(spark, tmp_path):
     schema = spark.table(name).schema
     assert schema["total_revenue"].dataType.simpleString() == "decimal(19,2)"
     assert schema.fieldNames()[-1] == "book_year"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name", ["create_typed_table", "insert_select", "cross_namespace_copy", "table_scan"]
+)
+def test_round_trip_keeps_rows_and_types(spark, data_root, folder, name):
+    base = f"{data_root}/{folder}"
+    got = getattr(tables, name)(spark, base)
+    assert_same_rows(rows_of_spark(got), rows_of_sql(duck(base), getattr(tables, f"{name.upper()}_SQL")))

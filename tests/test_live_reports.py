@@ -16,6 +16,9 @@ CASES = [
     ("employee_ranking", True),
     ("fact_reservation", False),
     ("dim_time", False),
+    ("dim_customer", False),
+    ("dim_campsite", False),
+    ("dim_spot_category", False),
     ("top_customers_by_value", True),
     ("revenue_by_campsite_category", True),
     ("monthly_revenue_by_campsite", True),
