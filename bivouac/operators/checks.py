@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bivouac.functions import key_text
@@ -208,14 +208,24 @@ def table_violations(
     """Row count and the number of rows breaking at least one constraint of ``spec``.
 
     Constraints: NULL or repeated primary key, NULL required column, non-NULL foreign key with no
-    parent row, text over its declared length. Repetition is counted with a window partitioned by
-    the key; candidate rows are distinct, so a key's window holds only its few versions. Each
-    foreign key is checked by a left join to the parent's distinct keys.
+    parent row, text over its declared length. Repetition is counted per fully non-NULL key with
+    a partial aggregate before the shuffle, and only the repeated keys are joined back, so a hot
+    key costs one row per task and the join side is as small as the problem; a key with a NULL
+    part is caught by the NOT NULL check, so the many rows of a NULL key never meet in one group.
+    Each foreign key is checked by a left join to the parent's distinct keys.
     """
     parent_keys = parent_keys or {}
     key = list(spec.key)
-    flagged = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    bad: list[Column] = [F.col("_key_rows") > 1]
+    full_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    repeated = (
+        df.where(full_key)
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_key_rows"))
+        .where(F.col("_key_rows") > 1)
+        .select(*key, F.lit(True).alias("_repeated"))
+    )
+    flagged = df.join(repeated, key, "left")
+    bad: list[Column] = [F.col("_repeated").isNotNull()]
     bad += [F.col(c).isNull() for c in spec.not_null]
     bad += [F.length(F.col(c)) > n for c, n in spec.text_limits.items()]
     for i, fk in enumerate(spec.foreign_keys):
