@@ -260,7 +260,9 @@ def layer_violations(
     """
     return _union(
         [
-            table_violations(df, specs[name], tables if parents is None else parents, parent_keys).select(
+            table_violations(
+                df, specs[name], tables if parents is None else parents, parent_keys
+            ).select(
                 F.lit(name).alias("table_name"), "row_count", "violations"
             )
             for name, df in tables.items()

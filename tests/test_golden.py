@@ -13,6 +13,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
+from bivouac.model import OPERATIONAL_SPECS
 from bivouac.operators import checks, normalize, reports, warehouse
 from bivouac.sources.delimited import HEADER, load_delimited
 
@@ -233,8 +234,6 @@ def test_malformed_lines_are_set_aside(spark, tmp_path):
 
 # Constraint checks on single changes to the file.
 
-from bivouac.model import OPERATIONAL_SPECS  # noqa: E402
-
 
 def _pk(t):
     return sorted((r.table_name, r.key_text, r.key_rows) for r in checks.check_primary_key(t, OPERATIONAL_SPECS).collect())
