@@ -1,8 +1,9 @@
 """End-to-end refresh and the upsert of legacy tables into the live ones.
 
 ``full_refresh`` runs the whole workload as named steps under one root folder: load delivered
-files, store staging, build the operational layer, build the warehouse, store the legacy fact
-and write every report. Each finished step records a row in a step log (a Parquet table under
+files, store staging, build the operational layer, build the warehouse, store the live and the
+legacy fact (each once, by booking year) and write every report, the warehouse reports over the
+stored facts. Each finished step records a row in a step log (a Parquet table under
 the root). Rerunning with the same root skips the steps already logged, so a run stopped or
 failed part-way resumes at the first unfinished step; every step overwrites its own output, so
 redoing an unlogged step never duplicates data.
@@ -22,34 +23,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bivouac.functions import year_of_key
 from bivouac.model import OPERATIONAL_SPECS, RENTAL_LINE_NAMES
-from bivouac.operators import normalize
-from bivouac.plans import builds, legacy, live
+from bivouac.operators import normalize, reports
+from bivouac.plans import builds, legacy, live, star
 from bivouac.session import run_dir
 from bivouac.sources import read_table, write_table
 from bivouac.sources.export_store import ExportStore, load, read_staging
 
 STEP_LOG = "_steps"
 
-# Reports written by a full refresh: output name and job.
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+# Reports over the live dump's operational tables written by a full refresh: name and job.
+OPERATIONAL_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reservations_by_payment_method": live.reservations_by_payment_method,
     "top_employees_with_ties": live.top_employees_with_ties,
     "single_category_reservations": live.single_category_reservations,
     "customer_reservations_in_year": live.customer_reservations_in_year,
     "revenue_by_campsite": live.revenue_by_campsite,
     "employee_ranking": live.employee_ranking,
-    "top_customers_by_value": live.top_customers_by_value,
-    "revenue_by_campsite_category": live.revenue_by_campsite_category,
-    "monthly_revenue_by_campsite": live.monthly_revenue_by_campsite,
-    "persons_rollup": live.persons_rollup,
-    "revenue_cube": live.revenue_cube,
     "revenue_reconciliation": live.revenue_reconciliation,
-    "legacy_revenue_by_campsite": legacy.legacy_revenue_by_campsite,
-    "legacy_revenue_cube": legacy.legacy_revenue_cube,
-    "legacy_persons_rollup": legacy.legacy_persons_rollup,
-    "legacy_top_customers_by_value": legacy.legacy_top_customers_by_value,
 }
 
 
@@ -94,7 +85,7 @@ def full_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:
         write_table(out, f"{root}/checks/operational_build")
         return count(f"{root}/checks/operational_build")
 
-    def star() -> int:
+    def star_build() -> int:
         t = {n: read_table(spark, base, n) for n in (
             "campsite", "spot_category", "spot", "camp_customer", "reservation", "reservation_detail"
         )}
@@ -106,22 +97,48 @@ def full_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:
         write_table(out, f"{root}/checks/warehouse_build")
         return count(f"{root}/checks/warehouse_build")
 
+    def live_fact() -> int:
+        fact = live.fact_reservation(spark, base)
+        return star.store_fact(fact, f"{root}/fact").count()
+
+    def staged_tables() -> dict[str, DataFrame]:
+        return normalize.normalize_all(spark.read.parquet(f"{root}/staging"))
+
     def legacy_fact() -> int:
-        tables = normalize.normalize_all(spark.read.parquet(f"{root}/staging"))
-        fact = legacy.legacy_fact(tables).withColumn("book_year", year_of_key("time_id"))
-        write_table(fact, f"{root}/legacy_fact", partition_by=["book_year"])
-        return count(f"{root}/legacy_fact")
+        return star.store_fact(legacy.legacy_fact(staged_tables()), f"{root}/legacy_fact").count()
+
+    def live_star() -> dict[str, DataFrame]:
+        return star.live_star(spark, base, spark.read.parquet(f"{root}/fact"))
+
+    def legacy_star() -> dict[str, DataFrame]:
+        return star.normalized_star(staged_tables(), spark.read.parquet(f"{root}/legacy_fact"))
+
+    def legacy_revenue_by_campsite() -> DataFrame:
+        t = staged_tables()
+        return reports.revenue_by_campsite(
+            t["reservation_detail"], t["spot"], t["spot_category"], t["campsite"]
+        )
 
     steps: list[tuple[str, Callable[[], int]]] = [
         ("load_exports", load_exports),
         ("stage", stage),
         ("operational", operational),
-        ("warehouse", star),
+        ("warehouse", star_build),
+        ("fact", live_fact),
         ("legacy_fact", legacy_fact),
     ]
-    for name, job in REPORTS.items():
-        def report(job=job, name=name) -> int:
-            write_table(job(spark, base), f"{root}/reports/{name}")
+    # Warehouse reports read the stored facts, so the fact joins run once per refresh rather
+    # than once per report; the legacy ones cover every staged line, exports included.
+    outputs: list[tuple[str, Callable[[], DataFrame]]] = [
+        (name, lambda job=job: job(spark, base)) for name, job in OPERATIONAL_REPORTS.items()
+    ]
+    for name, job in star.STAR_REPORTS.items():
+        outputs.append((name, lambda job=job: job(live_star())))
+        outputs.append((f"legacy_{name}", lambda job=job: job(legacy_star())))
+    outputs.append(("legacy_revenue_by_campsite", legacy_revenue_by_campsite))
+    for name, build in outputs:
+        def report(build=build, name=name) -> int:
+            write_table(build(), f"{root}/reports/{name}")
             return count(f"{root}/reports/{name}")
 
         steps.append((f"report_{name}", report))
