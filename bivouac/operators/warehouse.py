@@ -94,14 +94,35 @@ def dim_spot_category(spot_category: DataFrame) -> DataFrame:
     return spot_category.select(*DIM_SPOT_CATEGORY_COLUMNS)
 
 
+def fact_lines(
+    reservation: DataFrame, detail: DataFrame, spot: DataFrame, spot_category: DataFrame
+) -> DataFrame:
+    """One row per joined detail line, in the fact's columns, not yet aggregated to its grain.
+
+    Every fact measure is additive (a line counts 1, its revenue and its persons), so a report
+    that sums fact rows over coarser groups gets the same result from these rows. Reports that
+    do not keep the fact's own grain read them directly and skip the shuffle to that grain, which
+    at nearly the size of the detail table is the second largest of the workload.
+    """
+    headers = reservation.select("book_code", "book_date", "cust_code")
+    lines = price_lines(detail, spot, spot_category).join(headers, "book_code")
+    return lines.select(
+        date_key("book_date").alias("time_id"),
+        "cust_code",
+        "camp_code",
+        "cat_code",
+        F.lit(1).alias("total_reservations"),
+        F.col("revenue").alias("total_revenue"),
+        F.col("no_pers").alias("total_persons"),
+    )
+
+
 def aggregate_fact(lines: DataFrame) -> DataFrame:
-    """Aggregate priced lines that carry ``book_date`` and ``cust_code`` to the fact grain."""
-    return lines.groupBy(
-        date_key("book_date").alias("time_id"), "cust_code", "camp_code", "cat_code"
-    ).agg(
-        F.count(F.lit(1)).cast("int").alias("total_reservations"),
-        to_money(F.sum("revenue")).alias("total_revenue"),
-        F.sum("no_pers").cast("int").alias("total_persons"),
+    """Aggregate fact-shaped rows (see ``fact_lines``) to the fact grain."""
+    return lines.groupBy(*FACT_GRAIN).agg(
+        F.sum("total_reservations").cast("int").alias("total_reservations"),
+        to_money(F.sum("total_revenue")).alias("total_revenue"),
+        F.sum("total_persons").cast("int").alias("total_persons"),
     )
 
 
@@ -113,6 +134,4 @@ def fact_reservation(
     ``total_reservations`` counts joined detail lines, not bookings. Time is the booking date,
     never a stay date. A NULL customer code forms its own group.
     """
-    headers = reservation.select("book_code", "book_date", "cust_code")
-    lines = price_lines(detail, spot, spot_category).join(headers, "book_code")
-    return aggregate_fact(lines)
+    return aggregate_fact(fact_lines(reservation, detail, spot, spot_category))

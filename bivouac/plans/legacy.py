@@ -249,12 +249,18 @@ def check_not_null(spark: SparkSession, base: str) -> DataFrame:
     return checks.check_not_null(normalized(spark, base), OPERATIONAL_SPECS)
 
 
-def legacy_fact(tables: dict[str, DataFrame]) -> DataFrame:
-    return warehouse.fact_reservation(
+def legacy_fact_lines(tables: dict[str, DataFrame]) -> DataFrame:
+    """Fact-shaped detail lines of normalised tables, for reports that sum the fact further."""
+    return warehouse.fact_lines(
         tables["reservation"], tables["reservation_detail"], tables["spot"], tables["spot_category"]
     )
 
 
+def legacy_fact(tables: dict[str, DataFrame]) -> DataFrame:
+    """The reservation fact of normalised tables."""
+    return warehouse.aggregate_fact(legacy_fact_lines(tables))
+
+
 def legacy_reservations_by_payment_method(spark: SparkSession, base: str) -> DataFrame:
     """Bookings per payment label, from rental lines through normalisation."""
     t = normalized(spark, base)
@@ -303,26 +309,26 @@ def legacy_top_customers_by_value(
 ) -> DataFrame:
     """Customer names with the highest booking value, from rental lines."""
     t = normalized(spark, base)
-    return reports.top_customers_by_value(legacy_fact(t), t["customer"], n, offset)
+    return reports.top_customers_by_value(legacy_fact_lines(t), t["customer"], n, offset)
 
 
 def legacy_revenue_by_campsite_category(spark: SparkSession, base: str, year: int = 2000) -> DataFrame:
     """One year's revenue per site name and category, from rental lines."""
     t = normalized(spark, base)
-    return reports.revenue_by_campsite_category(legacy_fact(t), t["campsite"], t["spot_category"], year)
+    return reports.revenue_by_campsite_category(legacy_fact_lines(t), t["campsite"], t["spot_category"], year)
 
 
 def legacy_monthly_revenue_by_campsite(spark: SparkSession, base: str, year: int = 2018) -> DataFrame:
     """One year's revenue per site name and month, from rental lines."""
     t = normalized(spark, base)
-    return reports.monthly_revenue_by_campsite(legacy_fact(t), t["campsite"], year)
+    return reports.monthly_revenue_by_campsite(legacy_fact_lines(t), t["campsite"], year)
 
 
 def legacy_persons_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Persons rollup by year, site and category, from rental lines."""
     t = normalized(spark, base)
     return reports.persons_rollup(
-        legacy_fact(t), warehouse.dim_time(t["reservation"]), t["campsite"], t["spot_category"]
+        legacy_fact_lines(t), warehouse.dim_time(t["reservation"]), t["campsite"], t["spot_category"]
     )
 
 
@@ -330,5 +336,5 @@ def legacy_revenue_cube(spark: SparkSession, base: str) -> DataFrame:
     """Revenue cube by year, site and category, from rental lines."""
     t = normalized(spark, base)
     return reports.revenue_cube(
-        legacy_fact(t), warehouse.dim_time(t["reservation"]), t["campsite"], t["spot_category"]
+        legacy_fact_lines(t), warehouse.dim_time(t["reservation"]), t["campsite"], t["spot_category"]
     )

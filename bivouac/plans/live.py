@@ -277,12 +277,16 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def _fact(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
-    """The fact over the live dump; with ``year``, only bookings made in that year are read."""
+def _fact_lines(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
+    """Fact-shaped detail lines of the live dump; with ``year``, only that year's bookings.
+
+    The reports below sum the fact over coarser groups, so they read these rows and skip the
+    aggregation to the fact grain (``warehouse.fact_lines``).
+    """
     reservation = _t(spark, base, "reservation")
     if year is not None:
         reservation = reservation.where(in_year("book_date", year))
-    return warehouse.fact_reservation(
+    return warehouse.fact_lines(
         reservation,
         _t(spark, base, "reservation_detail"),
         _t(spark, base, "spot"),
@@ -290,6 +294,11 @@ def _fact(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
     )
 
 
+def _fact(spark: SparkSession, base: str) -> DataFrame:
+    """The fact over the live dump."""
+    return warehouse.aggregate_fact(_fact_lines(spark, base))
+
+
 def reservations_by_payment_method(spark: SparkSession, base: str) -> DataFrame:
     """Bookings per payment method label."""
     return reports.reservations_by_payment_method(
@@ -367,25 +376,25 @@ def top_customers_by_value(
     spark: SparkSession, base: str, n: int = 100, offset: int = 0
 ) -> DataFrame:
     """The customer names with the highest total booking value."""
-    return reports.top_customers_by_value(_fact(spark, base), _t(spark, base, "camp_customer"), n, offset)
+    return reports.top_customers_by_value(_fact_lines(spark, base), _t(spark, base, "camp_customer"), n, offset)
 
 
 def revenue_by_campsite_category(spark: SparkSession, base: str, year: int = 2000) -> DataFrame:
     """One booking year's revenue per site name and category."""
     return reports.revenue_by_campsite_category(
-        _fact(spark, base, year), _t(spark, base, "campsite"), _t(spark, base, "spot_category"), year
+        _fact_lines(spark, base, year), _t(spark, base, "campsite"), _t(spark, base, "spot_category"), year
     )
 
 
 def monthly_revenue_by_campsite(spark: SparkSession, base: str, year: int = 2018) -> DataFrame:
     """One booking year's revenue per site name and booking month."""
-    return reports.monthly_revenue_by_campsite(_fact(spark, base, year), _t(spark, base, "campsite"), year)
+    return reports.monthly_revenue_by_campsite(_fact_lines(spark, base, year), _t(spark, base, "campsite"), year)
 
 
 def persons_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Persons with year, site and category subtotals, totals before details."""
     return reports.persons_rollup(
-        _fact(spark, base),
+        _fact_lines(spark, base),
         warehouse.dim_time(_t(spark, base, "reservation")),
         _t(spark, base, "campsite"),
         _t(spark, base, "spot_category"),
@@ -395,7 +404,7 @@ def persons_rollup(spark: SparkSession, base: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, base: str) -> DataFrame:
     """Revenue for every combination of year, site and category with all subtotals."""
     return reports.revenue_cube(
-        _fact(spark, base),
+        _fact_lines(spark, base),
         warehouse.dim_time(_t(spark, base, "reservation")),
         _t(spark, base, "campsite"),
         _t(spark, base, "spot_category"),
