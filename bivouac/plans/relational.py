@@ -15,7 +15,7 @@ from bivouac.functions import date_key, in_year, line_revenue, nights, to_money,
 from bivouac.operators import warehouse
 from bivouac.plans.live import DIM_TIME_CTE, FACT_CTE, LIVE_NAMES, compose
 from bivouac.sources import read_table
-from bivouac.sources.exports import strip_carriage_return
+from bivouac.sources.exports import distinct_deliveries, strip_carriage_return
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -326,9 +326,7 @@ FROM (SELECT DISTINCT export_file, line_no,
 
 def parse_dmy_date(spark: SparkSession, base: str) -> DataFrame:
     """The booking-date field of every delivered data line, read as day/month/year."""
-    lines = _t(spark, base, "export_lines").where(F.col("line_no") > 1).dropDuplicates(
-        ["export_file", "line_no"]
-    )
+    lines = distinct_deliveries(_t(spark, base, "export_lines")).where(F.col("line_no") > 1)
     raw = F.get(F.split(strip_carriage_return(F.col("line")), ",", -1), 1)
     parsed = F.when(raw.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(raw, "d/M/yyyy"))
     return lines.select("export_file", "line_no", raw.alias("raw_date"), parsed.alias("book_date"))
