@@ -60,6 +60,38 @@ def conflicting_customer_records(staging: DataFrame) -> DataFrame:
     )
 
 
+def customer_phone_history(staging: DataFrame, customer: DataFrame) -> DataFrame:
+    """Every phone of each customer code that has more than one across legacy lines and the dump.
+
+    Per (code, phone): the legacy lines carrying it, whether the dump holds it for that code, and
+    the dump's phone of the code. Legacy lines are counted per (code, phone) with a partial
+    aggregate first, so a customer on a large share of the lines becomes one row per phone and
+    task; the dump adds one pair per code. Only these pairs meet in the outer join, and the phones
+    per code are counted over the pairs, never collected.
+    """
+    pair = ["cust_code", "cust_phone"]
+    known = F.col("cust_code").isNotNull() & F.col("cust_phone").isNotNull()
+    legacy = staging.where(known).groupBy(*pair).agg(F.count(F.lit(1)).alias("_lines"))
+    held = customer.where(known).select(*pair, F.lit(True).alias("_held"))
+    pairs = legacy.join(held, pair, "full").select(
+        *pair,
+        F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("legacy_lines"),
+        F.coalesce(F.col("_held"), F.lit(False)).alias("in_dump"),
+    )
+    several = (
+        pairs.groupBy("cust_code")
+        .agg(F.count(F.lit(1)).alias("_phones"))
+        .where(F.col("_phones") > 1)
+        .select("cust_code")
+    )
+    current = customer.where(F.col("cust_code").isNotNull()).select(
+        "cust_code", F.col("cust_phone").alias("current_phone")
+    )
+    return pairs.join(several, "cust_code", "left_semi").join(current, "cust_code", "left").select(
+        *pair, "legacy_lines", "in_dump", "current_phone"
+    )
+
+
 def customer_namesakes(customer: DataFrame) -> DataFrame:
     """Full names held by more than one customer code, compared exactly."""
     return (

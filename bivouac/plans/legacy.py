@@ -113,6 +113,26 @@ FROM (SELECT cust_code, cust_name, cust_surname, cust_phone, COUNT(*) AS n
 GROUP BY cust_code
 HAVING COUNT(*) > 1"""
 
+CUSTOMER_PHONE_HISTORY_SQL = """
+WITH legacy AS (
+    SELECT cust_code, cust_phone, COUNT(*) AS n FROM rental_lines
+    WHERE cust_code IS NOT NULL AND cust_phone IS NOT NULL GROUP BY cust_code, cust_phone),
+held AS (
+    SELECT cust_code, cust_phone FROM camp_customer
+    WHERE cust_code IS NOT NULL AND cust_phone IS NOT NULL),
+pairs AS (
+    SELECT coalesce(l.cust_code, h.cust_code) AS cust_code,
+           coalesce(l.cust_phone, h.cust_phone) AS cust_phone,
+           CAST(coalesce(l.n, 0) AS BIGINT) AS legacy_lines,
+           h.cust_code IS NOT NULL AS in_dump
+    FROM legacy l FULL OUTER JOIN held h
+      ON l.cust_code = h.cust_code AND l.cust_phone = h.cust_phone),
+several AS (SELECT cust_code FROM pairs GROUP BY cust_code HAVING COUNT(*) > 1)
+SELECT p.cust_code, p.cust_phone, p.legacy_lines, p.in_dump, c.cust_phone AS current_phone
+FROM pairs p
+JOIN several s ON s.cust_code = p.cust_code
+LEFT JOIN camp_customer c ON c.cust_code = p.cust_code"""
+
 STAGING_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS null_count, "
     f"CAST(COUNT(DISTINCT {c}) AS BIGINT) AS distinct_count, CAST(COUNT(*) AS BIGINT) AS row_count "
@@ -229,6 +249,11 @@ def conflicting_customer_records(spark: SparkSession, base: str) -> DataFrame:
     return checks.conflicting_customer_records(staging(spark, base))
 
 
+def customer_phone_history(spark: SparkSession, base: str) -> DataFrame:
+    """Phones of customer codes seen with several, in legacy lines against the dump's current one."""
+    return checks.customer_phone_history(staging(spark, base), read_table(spark, base, "camp_customer"))
+
+
 def staging_column_profile(spark: SparkSession, base: str) -> DataFrame:
     """NULL and distinct counts of every staging column."""
     return checks.column_profile(staging(spark, base))

@@ -19,6 +19,7 @@ CASES = [
     ("find_duplicate_keys", False),
     ("merge_duplicates", False),
     ("conflicting_customer_records", False),
+    ("customer_phone_history", False),
     ("staging_column_profile", False),
     ("check_type_bounds", False),
     ("check_primary_key", False),
@@ -45,3 +46,23 @@ def test_legacy_query_matches_sql(spark, data_root, folder, name, ordered):
     got = rows_of_spark(getattr(legacy, name)(spark, base))
     expected = rows_of_sql(duck(base), getattr(legacy, f"{name.upper()}_SQL"))
     assert_same_rows(got, expected, ordered=ordered)
+
+
+def test_phone_history_lists_every_phone_of_a_code_with_several(spark, data_root):
+    from bivouac.operators import checks
+
+    # Made-up customers: code 1 has two legacy phones and another in the dump; code 2 one phone.
+    staging = spark.createDataFrame(
+        [(1, "555-0101"), (1, "555-0101"), (1, "555-0102"), (2, "555-0200"), (None, "555-0300")],
+        "cust_code bigint, cust_phone string",
+    )
+    customer = spark.createDataFrame(
+        [(1, "555-0199"), (2, "555-0200")], "cust_code bigint, cust_phone string"
+    )
+    got = sorted(tuple(r) for r in checks.customer_phone_history(staging, customer).collect())
+    assert got == [
+        (1, "555-0101", 2, False, "555-0199"),
+        (1, "555-0102", 1, False, "555-0199"),
+        (1, "555-0199", 0, True, "555-0199"),
+    ]
+    assert legacy.customer_phone_history(spark, f"{data_root}/sf0.01").count() > 0
