@@ -55,6 +55,35 @@ def priced_detail_lines(detail: DataFrame, spot: DataFrame, spot_category: DataF
     )
 
 
+def unpriced_detail_lines(detail: DataFrame, spot: DataFrame, spot_category: DataFrame) -> DataFrame:
+    """Detail lines that ``price_lines`` leaves out, with the reason.
+
+    ``no_spot``: the site code or spot number is NULL or matches no spot; ``no_category``: the
+    spot has no category; ``unknown_category``: its category is not in the category table. The
+    lookups are master tables, so both outer joins broadcast them and the detail table is read
+    once without a shuffle.
+    """
+    spots = spot.select("camp_code", "emp_no", "cat_code", F.lit(True).alias("_spot"))
+    categories = spot_category.select("cat_code", F.lit(True).alias("_category"))
+    lines = detail.select("book_code", "camp_code", "emp_no", "start_date", "end_date", "no_pers")
+    joined = lines.join(spots, ["camp_code", "emp_no"], "left").join(categories, "cat_code", "left")
+    reason = (
+        F.when(F.col("_spot").isNull(), F.lit("no_spot"))
+        .when(F.col("cat_code").isNull(), F.lit("no_category"))
+        .when(F.col("_category").isNull(), F.lit("unknown_category"))
+    )
+    return joined.select(
+        "book_code",
+        "camp_code",
+        "emp_no",
+        "start_date",
+        "end_date",
+        "no_pers",
+        nights().cast("int").alias("nights"),
+        reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())
+
+
 def dim_time(reservation: DataFrame) -> DataFrame:
     """One row per booking date that occurs, with its ``yyyymmdd`` key and calendar parts."""
     d = F.col("full_date")

@@ -205,6 +205,17 @@ REVENUE_CUBE_SQL = compose([FACT_CTE, DIM_TIME_CTE], REVENUE_CUBE_BODY, LIVE_NAM
 PRICED_DETAIL_LINES_SQL = compose([], PRICED_DETAIL_LINES_BODY, LIVE_NAMES)
 REVENUE_RECONCILIATION_SQL = compose([FACT_CTE], REVENUE_RECONCILIATION_BODY, LIVE_NAMES)
 
+UNPRICED_DETAIL_LINES_SQL = """
+SELECT d.book_code, d.camp_code, d.emp_no, d.start_date, d.end_date, d.no_pers,
+       CAST(d.end_date - d.start_date AS INTEGER) AS nights,
+       CASE WHEN s.camp_code IS NULL THEN 'no_spot'
+            WHEN s.cat_code IS NULL THEN 'no_category'
+            ELSE 'unknown_category' END AS reason
+FROM reservation_detail d
+LEFT JOIN spot s ON s.camp_code = d.camp_code AND s.emp_no = d.emp_no
+LEFT JOIN spot_category k ON k.cat_code = s.cat_code
+WHERE s.camp_code IS NULL OR s.cat_code IS NULL OR k.cat_code IS NULL"""
+
 DIM_CUSTOMER_SQL = "SELECT cust_code, cust_name, cust_surname, cust_phone FROM camp_customer"
 DIM_CAMPSITE_SQL = "SELECT camp_code, camp_name, num_of_emp FROM campsite"
 DIM_SPOT_CATEGORY_SQL = "SELECT cat_code, area_m2, unit_cost FROM spot_category"
@@ -350,6 +361,13 @@ def dim_time(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.dim_time(_t(spark, base, "reservation"))
 
 
+def unpriced_detail_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Detail lines left out of revenue because their spot or its category is missing."""
+    return warehouse.unpriced_detail_lines(
+        _t(spark, base, "reservation_detail"), _t(spark, base, "spot"), _t(spark, base, "spot_category")
+    )
+
+
 def dim_customer(spark: SparkSession, base: str) -> DataFrame:
     """The customer dimension, copied from the dump's customers."""
     return warehouse.dim_customer(_t(spark, base, "camp_customer"))

@@ -25,6 +25,7 @@ CASES = [
     ("persons_rollup", True),
     ("revenue_cube", True),
     ("priced_detail_lines", False),
+    ("unpriced_detail_lines", False),
     ("revenue_reconciliation", False),
     ("customer_namesakes", False),
     ("check_foreign_key", False),
@@ -40,3 +41,12 @@ def test_live_report_matches_sql(spark, data_root, folder, name, ordered):
     got = rows_of_spark(getattr(live, name)(spark, base))
     expected = rows_of_sql(con, getattr(live, f"{name.upper()}_SQL"))
     assert_same_rows(got, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_priced_and_unpriced_lines_cover_every_detail_line(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    details = spark.read.parquet(f"{base}/reservation_detail.parquet").count()
+    priced = live.priced_detail_lines(spark, base).count()
+    unpriced = live.unpriced_detail_lines(spark, base).count()
+    assert priced + unpriced == details
