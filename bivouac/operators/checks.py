@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bivouac.functions import key_text
 from bivouac.model import NUMERIC_LIMITS, TEXT_LIMITS, TableSpec
 from bivouac.operators.normalize import CUSTOMER_COLUMNS, DETAIL_KEY, merge_stays
+from bivouac.operators.occupancy import occupancy_intervals
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -39,6 +40,43 @@ def merge_preview(staging: DataFrame, key: Sequence[str] = DETAIL_KEY) -> DataFr
     return merge_stays(staging, key).where(F.col("merged_lines") > 1)
 
 
+def repeated_key_stays(staging: DataFrame, key: Sequence[str] = DETAIL_KEY) -> DataFrame:
+    """For every fully non-NULL booking-spot key on more than one line, how its stays relate.
+
+    ``overlap_nights``: nights held by two or more of the key's lines, the mark of a double
+    entry. ``gap_nights``: nights between its first arrival and last departure that no line
+    holds; the stay merge (earliest arrival, latest departure) counts those as stayed, so
+    separate stays are overstated by that much. ``covered_nights``: nights held by at least one
+    line. Stays with no nights (departure not after arrival) count as lines only.
+
+    The nights come from the occupancy sweep over the key's lines (+1/-1 events summed per key
+    and date, then a running sum), so no pairs of lines are formed and a key with very many lines
+    is bounded by the calendar, not by its line count.
+    """
+    key = list(key)
+    full_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    keyed = staging.where(full_key).select(*key, "start_date", "end_date")
+    counts = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1)
+    intervals = occupancy_intervals(keyed.join(counts.select(*key), key, "left_semi"), key)
+    length = F.datediff("next_night", "night")
+    per_key = (
+        intervals.where(F.col("next_night").isNotNull())
+        .groupBy(*key)
+        .agg(
+            F.sum(F.when(F.col("stays") >= 2, length).otherwise(0)).alias("_overlap"),
+            F.sum(F.when(F.col("stays") == 0, length).otherwise(0)).alias("_gap"),
+            F.sum(F.when(F.col("stays") >= 1, length).otherwise(0)).alias("_covered"),
+        )
+    )
+    return counts.join(per_key, key, "left").select(
+        *key,
+        F.col("lines").cast("bigint").alias("lines"),
+        F.coalesce(F.col("_overlap"), F.lit(0)).cast("int").alias("overlap_nights"),
+        F.coalesce(F.col("_gap"), F.lit(0)).cast("int").alias("gap_nights"),
+        F.coalesce(F.col("_covered"), F.lit(0)).cast("int").alias("covered_nights"),
+    )
+
+
 def conflicting_customer_records(staging: DataFrame) -> DataFrame:
     """Customer codes whose lines carry more than one (name, surname, phone) version.
 

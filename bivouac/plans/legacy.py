@@ -113,6 +113,40 @@ FROM (SELECT cust_code, cust_name, cust_surname, cust_phone, COUNT(*) AS n
 GROUP BY cust_code
 HAVING COUNT(*) > 1"""
 
+REPEATED_KEY_STAYS_SQL = """
+WITH keyed AS (
+    SELECT book_code, camp_code, emp_no, start_date, end_date FROM rental_lines
+    WHERE book_code IS NOT NULL AND camp_code IS NOT NULL AND emp_no IS NOT NULL),
+counts AS (
+    SELECT book_code, camp_code, emp_no, COUNT(*) AS lines FROM keyed
+    GROUP BY book_code, camp_code, emp_no HAVING COUNT(*) > 1),
+stays AS (
+    SELECT k.* FROM keyed k JOIN counts c USING (book_code, camp_code, emp_no)
+    WHERE k.end_date > k.start_date),
+nights AS (
+    SELECT book_code, camp_code, emp_no,
+           CAST(UNNEST(generate_series(CAST(start_date AS TIMESTAMP),
+                                       CAST(end_date AS TIMESTAMP) - INTERVAL 1 DAY,
+                                       INTERVAL 1 DAY)) AS DATE) AS night
+    FROM stays),
+per_night AS (
+    SELECT book_code, camp_code, emp_no, night, COUNT(*) AS held FROM nights
+    GROUP BY book_code, camp_code, emp_no, night),
+per_key AS (
+    SELECT book_code, camp_code, emp_no,
+           COUNT(*) FILTER (WHERE held >= 2) AS overlap_nights, COUNT(*) AS covered_nights
+    FROM per_night GROUP BY book_code, camp_code, emp_no),
+spans AS (
+    SELECT book_code, camp_code, emp_no, CAST(MAX(end_date) - MIN(start_date) AS INTEGER) AS span
+    FROM stays GROUP BY book_code, camp_code, emp_no)
+SELECT c.book_code, c.camp_code, c.emp_no, CAST(c.lines AS BIGINT) AS lines,
+       CAST(coalesce(p.overlap_nights, 0) AS INTEGER) AS overlap_nights,
+       CAST(coalesce(s.span - p.covered_nights, 0) AS INTEGER) AS gap_nights,
+       CAST(coalesce(p.covered_nights, 0) AS INTEGER) AS covered_nights
+FROM counts c
+LEFT JOIN per_key p USING (book_code, camp_code, emp_no)
+LEFT JOIN spans s USING (book_code, camp_code, emp_no)"""
+
 CUSTOMER_PHONE_HISTORY_SQL = """
 WITH legacy AS (
     SELECT cust_code, cust_phone, COUNT(*) AS n FROM rental_lines
@@ -249,6 +283,11 @@ def conflicting_customer_records(spark: SparkSession, base: str) -> DataFrame:
     return checks.conflicting_customer_records(staging(spark, base))
 
 
+def repeated_key_stays(spark: SparkSession, base: str) -> DataFrame:
+    """Overlapping and gap nights of each booking-spot key on several rental lines."""
+    return checks.repeated_key_stays(staging(spark, base))
+
+
 def customer_phone_history(spark: SparkSession, base: str) -> DataFrame:
     """Phones of customer codes seen with several, in legacy lines against the dump's current one."""
     return checks.customer_phone_history(staging(spark, base), read_table(spark, base, "camp_customer"))

@@ -20,6 +20,7 @@ CASES = [
     ("merge_duplicates", False),
     ("conflicting_customer_records", False),
     ("customer_phone_history", False),
+    ("repeated_key_stays", False),
     ("staging_column_profile", False),
     ("check_type_bounds", False),
     ("check_primary_key", False),
@@ -66,3 +67,32 @@ def test_phone_history_lists_every_phone_of_a_code_with_several(spark, data_root
         (1, "555-0199", 0, True, "555-0199"),
     ]
     assert legacy.customer_phone_history(spark, f"{data_root}/sf0.01").count() > 0
+
+
+def test_repeated_key_stays_tells_double_entries_from_separate_stays(spark, data_root):
+    import datetime as dt
+
+    from bivouac.operators import checks
+
+    d = dt.date
+    # Made-up lines: key 1 entered twice for overlapping nights, key 2 two separate stays with a
+    # three-night gap, key 3 back-to-back stays, key 4 on a single line.
+    staging = spark.createDataFrame(
+        [
+            (1, "LAK", 1, d(2000, 7, 1), d(2000, 7, 5)),
+            (1, "LAK", 1, d(2000, 7, 3), d(2000, 7, 6)),
+            (2, "LAK", 1, d(2000, 7, 1), d(2000, 7, 3)),
+            (2, "LAK", 1, d(2000, 7, 6), d(2000, 7, 8)),
+            (3, "LAK", 2, d(2000, 8, 1), d(2000, 8, 2)),
+            (3, "LAK", 2, d(2000, 8, 2), d(2000, 8, 4)),
+            (4, "LAK", 2, d(2000, 8, 1), d(2000, 8, 9)),
+        ],
+        "book_code bigint, camp_code string, emp_no bigint, start_date date, end_date date",
+    )
+    got = sorted(tuple(r) for r in checks.repeated_key_stays(staging).collect())
+    assert got == [
+        (1, "LAK", 1, 2, 2, 0, 5),
+        (2, "LAK", 1, 2, 0, 3, 4),
+        (3, "LAK", 2, 2, 0, 0, 3),
+    ]
+    assert legacy.repeated_key_stays(spark, f"{data_root}/sf0.01").count() > 0
