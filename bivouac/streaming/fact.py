@@ -1,21 +1,21 @@
 """Incremental refresh of the legacy-format reservation fact as export files arrive.
 
-The fact is stored partitioned by booking year. Its inputs are the normalised tables of legacy
+The fact is stored partitioned by booking month (``book_month``, ``yyyymm``). Its inputs are the normalised tables of legacy
 rental lines plus every loaded delivered line, kept as a *normalisation state* (see
 ``aggregates.normalization_state``): distinct header, spot and category versions, and mergeable
 stay partials per detail key. The state of the legacy lines is computed once; the state of the
 delivered lines is a streaming aggregate whose changes each micro-batch receives.
 
-A fact row's year is its booking header's year, so a year's fact rows depend only on that year's
-headers, their details and the spots and categories those details use. Each micro-batch therefore
+A fact row's month is its booking header's month, so a month's fact rows depend only on that
+month's headers, their details and the spots and categories those details use. Each micro-batch therefore
 
 1. appends its changed state rows to a changelog partition named by the micro-batch id;
 2. finds the affected bookings: changed detail keys and header versions, plus bookings with a
    detail on a spot, or a spot of a category, that gained a version;
-3. finds the booking years of those bookings' headers (a few calendar years, the only values that
-   reach the driver); and
-4. recomputes the fact of exactly those years from the merged state and replaces only those year
-   partitions (dynamic partition overwrite). Other years' files are not touched.
+3. finds the booking months of those bookings' headers (the only values that reach the driver,
+   at most twelve per calendar year); and
+4. recomputes the fact of exactly those months from the merged state and replaces only those
+   month partitions (dynamic partition overwrite). Other months' files are not touched.
 
 Every step is a pure function of the legacy state and the changelog up to the micro-batch, so a
 micro-batch replayed after a failure rewrites the same partitions with the same rows, and the
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from bivouac.functions import year_of_key
 from bivouac.model import RENTAL_LINE_NAMES
 from bivouac.operators import warehouse
 from bivouac.plans.exports import LOADED_CTES_SQL
@@ -47,7 +46,7 @@ from bivouac.streaming.source import (
     table_glob,
 )
 
-YEAR = "book_year"
+PERIOD = "book_month"
 
 # DuckDB statement of the final fact: a full rebuild over legacy and delivered lines together.
 INCREMENTAL_FACT_REFRESH_SQL = (
@@ -74,32 +73,39 @@ def merge_states(*states: DataFrame) -> DataFrame:
     )
 
 
-def fact_for_years(tables: dict[str, DataFrame], years: list[int | None]) -> DataFrame:
-    """The fact rows of the given booking years (``None`` for headers without a date)."""
-    year = F.year("book_date")
-    known = [y for y in years if y is not None]
-    keep = year.isin(known) if known else F.lit(False)
-    if None in years:
+def _month(date: str = "book_date"):
+    return (F.year(date) * 100 + F.month(date)).cast("int")
+
+
+def _month_of_key(time_id: str = "time_id"):
+    return F.floor(F.col(time_id) / 100).cast("int")
+
+
+def fact_for_months(tables: dict[str, DataFrame], months: list[int | None]) -> DataFrame:
+    """The fact rows of the given booking months (``None`` for headers without a date)."""
+    known = [m for m in months if m is not None]
+    keep = _month().isin(known) if known else F.lit(False)
+    if None in months:
         keep = keep | F.col("book_date").isNull()
     headers = tables["reservation"].where(keep)
     fact = warehouse.fact_reservation(
         headers, tables["reservation_detail"], tables["spot"], tables["spot_category"]
     )
-    return fact.withColumn(YEAR, year_of_key("time_id"))
+    return fact.withColumn(PERIOD, _month_of_key())
 
 
-def write_years(fact: DataFrame, path: str) -> None:
-    """Replace only the year partitions present in ``fact``."""
+def write_months(fact: DataFrame, path: str) -> None:
+    """Replace only the month partitions present in ``fact``."""
     (
         fact.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(YEAR)
+        .partitionBy(PERIOD)
         .parquet(path)
     )
 
 
-def affected_years(changed: DataFrame, tables: dict[str, DataFrame]) -> list[int | None]:
-    """Booking years whose fact rows can differ after ``changed`` state rows were applied."""
+def affected_months(changed: DataFrame, tables: dict[str, DataFrame]) -> list[int | None]:
+    """Booking months whose fact rows can differ after ``changed`` state rows were applied."""
     kind = F.col("kind")
     direct = changed.where(kind.isin("detail", "reservation")).select("book_code")
     spots = changed.where(kind == "spot").select("camp_code", "emp_no")
@@ -112,13 +118,13 @@ def affected_years(changed: DataFrame, tables: dict[str, DataFrame]) -> list[int
         .select("book_code")
     )
     bookings = direct.unionByName(via_spots).distinct()
-    years = (
+    months = (
         tables["reservation"]
         .join(bookings, "book_code", "left_semi")
-        .select(F.year("book_date").alias("y"))
+        .select(_month().alias("m"))
         .distinct()
     )
-    return [r["y"] for r in years.collect()]
+    return [r["m"] for r in months.collect()]
 
 
 class FactRefresher:
@@ -136,9 +142,9 @@ class FactRefresher:
         delivered = read_latest(spark, self.changelog, self.schema, STATE_KEY)
         logged = spark.read.parquet(batch_partition(self.changelog, batch_id))
         tables = state_tables(merge_states(self.base_state, delivered))
-        years = affected_years(logged, tables)
-        if years:
-            write_years(fact_for_years(tables, years), self.fact_path)
+        months = affected_months(logged, tables)
+        if months:
+            write_months(fact_for_months(tables, months), self.fact_path)
 
 
 def initial_build(spark: SparkSession, staging: DataFrame, folder: str) -> tuple[DataFrame, str]:
@@ -152,8 +158,8 @@ def initial_build(spark: SparkSession, staging: DataFrame, folder: str) -> tuple
     tables = state_tables(base_state)
     fact = warehouse.fact_reservation(
         tables["reservation"], tables["reservation_detail"], tables["spot"], tables["spot_category"]
-    ).withColumn(YEAR, year_of_key("time_id"))
-    fact.write.mode("overwrite").partitionBy(YEAR).parquet(fact_path)
+    ).withColumn(PERIOD, _month_of_key())
+    fact.write.mode("overwrite").partitionBy(PERIOD).parquet(fact_path)
     return base_state, fact_path
 
 
@@ -183,7 +189,7 @@ def start_fact_refresh(
 
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/fact").drop(YEAR)
+    return spark.read.parquet(f"{folder}/fact").drop(PERIOD)
 
 
 def incremental_fact_refresh(spark: SparkSession, base: str) -> DataFrame:
