@@ -48,3 +48,31 @@ def overbooked_spots(detail: DataFrame, key: list[str] = SPOT_KEY) -> DataFrame:
         F.sum(F.datediff("next_night", "night")).cast("int").alias("overbooked_nights"),
         F.min("night").alias("first_overbooked"),
     )
+
+
+def nights_by_month(detail: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Nights and person-nights held per ``key`` and calendar month of the night.
+
+    A stay is split at month ends: it becomes one row per month it touches (not per night), each
+    carrying the nights that fall in that month, so a stay costs a row per month however long it
+    is, and the rows are summed with a partial aggregate before the shuffle.
+    """
+    key = key or ["camp_code"]
+    stays = detail.where(F.col("end_date") > F.col("start_date")).select(
+        *key, "start_date", "end_date", "no_pers"
+    )
+    months = F.sequence(
+        F.trunc("start_date", "month"),
+        F.trunc(F.date_sub("end_date", 1), "month"),
+        F.expr("INTERVAL 1 MONTH"),
+    )
+    per_month = stays.select(*key, "start_date", "end_date", "no_pers", F.explode(months).alias("_m"))
+    nights = F.datediff(
+        F.least(F.col("end_date"), F.add_months("_m", 1)), F.greatest(F.col("start_date"), F.col("_m"))
+    )
+    return per_month.groupBy(
+        *key, F.year("_m").cast("int").alias("year"), F.month("_m").cast("int").alias("month")
+    ).agg(
+        F.sum(nights).cast("bigint").alias("nights_sold"),
+        F.sum(nights * F.col("no_pers")).cast("bigint").alias("person_nights"),
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bivouac.functions import in_year, month_of_key, time_id_in_year, to_money, total_label
+from bivouac.operators.occupancy import nights_by_month
 from bivouac.operators.warehouse import price_lines
 
 
@@ -282,3 +283,20 @@ def revenue_reconciliation(
         "fact_revenue",
         to_money(F.col("detail_revenue") - F.col("fact_revenue")).alias("difference"),
     )
+
+
+def nights_sold_by_campsite_month(detail: DataFrame, campsite: DataFrame) -> DataFrame:
+    """Nights and person-nights sold per site name and calendar month of the night.
+
+    Nights are summed per site code first, so only per-(site, month) rows meet the site names.
+    """
+    per_code = nights_by_month(detail, ["camp_code"])
+    return (
+        per_code.join(campsite.select("camp_code", "camp_name"), "camp_code")
+        .groupBy("camp_name", "year", "month")
+        .agg(
+            F.sum("nights_sold").cast("bigint").alias("nights_sold"),
+            F.sum("person_nights").cast("bigint").alias("person_nights"),
+        )
+        .orderBy("camp_name", "year", "month")
+    )

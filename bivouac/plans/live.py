@@ -205,6 +205,20 @@ REVENUE_CUBE_SQL = compose([FACT_CTE, DIM_TIME_CTE], REVENUE_CUBE_BODY, LIVE_NAM
 PRICED_DETAIL_LINES_SQL = compose([], PRICED_DETAIL_LINES_BODY, LIVE_NAMES)
 REVENUE_RECONCILIATION_SQL = compose([FACT_CTE], REVENUE_RECONCILIATION_BODY, LIVE_NAMES)
 
+NIGHTS_SOLD_BY_CAMPSITE_MONTH_SQL = """
+WITH nights AS (
+    SELECT camp_code, no_pers,
+           CAST(UNNEST(generate_series(CAST(start_date AS TIMESTAMP),
+                                       CAST(end_date AS TIMESTAMP) - INTERVAL 1 DAY,
+                                       INTERVAL 1 DAY)) AS DATE) AS night
+    FROM reservation_detail
+    WHERE end_date > start_date)
+SELECT c.camp_name, CAST(year(n.night) AS INTEGER) AS year, CAST(month(n.night) AS INTEGER) AS month,
+       CAST(COUNT(*) AS BIGINT) AS nights_sold, CAST(SUM(n.no_pers) AS BIGINT) AS person_nights
+FROM nights n JOIN campsite c ON c.camp_code = n.camp_code
+GROUP BY c.camp_name, year(n.night), month(n.night)
+ORDER BY c.camp_name, year, month"""
+
 UNPRICED_DETAIL_LINES_SQL = """
 SELECT d.book_code, d.camp_code, d.emp_no, d.start_date, d.end_date, d.no_pers,
        CAST(d.end_date - d.start_date AS INTEGER) AS nights,
@@ -361,6 +375,13 @@ def dim_time(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.dim_time(_t(spark, base, "reservation"))
 
 
+def nights_sold_by_campsite_month(spark: SparkSession, base: str) -> DataFrame:
+    """Nights and person-nights sold per site name and calendar month, stays split at month ends."""
+    return reports.nights_sold_by_campsite_month(
+        _t(spark, base, "reservation_detail"), _t(spark, base, "campsite")
+    )
+
+
 def unpriced_detail_lines(spark: SparkSession, base: str) -> DataFrame:
     """Detail lines left out of revenue because their spot or its category is missing."""
     return warehouse.unpriced_detail_lines(

@@ -26,6 +26,7 @@ CASES = [
     ("revenue_cube", True),
     ("priced_detail_lines", False),
     ("unpriced_detail_lines", False),
+    ("nights_sold_by_campsite_month", True),
     ("revenue_reconciliation", False),
     ("customer_namesakes", False),
     ("check_foreign_key", False),

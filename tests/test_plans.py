@@ -17,12 +17,14 @@ JOBS = {
         "persons_rollup", "revenue_cube", "fact_reservation", "dim_time", "priced_detail_lines",
         "revenue_reconciliation", "customer_namesakes", "check_foreign_key", "overbooked_spots",
         "approx_distinct_customers_per_campsite", "approx_distinct_customers_per_month",
+        "unpriced_detail_lines", "nights_sold_by_campsite_month",
     )},
     **{n: getattr(legacy, n) for n in (
         "normalize_reservation_detail", "find_duplicate_keys", "merge_duplicates",
         "conflicting_customer_records", "staging_column_profile", "check_type_bounds",
         "check_primary_key", "check_not_null", "legacy_fact_reservation", "legacy_revenue_cube",
         "legacy_top_customers_by_value", "legacy_top_employees_with_ties",
+        "repeated_key_stays", "customer_phone_history",
     )},
     "late_export_files": exports.late_export_files,
     "replayed_export_files": exports.replayed_export_files,
