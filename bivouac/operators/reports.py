@@ -300,3 +300,40 @@ def nights_sold_by_campsite_month(detail: DataFrame, campsite: DataFrame) -> Dat
         )
         .orderBy("camp_name", "year", "month")
     )
+
+
+def site_utilisation_by_month(detail: DataFrame, spot: DataFrame, campsite: DataFrame) -> DataFrame:
+    """Nights sold against spot-nights on offer per site name and calendar month.
+
+    Offer is the site's number of spots times the days of the month; ``utilisation`` above 1
+    means the site sold more nights than it has (overbooking). Sites without spots have no offer
+    and are left out. Nights are summed per site code and month before meeting the small spot
+    counts and names.
+    """
+    sold = nights_by_month(detail, ["camp_code"])
+    spots = (
+        spot.select("camp_code", "emp_no")
+        .distinct()
+        .groupBy("camp_code")
+        .agg(F.count(F.lit(1)).alias("_spots"))
+    )
+    days = F.dayofmonth(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
+    per_code = sold.join(spots, "camp_code").select(
+        "camp_code", "year", "month", "nights_sold", (F.col("_spots") * days).alias("_offer")
+    )
+    per_name = (
+        per_code.join(campsite.select("camp_code", "camp_name"), "camp_code")
+        .groupBy("camp_name", "year", "month")
+        .agg(
+            F.sum("nights_sold").cast("bigint").alias("nights_sold"),
+            F.sum("_offer").cast("bigint").alias("spot_nights"),
+        )
+    )
+    return per_name.select(
+        "camp_name",
+        "year",
+        "month",
+        "nights_sold",
+        "spot_nights",
+        (F.col("nights_sold") / F.col("spot_nights")).alias("utilisation"),
+    ).orderBy("camp_name", "year", "month")

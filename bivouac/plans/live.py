@@ -219,6 +219,30 @@ FROM nights n JOIN campsite c ON c.camp_code = n.camp_code
 GROUP BY c.camp_name, year(n.night), month(n.night)
 ORDER BY c.camp_name, year, month"""
 
+SITE_UTILISATION_BY_MONTH_SQL = """
+WITH nights AS (
+    SELECT camp_code,
+           CAST(UNNEST(generate_series(CAST(start_date AS TIMESTAMP),
+                                       CAST(end_date AS TIMESTAMP) - INTERVAL 1 DAY,
+                                       INTERVAL 1 DAY)) AS DATE) AS night
+    FROM reservation_detail
+    WHERE end_date > start_date),
+sold AS (
+    SELECT camp_code, year(night) AS y, month(night) AS m, COUNT(*) AS n
+    FROM nights GROUP BY camp_code, year(night), month(night)),
+spots AS (
+    SELECT camp_code, COUNT(*) AS k FROM (SELECT DISTINCT camp_code, emp_no FROM spot)
+    GROUP BY camp_code),
+per_code AS (
+    SELECT s.camp_code, s.y, s.m, s.n, p.k * day(last_day(make_date(s.y, s.m, 1))) AS offer
+    FROM sold s JOIN spots p ON p.camp_code = s.camp_code)
+SELECT c.camp_name, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
+       CAST(SUM(n) AS BIGINT) AS nights_sold, CAST(SUM(offer) AS BIGINT) AS spot_nights,
+       CAST(SUM(n) AS DOUBLE) / CAST(SUM(offer) AS DOUBLE) AS utilisation
+FROM per_code JOIN campsite c ON c.camp_code = per_code.camp_code
+GROUP BY c.camp_name, y, m
+ORDER BY c.camp_name, year, month"""
+
 UNPRICED_DETAIL_LINES_SQL = """
 SELECT d.book_code, d.camp_code, d.emp_no, d.start_date, d.end_date, d.no_pers,
        CAST(d.end_date - d.start_date AS INTEGER) AS nights,
@@ -382,6 +406,13 @@ def nights_sold_by_campsite_month(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def site_utilisation_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Nights sold against spot-nights on offer per site name and calendar month."""
+    return reports.site_utilisation_by_month(
+        _t(spark, base, "reservation_detail"), _t(spark, base, "spot"), _t(spark, base, "campsite")
+    )
+
+
 def unpriced_detail_lines(spark: SparkSession, base: str) -> DataFrame:
     """Detail lines left out of revenue because their spot or its category is missing."""
     return warehouse.unpriced_detail_lines(

@@ -27,6 +27,7 @@ CASES = [
     ("priced_detail_lines", False),
     ("unpriced_detail_lines", False),
     ("nights_sold_by_campsite_month", True),
+    ("site_utilisation_by_month", True),
     ("revenue_reconciliation", False),
     ("customer_namesakes", False),
     ("check_foreign_key", False),

@@ -17,7 +17,7 @@ JOBS = {
         "persons_rollup", "revenue_cube", "fact_reservation", "dim_time", "priced_detail_lines",
         "revenue_reconciliation", "customer_namesakes", "check_foreign_key", "overbooked_spots",
         "approx_distinct_customers_per_campsite", "approx_distinct_customers_per_month",
-        "unpriced_detail_lines", "nights_sold_by_campsite_month",
+        "unpriced_detail_lines", "nights_sold_by_campsite_month", "site_utilisation_by_month",
     )},
     **{n: getattr(legacy, n) for n in (
         "normalize_reservation_detail", "find_duplicate_keys", "merge_duplicates",
