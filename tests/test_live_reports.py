@@ -52,3 +52,27 @@ def test_priced_and_unpriced_lines_cover_every_detail_line(spark, data_root, fol
     priced = live.priced_detail_lines(spark, base).count()
     unpriced = live.unpriced_detail_lines(spark, base).count()
     assert priced + unpriced == details
+
+
+def test_nights_are_split_at_month_ends(spark):
+    import datetime as dt
+
+    from bivouac.operators import occupancy
+
+    d = dt.date
+    # Made-up stays: one across a year end, one across a leap-year February, one with no nights.
+    detail = spark.createDataFrame(
+        [
+            ("LAK", d(1999, 12, 30), d(2000, 1, 2), 2),
+            ("LAK", d(2000, 2, 27), d(2000, 3, 2), 1),
+            ("LAK", d(2000, 5, 1), d(2000, 5, 1), 3),
+        ],
+        "camp_code string, start_date date, end_date date, no_pers int",
+    )
+    got = sorted(tuple(r) for r in occupancy.nights_by_month(detail).collect())
+    assert got == [
+        ("LAK", 1999, 12, 2, 4),
+        ("LAK", 2000, 1, 1, 2),
+        ("LAK", 2000, 2, 3, 3),
+        ("LAK", 2000, 3, 1, 1),
+    ]
