@@ -50,29 +50,38 @@ def overbooked_spots(detail: DataFrame, key: list[str] = SPOT_KEY) -> DataFrame:
     )
 
 
-def nights_by_month(detail: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Nights and person-nights held per ``key`` and calendar month of the night.
+def split_by_month(stays: DataFrame) -> DataFrame:
+    """Stays with nights, one row per calendar month they touch, with ``month_start`` and ``nights``.
 
-    A stay is split at month ends: it becomes one row per month it touches (not per night), each
-    carrying the nights that fall in that month, so a stay costs a row per month however long it
-    is, and the rows are summed with a partial aggregate before the shuffle.
+    A stay becomes one row per month (not per night), each carrying the nights of the stay that
+    fall in that month; stays whose departure is not after their arrival have no nights and drop.
     """
-    key = key or ["camp_code"]
-    stays = detail.where(F.col("end_date") > F.col("start_date")).select(
-        *key, "start_date", "end_date", "no_pers"
-    )
+    with_nights = stays.where(F.col("end_date") > F.col("start_date"))
     months = F.sequence(
         F.trunc("start_date", "month"),
         F.trunc(F.date_sub("end_date", 1), "month"),
         F.expr("INTERVAL 1 MONTH"),
     )
-    per_month = stays.select(*key, "start_date", "end_date", "no_pers", F.explode(months).alias("_m"))
+    per_month = with_nights.select("*", F.explode(months).alias("month_start"))
     nights = F.datediff(
-        F.least(F.col("end_date"), F.add_months("_m", 1)), F.greatest(F.col("start_date"), F.col("_m"))
+        F.least(F.col("end_date"), F.add_months("month_start", 1)),
+        F.greatest(F.col("start_date"), F.col("month_start")),
     )
-    return per_month.groupBy(
-        *key, F.year("_m").cast("int").alias("year"), F.month("_m").cast("int").alias("month")
+    return per_month.withColumn("nights", nights)
+
+
+def nights_by_month(detail: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Nights and person-nights held per ``key`` and calendar month of the night.
+
+    Stays are split at month ends (``split_by_month``), so a stay costs a row per month however
+    long it is, and the rows are summed with a partial aggregate before the shuffle.
+    """
+    key = key or ["camp_code"]
+    split = split_by_month(detail.select(*key, "start_date", "end_date", "no_pers"))
+    m = F.col("month_start")
+    return split.groupBy(
+        *key, F.year(m).cast("int").alias("year"), F.month(m).cast("int").alias("month")
     ).agg(
-        F.sum(nights).cast("bigint").alias("nights_sold"),
-        F.sum(nights * F.col("no_pers")).cast("bigint").alias("person_nights"),
+        F.sum("nights").cast("bigint").alias("nights_sold"),
+        F.sum(F.col("nights") * F.col("no_pers")).cast("bigint").alias("person_nights"),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bivouac.functions import in_year, month_of_key, time_id_in_year, to_money, total_label
-from bivouac.operators.occupancy import nights_by_month
+from bivouac.operators.occupancy import nights_by_month, split_by_month
 from bivouac.operators.warehouse import price_lines
 
 
@@ -337,3 +337,55 @@ def site_utilisation_by_month(detail: DataFrame, spot: DataFrame, campsite: Data
         "spot_nights",
         (F.col("nights_sold") / F.col("spot_nights")).alias("utilisation"),
     ).orderBy("camp_name", "year", "month")
+
+
+def revenue_per_spot_night(
+    detail: DataFrame, spot: DataFrame, spot_category: DataFrame, campsite: DataFrame
+) -> DataFrame:
+    """Revenue earned per spot-night on offer, per site name and calendar month.
+
+    Each priced stay is split at month ends and every month's share is its nights at the
+    category's unit price times persons, so the months of a stay add up to its revenue; stays
+    without nights earn nothing here. Offer is the site's spots times the days of the month, as
+    in ``site_utilisation_by_month``.
+    """
+    spots = spot.select("camp_code", "emp_no", "cat_code")
+    prices = spot_category.select("cat_code", "unit_cost")
+    priced = (
+        detail.select("camp_code", "emp_no", "start_date", "end_date", "no_pers")
+        .join(spots, ["camp_code", "emp_no"])
+        .join(prices, "cat_code")
+        .select("camp_code", "start_date", "end_date", "no_pers", "unit_cost")
+    )
+    m = F.col("month_start")
+    earned = (
+        split_by_month(priced)
+        .groupBy("camp_code", F.year(m).cast("int").alias("year"), F.month(m).cast("int").alias("month"))
+        .agg(F.sum(F.col("unit_cost") * F.col("nights") * F.col("no_pers")).alias("_revenue"))
+    )
+    counts = (
+        spot.select("camp_code", "emp_no")
+        .distinct()
+        .groupBy("camp_code")
+        .agg(F.count(F.lit(1)).alias("_spots"))
+    )
+    days = F.dayofmonth(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
+    per_code = earned.join(counts, "camp_code").select(
+        "camp_code", "year", "month", "_revenue", (F.col("_spots") * days).alias("_offer")
+    )
+    per_name = (
+        per_code.join(campsite.select("camp_code", "camp_name"), "camp_code")
+        .groupBy("camp_name", "year", "month")
+        .agg(
+            to_money(F.sum("_revenue")).alias("revenue"),
+            F.sum("_offer").cast("bigint").alias("spot_nights"),
+        )
+    )
+    return per_name.select(
+        "camp_name",
+        "year",
+        "month",
+        "revenue",
+        "spot_nights",
+        (F.col("revenue").cast("double") / F.col("spot_nights")).alias("revenue_per_spot_night"),
+    ).orderBy("camp_name", "year", "month")

@@ -243,6 +243,36 @@ FROM per_code JOIN campsite c ON c.camp_code = per_code.camp_code
 GROUP BY c.camp_name, y, m
 ORDER BY c.camp_name, year, month"""
 
+REVENUE_PER_SPOT_NIGHT_SQL = """
+WITH priced AS (
+    SELECT d.camp_code, d.start_date, d.end_date, d.no_pers, k.unit_cost
+    FROM reservation_detail d
+    JOIN spot s ON s.camp_code = d.camp_code AND s.emp_no = d.emp_no
+    JOIN spot_category k ON k.cat_code = s.cat_code
+    WHERE d.end_date > d.start_date),
+nights AS (
+    SELECT camp_code, no_pers, unit_cost,
+           CAST(UNNEST(generate_series(CAST(start_date AS TIMESTAMP),
+                                       CAST(end_date AS TIMESTAMP) - INTERVAL 1 DAY,
+                                       INTERVAL 1 DAY)) AS DATE) AS night
+    FROM priced),
+earned AS (
+    SELECT camp_code, year(night) AS y, month(night) AS m, SUM(unit_cost * no_pers) AS revenue
+    FROM nights GROUP BY camp_code, year(night), month(night)),
+spots AS (
+    SELECT camp_code, COUNT(*) AS k FROM (SELECT DISTINCT camp_code, emp_no FROM spot)
+    GROUP BY camp_code),
+per_code AS (
+    SELECT e.camp_code, e.y, e.m, e.revenue, p.k * day(last_day(make_date(e.y, e.m, 1))) AS offer
+    FROM earned e JOIN spots p ON p.camp_code = e.camp_code)
+SELECT c.camp_name, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
+       CAST(SUM(revenue) AS DECIMAL(19,2)) AS revenue, CAST(SUM(offer) AS BIGINT) AS spot_nights,
+       CAST(CAST(SUM(revenue) AS DECIMAL(19,2)) AS DOUBLE) / CAST(SUM(offer) AS DOUBLE)
+           AS revenue_per_spot_night
+FROM per_code JOIN campsite c ON c.camp_code = per_code.camp_code
+GROUP BY c.camp_name, y, m
+ORDER BY c.camp_name, year, month"""
+
 UNPRICED_DETAIL_LINES_SQL = """
 SELECT d.book_code, d.camp_code, d.emp_no, d.start_date, d.end_date, d.no_pers,
        CAST(d.end_date - d.start_date AS INTEGER) AS nights,
@@ -413,6 +443,16 @@ def site_utilisation_by_month(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def revenue_per_spot_night(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per spot-night on offer per site name and calendar month."""
+    return reports.revenue_per_spot_night(
+        _t(spark, base, "reservation_detail"),
+        _t(spark, base, "spot"),
+        _t(spark, base, "spot_category"),
+        _t(spark, base, "campsite"),
+    )
+
+
 def unpriced_detail_lines(spark: SparkSession, base: str) -> DataFrame:
     """Detail lines left out of revenue because their spot or its category is missing."""
     return warehouse.unpriced_detail_lines(

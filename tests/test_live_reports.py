@@ -28,6 +28,7 @@ CASES = [
     ("unpriced_detail_lines", False),
     ("nights_sold_by_campsite_month", True),
     ("site_utilisation_by_month", True),
+    ("revenue_per_spot_night", True),
     ("revenue_reconciliation", False),
     ("customer_namesakes", False),
     ("check_foreign_key", False),

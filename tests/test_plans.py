@@ -18,6 +18,7 @@ JOBS = {
         "revenue_reconciliation", "customer_namesakes", "check_foreign_key", "overbooked_spots",
         "approx_distinct_customers_per_campsite", "approx_distinct_customers_per_month",
         "unpriced_detail_lines", "nights_sold_by_campsite_month", "site_utilisation_by_month",
+        "revenue_per_spot_night",
     )},
     **{n: getattr(legacy, n) for n in (
         "normalize_reservation_detail", "find_duplicate_keys", "merge_duplicates",
