@@ -2,11 +2,8 @@
 
 Graph: customer codes are nodes; two codes are linked when some row pairs each with the same
 phone. Instead of emitting every pair of codes that share a phone (quadratic in the group), each
-phone links its codes to the smallest of them, a star with the same connectivity. Components are
-then found by iterative minimum-label propagation with pointer jumping: every node takes the
-smallest label among itself and its neighbours, then the label of its label. Each round is a few
-joins and aggregates, its result is checkpointed to the session's shared folder to cut lineage,
-and the loop ends when a round changes nothing; only that change count reaches the driver.
+phone links its codes to the smallest of them, a star with the same connectivity. The clusters
+are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bivouac.session import shared_dir
+from bivouac.operators.components import connected_components
 
 
 def phone_links(pairs: DataFrame) -> DataFrame:
@@ -38,42 +35,6 @@ def phone_links(pairs: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(node, component)`` for every node of an undirected graph; component = smallest node."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    both = (
-        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-        .distinct()
-        .checkpoint()
-    )
-    labels = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
-    labels = labels.select(F.col("u").alias("node"), "label").checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("_lv")), "v")
-            .groupBy("u")
-            .agg(F.min("_lv").alias("_m"))
-        )
-        spread = labels.join(neighbour_min, labels["node"] == neighbour_min["u"], "left").select(
-            "node",
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("_step"),
-        )
-        parent = spread.select(F.col("node").alias("_p"), F.col("_step").alias("_pl"))
-        jumped = spread.join(parent, spread["_step"] == parent["_p"], "left").select(
-            "node",
-            "_old",
-            F.least(F.col("_step"), F.coalesce(F.col("_pl"), F.col("_step"))).alias("label"),
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def phone_clusters(pairs: DataFrame) -> DataFrame:
     """Every code in a group of two or more linked codes, with the group's smallest code and size."""
     components = connected_components(phone_links(pairs))
