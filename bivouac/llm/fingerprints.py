@@ -152,7 +152,7 @@ def edit_probes(docs: DataFrame) -> DataFrame:
 
 
 def _bits_apart(a: str, b: str):
-    half = lambda c, k: F.conv(F.substring(c, k, 16), 16, -10).cast("bigint")
+    half = lambda c, k: F.conv(F.substring(c, k, 16), 16, -10).cast("bigint")
     return F.bit_count(half(a, 1).bitwiseXOR(half(b, 1))) + F.bit_count(half(a, 17).bitwiseXOR(half(b, 17)))
 
 

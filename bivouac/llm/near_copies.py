@@ -266,7 +266,7 @@ def _open_tasks(postings: DataFrame, groups: DataFrame, percent: int) -> DataFra
         F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("loose"), 1)).alias("some")
     )
     placed = members.join(counts, ["area", "step"])
-    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(n) / BLOCK) - 1))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(n) / BLOCK) - 1))
     rows = counts.where("some > 0").select("area", F.col("step").alias("row_step"), upto("some").alias("row_part"))
     cols = counts.select("area", F.col("step").alias("col_step"), upto("all").alias("col_part"))
     near = rows.join(cols, "area").where("abs(row_step - col_step) <= 1")
