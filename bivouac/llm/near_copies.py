@@ -41,6 +41,8 @@ WIDTH = 5
 RETAINED = 64
 #: Chance that two sets at the threshold share fewer sketch values than is asked of candidates.
 MISS = 1e-5
+#: Bits of the filter that picks the texts to compare in full.
+FILTER_BITS = 1 << 24
 #: Sets on either side of one comparison; larger groups are compared block by block.
 BLOCK = 500
 
@@ -136,7 +138,28 @@ def _similar_sketches(pairs: DataFrame, sets: DataFrame, percent: int, retained:
     )
 
 
-def _full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+def _may_hold(keys: DataFrame):
+    """A test on ``key`` that holds for every key of ``keys`` and for few others.
+
+    It is a bitmap of ``FILTER_BITS`` bits, whatever the number of keys.
+    """
+    slot = F.pmod(F.col("text_key"), F.lit(FILTER_BITS)) + 1  # these bitmaps count from 1
+    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    marked = np.zeros(FILTER_BITS, bool)
+    for r in parts.collect():
+        bits = np.unpackbits(np.frombuffer(bytes(r["bits"]), np.uint8), bitorder="little")
+        marked[(r["part"] - 1) << 15 : r["part"] << 15] = bits
+    packed = np.packbits(marked)
+
+    @F.pandas_udf("boolean")
+    def test(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series(packed[at >> 3] >> (7 - (at & 7)) & 1 == 1)
+
+    return test(F.pmod(F.col("key"), F.lit(FILTER_BITS)))
+
+
+def _full_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
     """``(set_no, shingles)`` of the wanted classes, from the text of each class's first document."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +169,9 @@ def _full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int)
                 [batch.column("set_no"), pa.array(values, pa.binary())], names=["set_no", "shingles"]
             )
 
-    keys = stored(sets.join(wanted, "set_no", "left_semi").select("set_no", "first.*"), "wanted-sets")
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"), F.col("text").cast("string")
-    )
+    ).where(_may_hold(keys))  # spares most other texts the shuffle
     found = texts.join(keys, (texts.key == keys.text_key) & texts.id.eqNullSafe(keys.doc_id))
     return stored(found.select("set_no", "text").mapInArrow(full, "set_no bigint, shingles binary"), "full-sets")
 
@@ -307,8 +329,9 @@ def near_copy_groups(
     )
     sets = stored(sets, "sets")  # fixes the numbers
     postings = stored(_postings(sets, percent, retained), "postings")
-    full = _full_sets(docs, sets, postings.select("set_no").distinct(), width)
-    pairs = stored(_similar_sketches(_hub_pairs(postings, percent), sets, percent, retained), "hub-pairs")
+    listed = stored(sets.join(postings.select("set_no").distinct(), "set_no", "left_semi"), "listed-sets")
+    full = _full_sets(docs, listed.select("set_no", "first.doc_id", "first.text_key"), width)
+    pairs = stored(_similar_sketches(_hub_pairs(postings, percent), listed, percent, retained), "hub-pairs")
     links = stored(_confirmed(_hub_tasks(pairs), full, percent), "hub-links")
     groups = stored(connected_components(links), "hub-groups")
     more = _confirmed(_open_tasks(postings, groups, percent), full, percent)
