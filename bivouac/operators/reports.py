@@ -302,41 +302,36 @@ def nights_sold_by_campsite_month(detail: DataFrame, campsite: DataFrame) -> Dat
     )
 
 
-def site_utilisation_by_month(detail: DataFrame, spot: DataFrame, campsite: DataFrame) -> DataFrame:
-    """Nights sold against spot-nights on offer per site name and calendar month.
+def spot_nights_on_offer(per_name: DataFrame, spot: DataFrame, campsite: DataFrame) -> DataFrame:
+    """``per_name(camp_name, year, month, ...)`` with ``spot_nights``, the name's offer that month.
 
-    Offer is the site's number of spots times the days of the month; ``utilisation`` above 1
-    means the site sold more nights than it has (overbooking). Sites without spots have no offer
-    and are left out. Nights are summed per site code and month before meeting the small spot
-    counts and names.
+    The offer is the number of spots of all site codes with that name times the days of the month,
+    whichever of the codes sold anything. Names without spots have no offer and are left out.
     """
-    sold = nights_by_month(detail, ["camp_code"])
     spots = (
         spot.select("camp_code", "emp_no")
         .distinct()
-        .groupBy("camp_code")
+        .join(campsite.select("camp_code", "camp_name"), "camp_code")
+        .groupBy("camp_name")
         .agg(F.count(F.lit(1)).alias("_spots"))
     )
     days = F.dayofmonth(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
-    per_code = sold.join(spots, "camp_code").select(
-        "camp_code", "year", "month", "nights_sold", (F.col("_spots") * days).alias("_offer")
-    )
-    per_name = (
-        per_code.join(campsite.select("camp_code", "camp_name"), "camp_code")
-        .groupBy("camp_name", "year", "month")
-        .agg(
-            F.sum("nights_sold").cast("bigint").alias("nights_sold"),
-            F.sum("_offer").cast("bigint").alias("spot_nights"),
-        )
+    return per_name.join(spots, "camp_name").withColumn("spot_nights", (F.col("_spots") * days).cast("bigint")).drop("_spots")
+
+
+def site_utilisation_by_month(detail: DataFrame, spot: DataFrame, campsite: DataFrame) -> DataFrame:
+    """Nights sold against spot-nights on offer per site name and calendar month.
+
+    ``utilisation`` above 1 means the site sold more nights than it has (overbooking). Nights on
+    spots that the site does not list are left out, as they are not on offer either.
+    """
+    listed = detail.join(spot.select("camp_code", "emp_no").distinct(), ["camp_code", "emp_no"], "left_semi")
+    sold = nights_sold_by_campsite_month(listed, campsite).select("camp_name", "year", "month", "nights_sold")
+    return (
+        spot_nights_on_offer(sold, spot, campsite)
+        .withColumn("utilisation", F.col("nights_sold") / F.col("spot_nights"))
+        .orderBy("camp_name", "year", "month")
     )
-    return per_name.select(
-        "camp_name",
-        "year",
-        "month",
-        "nights_sold",
-        "spot_nights",
-        (F.col("nights_sold") / F.col("spot_nights")).alias("utilisation"),
-    ).orderBy("camp_name", "year", "month")
 
 
 def revenue_per_spot_night(
@@ -363,29 +358,13 @@ def revenue_per_spot_night(
         .groupBy("camp_code", F.year(m).cast("int").alias("year"), F.month(m).cast("int").alias("month"))
         .agg(F.sum(F.col("unit_cost") * F.col("nights") * F.col("no_pers")).alias("_revenue"))
     )
-    counts = (
-        spot.select("camp_code", "emp_no")
-        .distinct()
-        .groupBy("camp_code")
-        .agg(F.count(F.lit(1)).alias("_spots"))
-    )
-    days = F.dayofmonth(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
-    per_code = earned.join(counts, "camp_code").select(
-        "camp_code", "year", "month", "_revenue", (F.col("_spots") * days).alias("_offer")
-    )
     per_name = (
-        per_code.join(campsite.select("camp_code", "camp_name"), "camp_code")
+        earned.join(campsite.select("camp_code", "camp_name"), "camp_code")
         .groupBy("camp_name", "year", "month")
-        .agg(
-            to_money(F.sum("_revenue")).alias("revenue"),
-            F.sum("_offer").cast("bigint").alias("spot_nights"),
-        )
+        .agg(to_money(F.sum("_revenue")).alias("revenue"))
+    )
+    return (
+        spot_nights_on_offer(per_name, spot, campsite)
+        .withColumn("revenue_per_spot_night", F.col("revenue").cast("double") / F.col("spot_nights"))
+        .orderBy("camp_name", "year", "month")
     )
-    return per_name.select(
-        "camp_name",
-        "year",
-        "month",
-        "revenue",
-        "spot_nights",
-        (F.col("revenue").cast("double") / F.col("spot_nights")).alias("revenue_per_spot_night"),
-    ).orderBy("camp_name", "year", "month")

@@ -220,28 +220,26 @@ GROUP BY c.camp_name, year(n.night), month(n.night)
 ORDER BY c.camp_name, year, month"""
 
 SITE_UTILISATION_BY_MONTH_SQL = """
-WITH nights AS (
-    SELECT camp_code,
+WITH listed AS (SELECT DISTINCT camp_code, emp_no FROM spot),
+nights AS (
+    SELECT d.camp_code,
            CAST(UNNEST(generate_series(CAST(start_date AS TIMESTAMP),
                                        CAST(end_date AS TIMESTAMP) - INTERVAL 1 DAY,
                                        INTERVAL 1 DAY)) AS DATE) AS night
-    FROM reservation_detail
+    FROM reservation_detail d JOIN listed l ON l.camp_code = d.camp_code AND l.emp_no = d.emp_no
     WHERE end_date > start_date),
 sold AS (
-    SELECT camp_code, year(night) AS y, month(night) AS m, COUNT(*) AS n
-    FROM nights GROUP BY camp_code, year(night), month(night)),
+    SELECT camp_name, year(night) AS y, month(night) AS m, COUNT(*) AS n
+    FROM nights JOIN campsite c ON c.camp_code = nights.camp_code
+    GROUP BY camp_name, year(night), month(night)),
 spots AS (
-    SELECT camp_code, COUNT(*) AS k FROM (SELECT DISTINCT camp_code, emp_no FROM spot)
-    GROUP BY camp_code),
-per_code AS (
-    SELECT s.camp_code, s.y, s.m, s.n, p.k * day(last_day(make_date(s.y, s.m, 1))) AS offer
-    FROM sold s JOIN spots p ON p.camp_code = s.camp_code)
-SELECT c.camp_name, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
-       CAST(SUM(n) AS BIGINT) AS nights_sold, CAST(SUM(offer) AS BIGINT) AS spot_nights,
-       CAST(SUM(n) AS DOUBLE) / CAST(SUM(offer) AS DOUBLE) AS utilisation
-FROM per_code JOIN campsite c ON c.camp_code = per_code.camp_code
-GROUP BY c.camp_name, y, m
-ORDER BY c.camp_name, year, month"""
+    SELECT camp_name, COUNT(*) AS k FROM listed JOIN campsite c ON c.camp_code = listed.camp_code
+    GROUP BY camp_name)
+SELECT s.camp_name, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
+       CAST(n AS BIGINT) AS nights_sold, CAST(k * day(last_day(make_date(y, m, 1))) AS BIGINT) AS spot_nights,
+       CAST(n AS DOUBLE) / (k * day(last_day(make_date(y, m, 1)))) AS utilisation
+FROM sold s JOIN spots p ON p.camp_name = s.camp_name
+ORDER BY s.camp_name, year, month"""
 
 REVENUE_PER_SPOT_NIGHT_SQL = """
 WITH priced AS (
@@ -259,19 +257,18 @@ nights AS (
 earned AS (
     SELECT camp_code, year(night) AS y, month(night) AS m, SUM(unit_cost * no_pers) AS revenue
     FROM nights GROUP BY camp_code, year(night), month(night)),
+named AS (
+    SELECT camp_name, y, m, CAST(SUM(revenue) AS DECIMAL(19,2)) AS revenue
+    FROM earned JOIN campsite c ON c.camp_code = earned.camp_code GROUP BY camp_name, y, m),
 spots AS (
-    SELECT camp_code, COUNT(*) AS k FROM (SELECT DISTINCT camp_code, emp_no FROM spot)
-    GROUP BY camp_code),
-per_code AS (
-    SELECT e.camp_code, e.y, e.m, e.revenue, p.k * day(last_day(make_date(e.y, e.m, 1))) AS offer
-    FROM earned e JOIN spots p ON p.camp_code = e.camp_code)
-SELECT c.camp_name, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
-       CAST(SUM(revenue) AS DECIMAL(19,2)) AS revenue, CAST(SUM(offer) AS BIGINT) AS spot_nights,
-       CAST(CAST(SUM(revenue) AS DECIMAL(19,2)) AS DOUBLE) / CAST(SUM(offer) AS DOUBLE)
-           AS revenue_per_spot_night
-FROM per_code JOIN campsite c ON c.camp_code = per_code.camp_code
-GROUP BY c.camp_name, y, m
-ORDER BY c.camp_name, year, month"""
+    SELECT camp_name, COUNT(*) AS k
+    FROM (SELECT DISTINCT camp_code, emp_no FROM spot) l JOIN campsite c ON c.camp_code = l.camp_code
+    GROUP BY camp_name)
+SELECT n.camp_name, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, revenue,
+       CAST(k * day(last_day(make_date(y, m, 1))) AS BIGINT) AS spot_nights,
+       CAST(revenue AS DOUBLE) / (k * day(last_day(make_date(y, m, 1)))) AS revenue_per_spot_night
+FROM named n JOIN spots p ON p.camp_name = n.camp_name
+ORDER BY n.camp_name, year, month"""
 
 UNPRICED_DETAIL_LINES_SQL = """
 SELECT d.book_code, d.camp_code, d.emp_no, d.start_date, d.end_date, d.no_pers,

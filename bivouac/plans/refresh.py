@@ -29,6 +29,7 @@ from bivouac.plans import builds, legacy, live, star
 from bivouac.session import run_dir
 from bivouac.sources import read_table, write_table
 from bivouac.sources.export_store import ExportStore, load, read_staging
+from bivouac.sources.tables import nothing_stored
 
 STEP_LOG = "_steps"
 
@@ -47,7 +48,9 @@ OPERATIONAL_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def _done_steps(spark: SparkSession, root: str) -> set[str]:
     try:
         rows = spark.read.parquet(f"{root}/{STEP_LOG}").select("step").distinct().collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return set()
     return {r["step"] for r in rows}
 

@@ -6,6 +6,7 @@ pruning and filter pushdown happen when a job selects and filters what it needs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,3 +21,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
+
+
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed only because its path does not exist yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"

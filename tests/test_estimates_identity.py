@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bivouac.operators import identity
+from bivouac.operators import components, identity
 from bivouac.plans import live
 
 
@@ -88,3 +88,15 @@ def test_identity_clusters_follow_long_chains(spark):
     df = spark.createDataFrame(pairs, "cust_code bigint, cust_phone string")
     got = {r.cust_code: (r.cluster_id, r.cluster_size) for r in identity.phone_clusters(df).collect()}
     assert got == _union_find(pairs)
+
+
+def test_components_of_a_long_chain_settle_in_few_rounds(spark, monkeypatch):
+    # A chain of 1,000 nodes whose smallest node is at the far end.
+    rounds = []
+    step = components._link_larger_neighbours
+    monkeypatch.setattr(components, "_link_larger_neighbours", lambda links: rounds.append(1) or step(links))
+    order = [*range(2, 1001), 1]
+    links = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
+    got = components.connected_components(links).collect()
+    assert len(got) == 1000 and {r.label for r in got} == {1}
+    assert len(rounds) <= 20

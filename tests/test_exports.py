@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bivouac.plans import exports
 from bivouac.sources.export_store import ExportStore, load, read_quarantine, read_staging
@@ -96,3 +97,25 @@ def test_malformed_examples_are_classified(spark):
         7: ("field_count", None),
         8: ("field_count", None),
     }
+
+
+def test_file_split_over_two_loads_equals_one_load(spark, tmp_path):
+    # Delivered lines made up for the test; the last one ends in two carriage returns.
+    names = ["bookCode", "bookDate", *[f"f{k}" for k in range(3, 23)], "costPerRental"]
+    good = "1,2/3/2025,1,CA,5,A,B,1,2,C,D,10.00,AAA,Site,9,1,A,10,9.50,3/3/2025,5/3/2025,2,19.00"
+    bad = good.replace("2/3/2025", "31/2/2025", 1)
+    text = [",".join(names), good, bad, good, good + "\r\r"]
+    lines = spark.createDataFrame([("f.csv", k, t) for k, t in enumerate(text, 1)], "export_file string, line_no bigint, line string")
+    lines = lines.withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    whole = ExportStore(str(tmp_path / "whole"))
+    load(spark, whole, lines, "one")
+    expected = rows_of_spark(read_staging(spark, whole)), rows_of_spark(read_quarantine(spark, whole))
+    assert len(expected[0]) == 2
+    assert sorted((r[1], r[4]) for r in expected[1]) == [(3, "bookDate"), (5, "costPerRental")]
+    for cut in (2, 4):
+        store = ExportStore(str(tmp_path / f"cut-{cut}"))
+        load(spark, store, lines.where(F.col("line_no") < cut), "a")
+        load(spark, store, lines.where(F.col("line_no") >= cut), "b")
+        load(spark, store, lines, "again")
+        assert_same_rows(rows_of_spark(read_staging(spark, store)), expected[0])
+        assert_same_rows(rows_of_spark(read_quarantine(spark, store)), expected[1])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from bivouac.operators import reports
 from bivouac.plans import live
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -77,3 +78,18 @@ def test_nights_are_split_at_month_ends(spark):
         ("LAK", 2000, 2, 3, 3),
         ("LAK", 2000, 3, 1, 1),
     ]
+
+
+def test_offer_counts_every_site_code_of_a_name(spark):
+    # Two sites share a name; only one of them sells in May. Rows made up for the test.
+    campsite = spark.createDataFrame([("AAA", "Lake"), ("BBB", "Lake")], "camp_code string, camp_name string")
+    spot = spark.createDataFrame([("AAA", 1, "A"), ("BBB", 1, "A"), ("BBB", 2, "A")], "camp_code string, emp_no bigint, cat_code string")
+    stays = [("AAA", 1, "2024-05-01", "2024-05-04", 2), ("AAA", 9, "2024-05-01", "2024-05-03", 2)]
+    detail = spark.createDataFrame(stays, "camp_code string, emp_no bigint, s string, e string, no_pers int").selectExpr(
+        "camp_code", "emp_no", "date(s) as start_date", "date(e) as end_date", "no_pers"
+    )
+    category = spark.sql("select 'A' as cat_code, cast(10 as decimal(4,2)) as unit_cost")
+    (used,) = reports.site_utilisation_by_month(detail, spot, campsite).collect()
+    assert (used.nights_sold, used.spot_nights) == (3, 93)
+    (earned,) = reports.revenue_per_spot_night(detail, spot, category, campsite).collect()
+    assert (float(earned.revenue), earned.spot_nights) == (60.0, 93)
