@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bivouac.llm.words import mix, text_buffer
+from bivouac.llm.words import GROUP_BYTES, mix, text_buffer
 from bivouac.sources import read_table
 
 UNKNOWN = "und"
@@ -33,7 +33,6 @@ EPOCHS = 8
 RATE = 2.0
 #: Share of accepted predictions that must be right on the rows held back.
 PRECISION = 0.99
-GROUP_BYTES = 1 << 20
 
 _LETTER = np.zeros(256, np.uint64)
 _LETTER[ord("a") : ord("z") + 1] = np.arange(1, 27)

@@ -33,7 +33,7 @@ END_OF_DOCUMENT = 1
 #: Credit is counted in this fraction of a token.
 FRACTION = 16
 #: Words whose ids a task remembers; past that it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 
 
 class WordTokenizer:
@@ -54,8 +54,8 @@ class WordTokenizer:
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known = {}
         new = list(words - self.known.keys())
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
+        for k in range(0, len(new), 1000):
+            part = new[k : k + 1000]
             for word, ids in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = np.array(ids.ids, self.kind).tobytes()
 
@@ -86,8 +86,8 @@ def tokenised(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> Da
         part = TaskContext.get().partitionId()
         last = np.array([end], words.kind).tobytes()
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
                 ids = [x + last for x in words.ids(pc.fill_null(batch.column("text"), "").to_pylist())]
                 sizes = [len(x) // words.kind().itemsize for x in ids]
                 before = []

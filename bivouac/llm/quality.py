@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bivouac.llm.words import hash_words, text_buffer
+from bivouac.llm.words import GROUP_BYTES, hash_words, text_buffer
 from bivouac.session import stored
 from bivouac.sources import read_table
 
@@ -29,7 +29,6 @@ FOURIER = 256
 WIDTH = 3.0
 RIDGE = 1e-3
 BINS = 1000
-GROUP_BYTES = 1 << 20
 
 _CLASSES = {
     "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",

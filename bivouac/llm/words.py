@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in groups of about this many bytes, which bounds the working memory.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, bool)
