@@ -15,8 +15,10 @@ deficits of other tasks' sequences stand.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ END_OF_DOCUMENT = 1
 FRACTION = 16
 #: Words whose ids a task remembers; past that it starts afresh.
 KNOWN_WORDS = 300_000
+#: A full stop or comma that the tokenizer joins with what stands before it.
+_JOINED_STOP = re.compile(r"(?:[^\w\s]|_)[.,]")
 
 
 class WordTokenizer:
@@ -67,6 +71,9 @@ class WordTokenizer:
                 # Upper and lower case share their ids; special tokens are case-sensitive.
                 if text.isascii() and "<|" not in text:
                     text = text.lower()
+                if not _JOINED_STOP.search(text):
+                    # It is a token of its own after a word; apart, fewer distinct words remain.
+                    text = text.replace(". ", " . ").replace(", ", " , ").replace(".\n", " .\n")
                 split.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
             words = set().union(*split)
             if not words <= self.known.keys():
@@ -75,6 +82,12 @@ class WordTokenizer:
                 yield b"".join(map(self.known.__getitem__, one))
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per process, so that tasks that follow each other share its words."""
+    return WordTokenizer(path)
+
+
 def tokenised(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> DataFrame:
     """``(doc_id, source, part, before, n, ids)``: each document's ids and its place in its queue.
 
@@ -82,7 +95,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> Da
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, queued = WordTokenizer(tokenizer), {}
+        words, queued = word_tokenizer(tokenizer), {}
         part = TaskContext.get().partitionId()
         last = np.array([end], words.kind).tobytes()
         for whole in batches:
