@@ -36,6 +36,8 @@ END_OF_DOCUMENT = 1
 FRACTION = 16
 #: Words whose ids a task remembers; past that it starts afresh.
 KNOWN_WORDS = 300_000
+#: Symbols that may follow a word. An apostrophe may begin a token with the letters after it.
+_SYMBOLS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: A full stop or comma that the tokenizer joins with what stands before it.
 _JOINED_STOP = re.compile(r"(?:[^\w\s]|_)[.,]")
 
@@ -45,6 +47,8 @@ class WordTokenizer:
 
     Each distinct word is tokenised once and remembered. Only the space, tab and newline
     characters split a text here; other white space stays within a word for the tokenizer to treat.
+    The tokenizer must also keep symbols apart from the letter or digit before them, and have a
+    special token, which parts the words that it is given together.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,16 +56,40 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.mark, special = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        self.between = special.content
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known = {}
-        new = list(words - self.known.keys())
-        for k in range(0, len(new), 1000):
-            part = new[k : k + 1000]
-            for word, ids in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(ids.ids, self.kind).tobytes()
+        known, stems, made = self.known, set(), []
+        for word in words - known.keys():
+            if "<|" in word:
+                known[word] = self._encode(word).tobytes()
+                continue
+            stem = word.rstrip(_SYMBOLS)
+            if not stem.lower()[-1:].isalnum():
+                stem = word
+            tail = word[len(stem) :]
+            if stem.isascii():
+                stem = stem.lower()
+            stems.update((stem, tail))
+            made.append((word, stem, tail))
+        new = list(stems - known.keys())
+        for k in range(0, len(new), 100):
+            part = new[k : k + 100]
+            ids = self._encode(self.between.join(part))
+            width, raw, start = ids.itemsize, ids.tobytes(), 0
+            ends = [*(np.flatnonzero(ids == self.mark) * width).tolist(), len(raw)]
+            for word, stop in zip(part, ends, strict=True):
+                known[word] = raw[start:stop]
+                start = stop + width
+        for word, stem, tail in made:
+            known[word] = known[stem] + known[tail]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in the byte order of this machine."""
