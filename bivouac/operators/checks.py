@@ -282,7 +282,8 @@ def table_violations(
     a partial aggregate before the shuffle, and only the repeated keys are joined back, so a hot
     key costs one row per task and the join side is as small as the problem; a key with a NULL
     part is caught by the NOT NULL check, so the many rows of a NULL key never meet in one group.
-    Each foreign key is checked by a left join to the parent's distinct keys.
+    Foreign keys are checked on counted combinations of the keys still to check, never on raw rows,
+    so a parent key that very many rows name reaches its join as a few counts.
     """
     parent_keys = parent_keys or {}
     key = list(spec.key)
@@ -298,23 +299,28 @@ def table_violations(
     bad: list[Column] = [F.col("_repeated").isNotNull()]
     bad += [F.col(c).isNull() for c in spec.not_null]
     bad += [F.length(F.col(c)) > n for c, n in spec.text_limits.items()]
+    any_bad = reduce(lambda a, b: a | b, [F.coalesce(b, F.lit(False)) for b in bad])
+    counted = flagged.select("*", any_bad.alias("_bad"), F.lit(1).cast("bigint").alias("_rows"))
     for i, fk in enumerate(spec.foreign_keys):
         cols = list(fk.columns)
         pcols = list(parent_keys.get(fk.parent, fk.columns))
-        marker = f"_fk{i}"
-        pkeys = (
+        left = dict.fromkeys(c for later in spec.foreign_keys[i:] for c in later.columns)
+        counted = counted.groupBy("_bad", *left).agg(F.sum("_rows").alias("_rows"))
+        held = (
             parents[fk.parent]
             .select(*[F.col(p).alias(c) for p, c in zip(pcols, cols, strict=True)])
             .distinct()
-            .withColumn(marker, F.lit(True))
+            .withColumn("_held", F.lit(True))
         )
-        flagged = flagged.join(pkeys, cols, "left")
         non_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        bad.append(non_null & F.col(marker).isNull())
-    any_bad = reduce(lambda a, b: a | b, [F.coalesce(b, F.lit(False)) for b in bad])
-    return flagged.agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count"),
-        F.count_if(any_bad).cast("bigint").alias("violations"),
+        counted = (
+            counted.join(held, cols, "left")
+            .withColumn("_bad", F.col("_bad") | (non_null & F.col("_held").isNull()))
+            .drop("_held")
+        )
+    return counted.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("_bad"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("violations"),
     )
 
 

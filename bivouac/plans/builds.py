@@ -2,8 +2,9 @@
 
 Both builds follow the same protocol: compute every candidate table of the layer, count the rows
 that break a declared constraint, and write the whole layer only when every count is zero. Only
-the per-table counts reach the driver. Tables are written with ``overwrite``, so a rerun replaces
-the previous output, and a refused build writes nothing, so stored tables stay as they were.
+the per-table counts reach the driver. A layer's new tables come into use together, so a rerun
+replaces the previous ones, and a build that is refused or stops midway leaves them in use.
+``read_layer`` and ``name_layer`` in ``bivouac.sources`` read a built layer back.
 
 The operational and warehouse layers live in separate namespaces (sibling folders of one root).
 """
@@ -21,7 +22,7 @@ from bivouac.functions import year_of_key
 from bivouac.model import OPERATIONAL_SPECS, RENTAL_LINE_NAMES, WAREHOUSE_SPECS, TableSpec
 from bivouac.operators import checks, normalize, warehouse
 from bivouac.session import run_dir
-from bivouac.sources import read_table, write_layer, write_table
+from bivouac.sources import read_layer, read_table, write_layer, write_table
 
 BUILD_COLUMNS = ["table_name", "row_count", "violations", "written"]
 
@@ -108,7 +109,7 @@ def validated_loads(spark: SparkSession, staging: DataFrame, root: str) -> DataF
         ).collect()[0]
         written = report["written"]
         loaded[name] = (
-            spark.read.parquet(f"{folder}/{name}")
+            read_layer(spark, folder)[name]
             if written
             else spark.createDataFrame([], candidate.schema)
         )
@@ -172,17 +173,17 @@ def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
 # Physical layouts
 
 
-def write_by_year(df: DataFrame, date_column: str, path: str, tasks: int | None = None) -> None:
+def write_by_year(df: DataFrame, date_column: str, path: str) -> None:
     """Store ``df`` partitioned by the calendar year of ``date_column``.
 
     Range partitioning on the date gives each writer task a contiguous slice of dates, so a task
     writes into one or two year folders, a busy year is split across tasks rather than landing on
-    one, and sorting within tasks keeps Parquet min/max statistics tight for date filters.
+    one, and sorting within tasks keeps Parquet min/max statistics tight for date filters. Without
+    a fixed count, adaptive execution merges small slices, so the data's size sets the task count.
     """
-    n = tasks or df.sparkSession.sparkContext.defaultParallelism
     (
         df.withColumn("book_year", F.year(F.col(date_column)))
-        .repartitionByRange(n, F.col(date_column))
+        .repartitionByRange(F.col(date_column))
         .sortWithinPartitions(date_column)
         .write.mode("overwrite")
         .partitionBy("book_year")
@@ -235,8 +236,19 @@ def write_bucketed(
     return database
 
 
-def layout_by_join_key(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
+#: Rows of the largest table in one bucket, about 100 MB of Parquet.
+BUCKET_ROWS = 5_000_000
+
+
+def bucket_count(tables: Mapping[str, DataFrame], rows: int = BUCKET_ROWS) -> int:
+    """A power of two that gives the largest table about ``rows`` rows a bucket, at least 8."""
+    most = max(df.count() for df in tables.values())
+    return max(8, 1 << max(0, -(-most // rows) - 1).bit_length())
+
+
+def layout_by_join_key(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Details, spots, bookings and customers stored on their join keys; details read back."""
     tables = {name: read_table(spark, base, name) for name in JOIN_KEY_LAYOUT}
+    buckets = buckets or bucket_count(tables)
     database = write_bucketed(spark, tables, JOIN_KEY_LAYOUT, run_dir(spark, "by-key"), buckets)
     return spark.table(f"{database}.reservation_detail").select(*tables["reservation_detail"].columns)

@@ -2,14 +2,15 @@
 
 from bivouac.sources.exports import distinct_deliveries, load_export, malformed, parse_lines, well_formed
 from bivouac.sources.tables import read_table, read_tables, table_path
-from bivouac.sources.writers import read_back, write_layer, write_table
+from bivouac.sources.writers import name_layer, read_layer, write_layer, write_table
 
 __all__ = [
     "distinct_deliveries",
     "load_export",
     "malformed",
     "parse_lines",
-    "read_back",
+    "name_layer",
+    "read_layer",
     "read_table",
     "read_tables",
     "table_path",

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from bivouac.model import RENTAL_LINE_SCHEMA
-from bivouac.operators import reports
-from bivouac.plans import builds
+from bivouac.operators import normalize, reports
+from bivouac.plans import builds, star
+from bivouac.sources import name_layer, read_layer, write_layer
 from tests.compare import assert_same_rows, plan_text, rows_of_spark
 
 
@@ -49,13 +51,13 @@ def test_operational_build_writes_clean_lines_and_reruns(spark, tmp_path):
     first = {r.table_name: r for r in builds.build_operational(spark, _staging(spark, rows), root).collect()}
     assert all(r.written and r.violations == 0 for r in first.values())
     assert first["reservation_detail"].row_count == 2
-    detail = spark.read.parquet(f"{root}/operational/reservation_detail")
+    detail = read_layer(spark, f"{root}/operational")["reservation_detail"]
     merged = detail.where("book_code = 1").collect()[0]
     assert (merged.start_date, merged.end_date, merged.no_pers) == (
         dt.date(2000, 7, 1), dt.date(2000, 7, 12), 3
     )
     builds.build_operational(spark, _staging(spark, rows), root)
-    assert spark.read.parquet(f"{root}/operational/reservation_detail").count() == 2
+    assert read_layer(spark, f"{root}/operational")["reservation_detail"].count() == 2
 
 
 def test_refused_build_leaves_stored_tables(spark, tmp_path):
@@ -66,7 +68,46 @@ def test_refused_build_leaves_stored_tables(spark, tmp_path):
     dirty = clean + [_line(2, 1, dt.date(2000, 8, 1), dt.date(2000, 8, 3), 2, phone="555-0199")]
     out = {r.table_name: r for r in builds.build_operational(spark, _staging(spark, dirty), root).collect()}
     assert out["customer"].violations == 2 and not out["customer"].written
-    assert spark.read.parquet(f"{root}/operational/reservation").count() == 1
+    assert read_layer(spark, f"{root}/operational")["reservation"].count() == 1
+
+
+def test_write_that_stops_midway_leaves_the_earlier_layer(spark, tmp_path):
+    folder = str(tmp_path / "layer")
+    write_layer({"a": spark.range(2), "b": spark.range(3)}, folder)
+    broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_layer({"a": spark.range(9), "b": broken}, folder)
+    assert {n: df.count() for n, df in read_layer(spark, folder).items()} == {"a": 2, "b": 3}
+    write_layer({"b": spark.range(4)}, folder)
+    assert {n: df.count() for n, df in read_layer(spark, folder).items()} == {"a": 2, "b": 4}
+
+
+def test_clean_warehouse_is_stored_and_reported_on(spark, tmp_path):
+    # Made-up bookings: two customers, two sites.
+    lines = _staging(spark, [
+        _line(1, 1, dt.date(2000, 7, 1), dt.date(2000, 7, 3), 2),
+        _line(2, 1, dt.date(2000, 8, 1), dt.date(2000, 8, 2), 3, cust=2),
+    ])
+    t = normalize.normalize_all(lines)
+    candidates = builds.warehouse_candidates(
+        t["campsite"], t["spot_category"], t["spot"], t["customer"], t["reservation"], t["reservation_detail"]
+    )
+    out = builds.build_star(spark, candidates, str(tmp_path)).collect()
+    assert all(r.written and r.violations == 0 for r in out)
+    stored = read_layer(spark, f"{tmp_path}/warehouse")
+    assert {n: df.count() for n, df in stored.items()} == {r.table_name: r.row_count for r in out}
+    for job in star.STAR_REPORTS.values():
+        job(stored).collect()
+    # Both customers bear one name: 2 nights for 2 persons and 1 night for 3, at 10.50.
+    assert [str(r.total_value) for r in star.top_customers_by_value(stored).collect()] == ["73.50"]
+    assert "star_fact_reservation" in name_layer(spark, f"{tmp_path}/warehouse", "star_")
+    persons = spark.sql("SELECT sum(total_persons) FROM star_fact_reservation").first()[0]
+    assert persons == 5
+
+
+def test_bucket_count_follows_the_largest_table(spark):
+    tables = {"a": spark.range(10), "b": spark.range(1000)}
+    assert [builds.bucket_count(tables, rows) for rows in (1000, 100, 10)] == [8, 16, 128]
 
 
 def test_warehouse_build_refuses_null_customer(spark, data_root):
@@ -129,8 +170,8 @@ def test_table_by_table_load_refuses_a_conflict_and_its_dependants(spark, tmp_pa
     assert not out["reservation_detail"].written
     for name in ("campsite", "spot_category", "spot", "employee", "payment_method"):
         assert out[name].written and out[name].violations == 0
-    assert spark.read.parquet(f"{root}/operational/spot").count() == 2
-    assert not (tmp_path / "db" / "operational" / "customer").exists()
+    assert read_layer(spark, f"{root}/operational")["spot"].count() == 2
+    assert "customer" not in read_layer(spark, f"{root}/operational")
 
 
 def test_table_by_table_load_agrees_with_the_layer_on_parentless_tables(spark, data_root, tmp_path):
@@ -147,4 +188,4 @@ def test_table_by_table_load_agrees_with_the_layer_on_parentless_tables(spark, d
         assert single[name].written == (layer[name].violations == 0)
     for name, r in single.items():
         if r.written:
-            assert spark.read.parquet(f"{tmp_path}/b/operational/{name}").count() == r.row_count
+            assert read_layer(spark, f"{tmp_path}/b/operational")[name].count() == r.row_count
