@@ -67,7 +67,7 @@ class WordTokenizer:
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known = {}
         known, stems, made = self.known, set(), []
-        for word in words - known.keys():
+        for word in [word for word in words if word not in known]:
             if "<|" in word:
                 known[word] = self._encode(word).tobytes()
                 continue
@@ -79,7 +79,7 @@ class WordTokenizer:
                 stem = stem.lower()
             stems.update((stem, tail))
             made.append((word, stem, tail))
-        new = list(stems - known.keys())
+        new = [word for word in stems if word not in known]
         for k in range(0, len(new), 100):
             part = new[k : k + 100]
             ids = self._encode(self.between.join(part))

@@ -75,6 +75,17 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(docs.limit(0), path).isEmpty()
 
 
+def test_words_get_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [
+        "", "  ", "Don't! it's!'s x'!! don'!t _a_ a_ 9_. end.", "a<|startoftext|>b <|ENDOFTEXT|> <|endoftext|> <|",
+        "\u00e9! E\u0301!!! x\u0301!? \u00bd! \u0391\u03a3. \u0130! \u6771\u4eac! a\u0085b!", "one (two), three...\nfour\tfive;",
+    ]
+    whole = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, words.kind).tolist() for x in words.ids(texts)] == [x.ids for x in whole]
+
+
 def test_surrogates_stay_distinct_and_consistent(spark):
     texts = [f"Mail p{k % 5}@mail.example.com, call +1 (201) 555-010{k % 5}!" for k in range(10)] + [None, "", "No data in version 2.0 here."]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id bigint, text string, value string")
