@@ -34,10 +34,8 @@ SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 #: Credit is counted in this fraction of a token.
 FRACTION = 16
-#: Words whose ids a task remembers; past that it starts afresh.
-KNOWN_WORDS = 300_000
-#: Symbols that may follow a word. An apostrophe may begin a token with the letters after it.
-_SYMBOLS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Words whose ids a process remembers before it starts to forget those that it no longer meets.
+KNOWN_WORDS = 400_000
 #: A full stop or comma that the tokenizer joins with what stands before it.
 _JOINED_STOP = re.compile(r"(?:[^\w\s]|_)[.,]")
 
@@ -47,8 +45,7 @@ class WordTokenizer:
 
     Each distinct word is tokenised once and remembered. Only the space, tab and newline
     characters split a text here; other white space stays within a word for the tokenizer to treat.
-    The tokenizer must also keep symbols apart from the letter or digit before them, and have a
-    special token, which parts the words that it is given together.
+    The tokenizer must also have a special token, which parts the words that it is given together.
     """
 
     def __init__(self, path: str) -> None:
@@ -59,37 +56,30 @@ class WordTokenizer:
         self.mark, special = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
         self.between = special.content
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {}
-        known, stems, made = self.known, set(), []
-        for word in [word for word in words if word not in known]:
-            if "<|" in word:
-                known[word] = self._encode(word).tobytes()
+    def _know(self, words: set[str]) -> None:
+        """Have the ids of all ``words`` among the known ones."""
+        new = words.difference(self.known)
+        if new and len(self.known) + len(new) > KNOWN_WORDS:
+            self.older, self.known = self.known, {}
+            new = words
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        fresh = list(new - again)
+        for k in range(0, len(fresh), 200):
+            part = fresh[k : k + 200]
+            joined = self.between.join(part)
+            if joined.count("<|") >= len(part):  # a word may hold a special token itself
+                self.known.update((word, self._encode(word).tobytes()) for word in part)
                 continue
-            stem = word.rstrip(_SYMBOLS)
-            if not stem.lower()[-1:].isalnum():
-                stem = word
-            tail = word[len(stem) :]
-            if stem.isascii():
-                stem = stem.lower()
-            stems.update((stem, tail))
-            made.append((word, stem, tail))
-        new = [word for word in stems if word not in known]
-        for k in range(0, len(new), 100):
-            part = new[k : k + 100]
-            ids = self._encode(self.between.join(part))
-            width, raw, start = ids.itemsize, ids.tobytes(), 0
-            ends = [*(np.flatnonzero(ids == self.mark) * width).tolist(), len(raw)]
-            for word, stop in zip(part, ends, strict=True):
-                known[word] = raw[start:stop]
-                start = stop + width
-        for word, stem, tail in made:
-            known[word] = known[stem] + known[tail]
+            ids = self._encode(joined)
+            raw, stops = ids.tobytes(), (np.flatnonzero(ids == self.mark) * ids.itemsize).tolist()
+            starts = [0, *(stop + ids.itemsize for stop in stops)]
+            self.known.update(zip(part, map(raw.__getitem__, map(slice, starts, [*stops, len(raw)])), strict=True))
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in the byte order of this machine."""
@@ -103,9 +93,7 @@ class WordTokenizer:
                     # It is a token of its own after a word; apart, fewer distinct words remain.
                     text = text.replace(". ", " . ").replace(", ", " , ").replace(".\n", " .\n")
                 split.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
-            words = set().union(*split)
-            if not words <= self.known.keys():
-                self._learn(words)
+            self._know(set().union(*split))
             for one in split:
                 yield b"".join(map(self.known.__getitem__, one))
 
