@@ -35,7 +35,7 @@ END_OF_DOCUMENT = 1
 #: Credit is counted in this fraction of a token.
 FRACTION = 16
 #: Words whose ids a process remembers before it starts to forget those that it no longer meets.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 #: A full stop or comma that the tokenizer joins with what stands before it.
 _JOINED_STOP = re.compile(r"(?:[^\w\s]|_)[.,]")
 
