@@ -11,7 +11,7 @@ month's headers, their details and the spots and categories those details use. E
 
 1. appends its changed state rows to a changelog partition named by the micro-batch id;
 2. finds the affected bookings: changed detail keys and header versions, plus bookings with a
-   detail on a spot, or a spot of a category, that gained a version;
+   detail on a spot, or a spot of a category, that gained a version not known before the batch;
 3. finds the booking months of those bookings' headers (the only values that reach the driver,
    at most twelve per calendar year); and
 4. recomputes the fact of exactly those months from the merged state and replaces only those
@@ -127,6 +127,19 @@ def affected_months(changed: DataFrame, tables: dict[str, DataFrame]) -> list[in
     return [r["m"] for r in months.collect()]
 
 
+def new_versions(changed: DataFrame, known: DataFrame) -> DataFrame:
+    """``changed`` without the spot and category versions that ``known`` already holds.
+
+    A delivered line touches its spot and category whether or not it says anything new about them.
+    """
+    versions = F.col("kind").isin("spot", "category")
+    before = known.where(versions).select(*[F.col(c).alias(f"_{c}") for c in STATE_KEY])
+    same = F.lit(True)
+    for c in STATE_KEY:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return changed.where(~versions).unionByName(changed.where(versions).join(before, same, "left_anti"))
+
+
 class FactRefresher:
     """``foreachBatch`` handler that keeps the stored fact equal to a full rebuild."""
 
@@ -142,7 +155,13 @@ class FactRefresher:
         delivered = read_latest(spark, self.changelog, self.schema, STATE_KEY)
         logged = spark.read.parquet(batch_partition(self.changelog, batch_id))
         tables = state_tables(merge_states(self.base_state, delivered))
-        months = affected_months(logged, tables)
+        earlier = (
+            spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())]))
+            .parquet(self.changelog)
+            .where(F.col("batch") < batch_partition("", batch_id).partition("=")[2])
+        )
+        known = self.base_state.select(*STATE_KEY).unionByName(earlier.select(*STATE_KEY))
+        months = affected_months(new_versions(logged, known), tables)
         if months:
             write_months(fact_for_months(tables, months), self.fact_path)
 
