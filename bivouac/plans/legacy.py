@@ -29,6 +29,7 @@ from bivouac.plans.live import (
     TOP_EMPLOYEES_WITH_TIES_BODY,
     compose,
 )
+from bivouac.session import stored
 from bivouac.sources import read_table
 
 # ---------------------------------------------------------------------------------------------
@@ -364,8 +365,8 @@ def legacy_employee_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def legacy_fact_reservation(spark: SparkSession, base: str) -> DataFrame:
-    """The reservation fact computed from rental lines through normalisation."""
-    return legacy_fact(normalized(spark, base))
+    """The reservation fact computed from rental lines, staged once for all extracts."""
+    return legacy_fact(normalize.normalize_all(stored(staging(spark, base), "staging")))
 
 
 def legacy_top_customers_by_value(
