@@ -96,6 +96,8 @@ class QualityModel:
     #: Calibration: scores at the bins' centres and the probabilities there.
     scores: np.ndarray
     chances: np.ndarray
+    #: Whether there were labels both to learn from and to calibrate with.
+    calibrated: bool = False
 
     def coordinates(self, statistics: np.ndarray) -> np.ndarray:
         """Random Fourier features of the statistics, and a constant."""
@@ -207,6 +209,7 @@ def fit(statistics: DataFrame, labels: DataFrame) -> QualityModel:
     if len(bins):
         model.scores = (bins["bin"].to_numpy() + 0.5) / BINS
         model.chances = isotonic(bins["share"].to_numpy(), bins["n"].to_numpy())
+        model.calibrated = bool(left[-1, -1])  # the constant's square, summed over the rows learned from
     return model
 
 
@@ -241,11 +244,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows of ``docs`` that score at least ``keep_from``, with all their columns."""
+    """The rows of ``docs`` that score at least ``keep_from``, with all their columns.
+
+    All rows stay if ``labels`` has too few usable labels to learn from and to calibrate with, as
+    the scores then tell nothing about the documents.
+    """
     statistics = stored(with_statistics(docs), "statistics")
     taught = labels.where(~is_held_out() & F.col("doc_id").isNotNull())
     model = fit(statistics, taught.select("doc_id", F.col("quality").alias("label")))
 
+    if not model.calibrated:
+        return docs
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.chance(text_statistics(pa.array(texts, pa.string()))))

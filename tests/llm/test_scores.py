@@ -45,6 +45,16 @@ def test_quality(corpus):
     assert quality.quality_scores(docs.limit(0), labels).isEmpty()
 
 
+def test_all_documents_stay_without_usable_labels(corpus):
+    docs, labels = corpus
+    learned = labels.where(~quality.is_held_out())
+    later = "pmod(xxhash64(doc_id), 4) = 0"
+    for few in (labels.limit(0), labels.selectExpr("doc_id", "int(null) as quality"), labels.where(quality.is_held_out())):
+        assert quality.keep_good(docs, few).count() == docs.count()
+    for few in (learned.where(f"not {later}"), learned.where(f"{later} and quality = 0")):
+        assert quality.keep_good(docs, few).count() == docs.count()
+
+
 def test_toxicity(corpus):
     docs, labels = corpus
     scored = toxicity.toxicity_scores(docs, labels)
