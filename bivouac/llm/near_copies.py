@@ -304,17 +304,11 @@ def _open_tasks(postings: DataFrame, groups: DataFrame, percent: int) -> DataFra
     )
 
 
-def near_copy_groups(
-    docs: DataFrame, percent: int = 80, retained: int = RETAINED, width: int = WIDTH
-) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)``, one row per row of ``docs(doc_id, text, ...)``.
+def _with_firsts(docs: DataFrame, percent: int, retained: int = RETAINED, width: int = WIDTH) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, component_id, first_key)``, one row per row of ``docs``.
 
-    Documents are linked when their shingle sets' intersection is at least ``percent`` per cent of
-    the union; ``component_id`` is the smallest doc_id that links reach and ``kept`` marks the
-    document that has it. Documents without words (NULL and empty texts among them) have an empty
-    set and are linked with nothing. Shorter texts than ``width`` words are linked only with equal
-    ones. Repeated rows each get their row. A NULL doc_id counts as larger than any other. An
-    empty table gives no rows; further columns are ignored.
+    A group's first document has the doc_id ``component_id`` and the text key ``first_key``. It
+    takes both to tell documents apart, as different texts may share a doc_id or have none.
     """
     rows = stored(sketches(docs, retained, width), "sketches")
     sets = (
@@ -338,30 +332,51 @@ def near_copy_groups(
     joined = groups.select(F.col("node").alias("src"), F.col("label").alias("dst")).unionByName(more)
     labels = connected_components(joined)
     of_set = sets.join(labels, sets.set_no == labels.node, "left").select(
-        "set_id", F.col("first.doc_id").alias("doc_id"), F.coalesce("label", "set_no").alias("label")
+        "set_id", "first", F.coalesce("label", "set_no").alias("label")
     )
-    smallest = of_set.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    smallest = of_set.groupBy("label").agg(F.min("first").alias("least"))
+    smallest = smallest.select("label", F.col("least.doc_id").alias("component_id"), F.col("least.text_key").alias("first_key"))
     # Stored, so that adaptive execution can split the rows of a set with very many copies.
-    of_set = stored(of_set.join(smallest, "label").select("set_id", "component_id"), "set-groups")
+    of_set = stored(of_set.join(smallest, "label").select("set_id", "component_id", "first_key"), "set-groups")
+    grouped = F.col("n_shingles") > 0
     return (
-        rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+        rows.select("doc_id", "text_key", "n_shingles", F.when(grouped, F.col("set_id")).alias("set_id"))
         .join(of_set, "set_id", "left")
         .select(
             "doc_id",
+            "text_key",
             "n_shingles",
-            F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            F.when(grouped, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            F.when(grouped, F.col("first_key")).otherwise(F.col("text_key")).alias("first_key"),
         )
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    )
+
+
+def near_copy_groups(
+    docs: DataFrame, percent: int = 80, retained: int = RETAINED, width: int = WIDTH
+) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)``, one row per row of ``docs(doc_id, text, ...)``.
+
+    Documents are linked when their shingle sets' intersection is at least ``percent`` per cent of
+    the union; ``component_id`` is the smallest doc_id that links reach and ``kept`` marks the
+    document that has it. Documents without words (NULL and empty texts among them) have an empty
+    set and are linked with nothing. Shorter texts than ``width`` words are linked only with equal
+    ones. Repeated rows each get their row. A NULL doc_id counts as larger than any other. An
+    empty table gives no rows; further columns are ignored.
+    """
+    return _with_firsts(docs, percent, retained, width).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-copy group; of repeated rows of that one, one stays."""
-    groups = stored(near_copy_groups(docs, percent), "near-copies")
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_id"))
-    twice = groups.where("kept and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id"))
-    dropped, twice = stored(dropped.distinct(), "dropped"), stored(twice, "repeated-ids")
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    groups = stored(_with_firsts(docs, percent), "near-copies")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key"))
+    keys = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key")]
+    dropped = stored(groups.where(~kept).select(*keys).distinct(), "dropped")
+    twice = stored(groups.where(kept & (F.col("n_shingles") > 0)).groupBy(*keys).count().where("count > 1").drop("count"), "repeated")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key"))
     left = docs.join(dropped, same, "left_anti")
     return left.join(twice, same, "left_anti").unionByName(left.join(twice, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 

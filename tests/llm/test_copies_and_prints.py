@@ -73,6 +73,14 @@ def test_one_document_of_each_group_stays(spark):
     assert near_copies.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_other_texts_under_a_copys_id_stay(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(40)) for x in "abcd")
+    rows = [(1, a), (None, a), (None, b), (None, None), (2, c), (3, c), (3, d), (None, b + " more"), (4, d + " more"), (4, d + " less")]
+    left = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(left) == 5 and {(1, a), (None, None), (2, c), (3, d)} < {tuple(r) for r in left}
+    assert sum(r.doc_id is None and (r.text or "").startswith(b) for r in left) == 1
+
+
 def test_fingerprint_search_is_exact(spark):
     draw = random.Random(5)
     prints = {draw.getrandbits(128) for _ in range(50)}
