@@ -34,6 +34,8 @@ SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 #: Credit is counted in this fraction of a token.
 FRACTION = 16
+#: Numbers in one table of rounds and queues; longer lists of rounds are worked through in parts.
+TABLE = 1 << 22
 #: Words whose ids a process remembers before it starts to forget those that it no longer meets.
 KNOWN_WORDS = 250_000
 #: A full stop or comma that the tokenizer joins with what stands before it.
@@ -148,22 +150,33 @@ class RoundRobin:
         self.totals, self.length = totals, length
         self.credit = np.maximum(1, np.round(shares / shares.sum() * (length << FRACTION))).astype(np.int64)
 
-    def sent(self, rounds: np.ndarray) -> np.ndarray:
-        """Tokens that each queue has sent after each number of rounds: a row per queue."""
-        return np.minimum(self.totals[:, None], rounds * self.credit[:, None] >> FRACTION)
+    def sent(self, rounds: np.ndarray, queues: slice) -> np.ndarray:
+        """Tokens that each of the queues has sent after each number of rounds: a row per queue."""
+        return np.minimum(self.totals[queues, None], rounds * self.credit[queues, None] >> FRACTION)
+
+    def begins(self, queue: int, rounds: np.ndarray) -> np.ndarray:
+        """Places in the stream at which a queue's turns in these rounds begin."""
+        step = max(1, TABLE // len(self.totals))
+        out = [np.zeros(0, np.int64)]
+        for k in range(0, len(rounds), step):
+            part = rounds[k : k + step]
+            out.append(self.sent(part + 1, slice(queue)).sum(axis=0) + self.sent(part, slice(queue, None)).sum(axis=0))
+        return np.concatenate(out)
 
     def pieces(self, queue: int, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where runs of a queue's tokens go: ``(run, start in it, length, place in the stream)``."""
         credit = int(self.credit[queue])
         low = ((first + 1 << FRACTION) - 1) // credit
         high = ((first + size << FRACTION) - 1) // credit
-        count = high - low + 1
+        # A queue that earns less than a token a round sends nothing in most; each token has its own turn.
+        slow = credit < 1 << FRACTION
+        count = size if slow else high - low + 1
         run = np.repeat(np.arange(len(first)), count)
-        turn = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + low[run]
+        turn = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+        turn = ((first[run] + turn + 1 << FRACTION) - 1) // credit if slow else turn + low[run]
         rounds, at = np.unique(turn, return_inverse=True)
-        sent, then = self.sent(rounds), self.sent(rounds + 1)
-        begins = (sent.sum(axis=0) + (then - sent)[:queue].sum(axis=0))[at]
-        own, end = sent[queue][at], then[queue][at]
+        begins = self.begins(queue, rounds)[at]
+        own, end = (self.sent(n, slice(queue, queue + 1))[0][at] for n in (rounds, rounds + 1))
         start = np.maximum(first[run], own)
         stop = np.minimum((first + size)[run], end)
         place = begins + start - own

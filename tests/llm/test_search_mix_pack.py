@@ -75,6 +75,17 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(docs.limit(0), path).isEmpty()
 
 
+def test_a_rare_source_has_no_empty_pieces(monkeypatch):
+    monkeypatch.setattr(packing, "TABLE", 1000, raising=False)
+    totals = np.array([600_000, 100, 399_900])
+    order = packing.RoundRobin(totals, totals, 2048)
+    found = [order.pieces(q, np.array([0, n // 3]), np.array([n // 3, n - n // 3])) for q, n in enumerate(totals.tolist())]
+    assert len(found[1][0]) == 100 and all((size > 0).all() for _, _, size, _ in found)
+    places = sorted((a, n) for *_, size, place in found for a, n in zip(place.tolist(), size.tolist()))
+    assert places[0][0] == 0 and sum(places[-1]) == 1_000_000
+    assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
+
+
 def test_words_get_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
     words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
