@@ -60,6 +60,19 @@ def one_period(slots: list[int]) -> list[tuple[int, int, int, int, int]]:
     return out
 
 
+def source_sizes(docs: DataFrame) -> list[tuple[str | None, int]]:
+    """Each source and its number of characters, in a fixed order."""
+    sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).cast("bigint").alias("chars")).collect()
+    return sorted(((r["source"], r["chars"] or 0) for r in sizes), key=lambda s: (s[0] is None, s[0] or ""))
+
+
+def target_weights(
+    sizes: list[tuple[str | None, int]], weights: Mapping[str | None, float] | None = None
+) -> dict[str | None, float]:
+    """The weight of every source: the given one, or else one that raises small sources."""
+    return {s: max(1, chars) ** TEMPERATURE if weights is None else weights.get(s, min(weights.values())) for s, chars in sizes}
+
+
 def mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -75,9 +88,8 @@ def mix(
     repeated rows share a slot; an empty table gives no rows. Columns of ``docs`` with the added
     names are replaced.
     """
-    sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).cast("bigint").alias("chars")).collect()
-    sizes = sorted(((r["source"], r["chars"] or 0) for r in sizes), key=lambda s: (s[0] is None, s[0] or ""))
-    wanted = [max(1, chars) ** TEMPERATURE if weights is None else weights.get(s, min(weights.values())) for s, chars in sizes]
+    sizes = source_sizes(docs)
+    wanted = list(target_weights(sizes, weights).values())
     period = max(period, 4 * len(sizes))
     slots = whole_slots(wanted, period) if sizes else []
     sources = [

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 
+import corpus_pipeline
 from bivouac.llm import archives, mixing, nearest, packing, surrogates
 
 
@@ -75,6 +76,16 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(docs.limit(0), path).isEmpty()
 
 
+def test_sequences_hold_the_mixture(spark):
+    text = "one two three four five six seven " * 100
+    docs = spark.createDataFrame([(k, text, "small" if k % 17 == 0 else "large") for k in range(170)], "doc_id bigint, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").where("sequence_id < 5").collect()
+    for k in range(5):  # a sixteenth of the large source's text weighs a quarter of it
+        small = sum(p.length for p in pieces if p.sequence_id == k and p.source == "small")
+        assert abs(small - packing.SEQUENCE / 5) <= 2
+
+
 def test_a_rare_source_has_no_empty_pieces(monkeypatch):
     monkeypatch.setattr(packing, "TABLE", 1000, raising=False)
     totals = np.array([600_000, 100, 399_900])
