@@ -7,7 +7,8 @@ in every document and spelling, and nothing is stored from which it could be und
 
 Two entities can draw the same surrogate, or one that is another's real value. All distinct
 entities are therefore checked against each other before a text is changed, and those in conflict
-draw again until none is left. Only the entities that drew again are joined back to their texts.
+draw again until none is left. Later draws are longer, so there are always enough to choose from.
+Only the entities that drew again are joined back to their texts.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ ENDINGS = {
     "cyrillic": {"m": ["н", "слав", "р"], "f": ["на", "лия", "ра"], "n": ["н", "ль"]},
 }
 
+#: Draws of a number or secret in its own length, before each further one adds a character.
+SAME_LENGTH = 8
+
 _NUMBERS = re.compile(
     r"""(?P<mail>[\w.+'-]+@[\w-]+(?:\.[\w-]+)+)
     |(?P<secret>(?<![\w-])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{20,}(?![\w-]))
@@ -141,20 +145,21 @@ def _characters(value: str, draws: _Draws) -> str:
 def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     """The made-up entity that stands for a real one."""
     draws = _Draws(key, kind, value, attempt)
+    more = "0" * max(0, attempt + 1 - SAME_LENGTH)
     if kind == "mail":
         name = "".join(SYLLABLES["latin"][draws.pick(36)] for _ in range(4))
         return f"{name}{draws.pick(10**6)}@{SYLLABLES['latin'][draws.pick(36)]}{draws.pick(1000)}.example"
     if kind == "address":
         return ".".join(str(1 + draws.pick(254)) for _ in range(4))
     if kind in ("phone", "number"):
-        out = value[0] + "".join(str(draws.pick(10)) for _ in value[1:])
+        out = value[0] + "".join(str(draws.pick(10)) for _ in value[1:] + more)
         if kind == "number" and _luhn(value) == 0:
             out = next(out[:-1] + str(d) for d in range(10) if _luhn(out[:-1] + str(d)) == 0)
         return out
     if kind == "secret":
-        return _characters(value, draws)
+        return _characters(value + more, draws)
     script = "cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"
-    stem = "".join(SYLLABLES[script][draws.pick(len(SYLLABLES[script]))] for _ in range(3))
+    stem = "".join(SYLLABLES[script][draws.pick(len(SYLLABLES[script]))] for _ in range(3 + attempt))
     ends = ENDINGS[script][kind[-1] if kind.startswith("given") else "n"]
     return stem + ends[draws.pick(len(ends))]
 
@@ -162,7 +167,7 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
 def _in_format(mention: str, kind: str, new: str) -> str:
     if kind in ("phone", "number"):
         digits = iter(new)
-        return re.sub(r"\d", lambda _: next(digits), mention)
+        return re.sub(r"\d", lambda _: next(digits), mention) + "".join(digits)
     if kind == "secret" or kind == "address":
         return new
     if mention.isupper():

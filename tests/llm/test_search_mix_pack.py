@@ -122,6 +122,15 @@ def test_surrogates_stay_distinct_and_consistent(spark):
     assert [new[k] for k in (10, 11, 12)] == texts[10:]
 
 
+def test_later_draws_have_more_to_choose_from(monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ["ba", "be"], "cyrillic": ["ба", "бе"]})
+    names = [("surname", f"name{k}") for k in range(500)] + [("given-f", f"имя{k}") for k in range(500)]
+    for values in (names[:500], names[500:], [("secret", str(k)) for k in range(10)] * 50, [("phone", str(k)) for k in range(10)] * 50):
+        first, later = ({surrogates.surrogate(*v, n, b"k" * 32) for v in values for n in range(a, a + 2)} for a in (0, 12))
+        assert len(later) > len(first)
+        assert min(map(len, later)) > min(map(len, first))
+
+
 def test_names_keep_script_and_coreference():
     text = surrogates.replaced("Mrs Ana Lopez left. Lopez called г-жа Анна Иванова.", b"k" * 32, {})
     words = text.replace(".", "").split()
