@@ -45,12 +45,30 @@ ENDINGS = {
 #: Draws of a number or secret in its own length, before each further one adds a character.
 SAME_LENGTH = 8
 
+#: What may stand between two digits of a phone number.
+_GAP = r"(?:\.|[ \t\xa0\u202f]?(?:[()/\u2010-\u2013-]{1,3}[ \t\xa0\u202f]?)?)"
+#: The first eight digits of a national number with a leading 0.
+_NATIONAL = rf"\(?0\d(?:{_GAP}\d){{6}}"
+#: Up to seven more digits, unless they start another number, a network address or a card number.
+_MORE = rf"(?:(?!{_GAP}(?<!\d)(?:{_NATIONAL}|(?:\d{{1,3}}\.){{3}}\d|(?:\d{{4}}[ -]){{3}}\d)){_GAP}\d){{0,7}}(?!\w)"
+#: Ten digits in pairs, as in France.
+_PAIRS = r"0\d(?:[ .\xa0\u202f-]\d\d){4}(?!\w)"
+#: Dates, card numbers, and the later parts of dates and long numbers also start with a 0.
+_NO_PHONE = r"""(?<![\w+])(?<!\d[.,:-])
+    (?!\d\d(?P<dash>[./-])\d\d(?P=dash)\d\d(?:\d\d)?(?!(?P=dash)?\d))(?!(?<=\d/)\d\d/\d\d)
+    (?!\d{4}(?P<space>[ -])\d{4}(?P=space)\d{4}(?P=space)\d)(?!(?<=\d[ \xa0\u202f])\d{3}(?:[ \xa0\u202f]\d{3})*(?![ \xa0\u202f]?\d))"""
+#: Spanish numbers have nine digits and no 0 before them.
+_SPANISH = r"""(?<![\w+])(?<!\d[ .,:/\xa0\u202f-])[6-9]\d
+    (?:\d(?P<a>[ .-])\d\d(?P=a)\d\d(?P=a)\d\d|(?P<b>[ .-])\d{3}(?P=b)\d\d(?P=b)\d\d|\d(?P<c>[ -])\d{3}(?P=c)\d{3})(?![ .,-]?\d|\w)"""
+
 _NUMBERS = re.compile(
-    r"""(?P<mail>[\w.+'-]+@[\w-]+(?:\.[\w-]+)+)
-    |(?P<secret>(?<![\w-])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{20,}(?![\w-]))
-    |(?P<address>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))
-    |(?P<phone>\+\d{1,3}[^\w\n+]{0,6}\d{2,4}(?:[^\w\n+]{1,6}\d{2,4}){1,4}(?!\w)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\w))
-    |(?P<number>(?<![\w.,])(?:\d{4}([ -])\d{4}\6\d{4}\6\d{1,7}|\d{9,}|\d{3}-\d{2}-\d{4})(?!\w))""",
+    rf"""(?P<mail>[\w.+'-]+@[\w-]+(?:\.[\w-]+)+)
+    |(?P<secret>(?<![\w-])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{{20,}}(?![\w-]))
+    |(?P<address>(?<![\w.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\w]|\.\d))
+    |(?P<phone>\+\(?\d(?:{_GAP}\d){{7}}{_MORE}
+        |\+\d{{1,3}}[^\w\n+]{{0,6}}\d{{2,4}}(?:[^\w\n+]{{1,6}}\d{{2,4}}){{1,4}}(?!\w)
+        |{_NO_PHONE}(?:{_PAIRS}|{_NATIONAL}{_MORE})|{_SPANISH}|(?<!\w)\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}(?!\w))
+    |(?P<number>(?<![\w.,])(?:\d{{4}}(?P<gap>[ -])\d{{4}}(?P=gap)\d{{4}}(?P=gap)\d{{1,7}}|\d{{9,}}|\d{{3}}-\d{{2}}-\d{{4}})(?!\w))""",
     re.VERBOSE,
 )
 _PASSWORD = re.compile(r"(?i)\b(?:password|passwd|secret|token|api[_ -]?key)\b[^\w\n]{1,8}(?P<secret>[\w!#%+/.-]{6,})")

@@ -131,6 +131,22 @@ def test_later_draws_have_more_to_choose_from(monkeypatch):
         assert min(map(len, later)) > min(map(len, first))
 
 
+def test_phone_numbers_of_many_countries_are_found():
+    phones = [
+        "+33 1 23 45 67 89", "06 12 34 56 78", "06.12.34.56.78", "06 01 02 03 04", "+49 30 1234567", "0171 1234567", "(030) 1234567",
+        "0171/1234567", "+49 (0)30 1234567", "+34 612 34 56 78", "612 34 56 78", "91 234 56 78", "612 345 678", "555 867 5309",
+        "+1 (743) 555-3824", "0612345678",
+    ]
+    found = lambda text: [text[a:b] for a, b, *_ in surrogates.mentions(text)]
+    for phone in phones:
+        assert found(f"Call {phone}, or 20 others.") == [phone]
+        for other in ("0171 7654321", "190.137.223.204", "4111 1111 1111 1111"):
+            assert found(f"{phone} / {other}") == [phone, other]
+    for other in ("01/02/2003 - 05/04/2003", "01.02.03 - 05.04.03", "2003-01-02 03", "1 000 000 000", "0.12345678", "08:30 09:15 10 11"):
+        assert found(f"It says {other} there.") == []
+    assert found("0123 4567 8901 2345") == ["0123 4567 8901 2345"]
+
+
 def test_names_keep_script_and_coreference():
     text = surrogates.replaced("Mrs Ana Lopez left. Lopez called г-жа Анна Иванова.", b"k" * 32, {})
     words = text.replace(".", "").split()
