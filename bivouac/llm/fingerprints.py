@@ -4,9 +4,12 @@ Every distinct run of words votes with its weight on each bit of the fingerprint
 its hash has it, against it otherwise. The share of differing bits then tells the angle between
 two documents' weighted terms.
 
-Two fingerprints that differ in at most r bits agree entirely on one of r+1 blocks. The search
-keeps one table per block, sorted by that block first, and compares only fingerprints that meet
-in a table. Equal fingerprints are one row there.
+Two fingerprints that differ in at most r bits agree entirely on one of r+1 blocks. For small radii
+the search for pairs keeps one table per block and compares only fingerprints that meet in a table.
+
+Edited copies are further apart: about 12 bits at a cosine of 0.95, 18 at 0.9 and 25 at 0.8. Blocks
+that short are shared by most fingerprints, so twins are counted by comparing all distinct ones,
+group by group as matrix products. That is exact; its work grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +29,11 @@ from bivouac.sources import read_table
 
 BITS = 128
 TERM_WORDS = 2
-RADIUS = 3
+#: Holds 99% of the copies at a cosine of 0.8; unrelated texts rarely differ in fewer than 46 bits.
+RADIUS = 36
+#: Fingerprints in a group that is compared at once, and the least number of groups.
+GROUP = 16_384
+GROUPS = 16
 
 
 def _votes(terms: np.ndarray) -> np.ndarray:
@@ -156,7 +164,7 @@ def _bits_apart(a: str, b: str):
     return F.bit_count(half(a, 1).bitwiseXOR(half(b, 1))) + F.bit_count(half(a, 17).bitwiseXOR(half(b, 17)))
 
 
-def within_radius(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def within_radius(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Pairs ``(a, b, bits)``, a < b, of different fingerprints that differ in at most ``radius`` bits."""
     distinct = stored(prints.where("fingerprint is not null").select("fingerprint").distinct(), "fingerprints")
     size = BITS // 4 // (radius + 1)
@@ -168,19 +176,54 @@ def within_radius(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return left.join(right, "key").where("a < b").withColumn("bits", _bits_apart("a", "b")).where(F.col("bits") <= radius).select("a", "b", "bits").distinct()
 
 
+def near_counts(held: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``(fingerprint, near)``: the sum of ``n`` over the other fingerprints within the radius.
+
+    ``held(fingerprint, n)`` has distinct fingerprints. Those without others nearby are left out.
+    """
+    groups = max(GROUPS, -(-held.count() // GROUP))
+    group = F.pmod(F.xxhash64("fingerprint"), F.lit(groups))
+    members = held.groupBy(group.alias("group")).agg(F.collect_list(F.struct("fingerprint", "n")).alias("all"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint")))
+    sides = members.select(
+        "group", F.unhex(F.array_join("all.fingerprint", "")).alias("prints"), F.col("all.n").alias("held"), other.alias("other")
+    ).select(F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"), "prints", "held")
+
+    def compare(sides: pd.DataFrame) -> pd.DataFrame:
+        raw = [np.frombuffer(x, np.uint8).reshape(-1, BITS // 8) for x in sides["prints"]]
+        signs = [np.unpackbits(x, axis=1).astype(np.float32) * 2 - 1 for x in raw]
+        held = [np.asarray(x, np.int64) for x in sides["held"]]
+        near = [np.zeros(len(x), np.int64) for x in raw]
+        same = sides["low"].iloc[0] == sides["high"].iloc[0]
+        if same or len(raw) == 2:
+            columns = signs[-1].T.copy()
+            for k in range(0, len(raw[0]), 256):
+                row, col = np.divmod(np.flatnonzero(signs[0][k : k + 256] @ columns >= BITS - 2 * radius), len(raw[-1]))
+                near[0][k : k + 256] += np.bincount(row, held[-1][col], len(raw[0][k : k + 256])).astype(np.int64)
+                if not same:
+                    near[1] += np.bincount(col, held[0][k + row], len(raw[1])).astype(np.int64)
+            if same:
+                near[0] -= held[0]  # each one meets itself
+        found = [(x[n > 0], n[n > 0]) for x, n in zip(raw, near)]
+        prints = pd.Series([r.tobytes().hex() for x, _ in found for r in x], dtype=object)
+        return pd.DataFrame({"fingerprint": prints, "near": np.concatenate([n for _, n in found])})
+
+    # The work lies in the comparisons, not in the bytes, so every one may have a task.
+    tasks = min(10_000, groups * (groups + 1) // 2)
+    compared = sides.repartition(tasks, "low", "high").groupBy("low", "high").applyInPandas(compare, "fingerprint string, near bigint")
+    return compared.groupBy("fingerprint").agg(F.sum("near").alias("near"))
+
+
 def with_twins(probes: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``probes`` with ``twins``: other rows whose fingerprint is within the radius of the row's own."""
     rows = stored(probes, "probes")
     held = stored(rows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")), "held")
-    pairs = within_radius(held, radius)
-    both = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.join(held, F.col("b") == F.col("fingerprint")).groupBy("a").agg(F.sum("n").alias("near"))
-    counts = held.join(near, F.col("fingerprint") == F.col("a"), "left").select(
+    counts = held.join(stored(near_counts(held, radius), "near"), "fingerprint", "left").select(
         "fingerprint", (F.col("n") - 1 + F.coalesce("near", F.lit(0))).alias("twins")
     )
     return rows.join(stored(counts, "twins"), "fingerprint").select(*rows.columns, "twins")
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints and edit probes of all documents, with the number of near-identical documents."""
+    """Fingerprints and edit probes of all documents, with the number of near copies."""
     return with_twins(edit_probes(read_table(spark, sf_dir, "documents")))

@@ -91,6 +91,27 @@ def test_fingerprint_search_is_exact(spark):
     assert got == want and want
 
 
+def test_edited_copies_are_twins(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "GROUPS", 3, raising=False)
+    draw = random.Random(8)
+    words = [f"w{k}" for k in range(5000)]
+    texts = []
+    for _ in range(20):
+        base = draw.choices(words, k=400)
+        texts.append(base)
+        for changed in (10, 20, 40):  # cosines of about 0.95, 0.9 and 0.8
+            copy = list(base)
+            for k in draw.sample(range(400), changed):
+                copy[k] = draw.choice(words)
+            texts.append(copy)
+    texts.append(texts[0])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: (int(r.fingerprint, 16), r.twins) for r in fingerprints.with_twins(fingerprints.edit_probes(docs)).collect()}
+    for k, (a, twins) in got.items():
+        assert twins == sum((a ^ b).bit_count() <= fingerprints.RADIUS for i, (b, _) in got.items() if i != k)
+    assert all(got[k][1] >= 3 for k in range(0, 80, 4))
+
+
 def test_edit_probes(spark):
     import hashlib
 
