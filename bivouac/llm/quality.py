@@ -163,7 +163,8 @@ def _normal_equations(rows: DataFrame, model: QualityModel) -> np.ndarray:
         for frame in frames:
             for line, values in zip(frame["line"], frame["products"]):
                 total[line] = total.get(line, 0) + values
-        yield pd.DataFrame({"line": list(total), "products": list(total.values())})
+        if total:  # there may be more partitions than lines
+            yield pd.DataFrame({"line": list(total), "products": list(total.values())})
 
     kind = "line int, products array<double>"
     summed = rows.mapInPandas(products, kind).repartition("line").mapInPandas(added, kind).collect()

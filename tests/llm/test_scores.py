@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from bivouac.llm import language, quality, toxicity
@@ -45,6 +46,20 @@ def test_quality(corpus):
     assert quality.quality_scores(docs.limit(0), labels).isEmpty()
 
 
+def test_more_partitions_than_lines_to_sum(spark, corpus):
+    known = quality.with_statistics(corpus[0].where("doc_id >= 0")).selectExpr("statistics", "1.0D as label").coalesce(2)
+    wide = len(quality.STATISTICS)
+    model = quality.QualityModel(np.zeros(wide), np.ones(wide), np.zeros(quality.FOURIER + 1), np.zeros(1), np.zeros(1))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert quality._normal_equations(known, model)[-1, -1] == 600
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_all_documents_stay_without_usable_labels(corpus):
     docs, labels = corpus
     learned = labels.where(~quality.is_held_out())
