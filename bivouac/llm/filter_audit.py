@@ -20,8 +20,8 @@ from bivouac.sources import read_table
 FILTERS = {"A": "too short", "B": "repetitive words", "C": "many capitals", "D": "symbols", "E": "repeated text"}
 
 STEPS_SQL = """
-WITH RECURSIVE steps (sequence, letter, step, applied, mask, removed, redundant, kept) AS (
-    SELECT '', '', 0, 0, mask, 0, 0, 1 FROM {masks}
+WITH RECURSIVE steps (sequence, letter, step, applied, mask, kept, removed, redundant, only_this) AS (
+    SELECT '', '', 0, 0, mask, true, false, false, false FROM {masks}
     UNION ALL
     SELECT
         concat(s.sequence, f.letter),
@@ -29,12 +29,13 @@ WITH RECURSIVE steps (sequence, letter, step, applied, mask, removed, redundant,
         s.step + 1,
         s.applied | f.bit,
         s.mask,
-        CASE WHEN s.kept = 1 AND s.mask & f.bit <> 0 THEN 1 ELSE 0 END,
-        CASE WHEN s.kept = 0 AND s.mask & f.bit <> 0 THEN 1 ELSE 0 END,
-        CASE WHEN s.mask & (s.applied | f.bit) = 0 THEN 1 ELSE 0 END
-    FROM steps s JOIN {filters} f ON s.applied & f.bit = 0
+        s.mask & (s.applied | f.bit) = 0,
+        s.kept AND s.mask & f.bit <> 0,
+        NOT s.kept AND s.mask & f.bit <> 0,
+        s.mask = f.bit
+    FROM steps s JOIN {unused} f ON f.applied = s.applied
 )
-SELECT *, mask = bit AS only_this FROM steps JOIN {filters} USING (letter)
+SELECT * FROM steps WHERE step > 0
 """
 
 
@@ -88,8 +89,10 @@ def filter_steps(counts: DataFrame, letters: str) -> DataFrame:
     this is meant for up to six filters.
     """
     spark = counts.sparkSession
-    filters = spark.createDataFrame([(x, 1 << k) for k, x in enumerate(letters)], "letter string, bit int")
-    steps = stored(spark.sql(STEPS_SQL, masks=counts.select("mask").distinct(), filters=filters), "filter-steps")
+    # The filters that each set of applied ones leaves to apply.
+    left = [(a, x, 1 << k) for a in range(1 << len(letters)) for k, x in enumerate(letters) if not a >> k & 1]
+    unused = spark.createDataFrame(left, "applied int, letter string, bit int")
+    steps = stored(spark.sql(STEPS_SQL, masks=counts.select("mask").distinct(), unused=unused), "filter-steps")
 
     def total(what: str, of: str = "documents") -> Column:
         return F.sum(F.col(what).cast("int") * F.col(of))
