@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bivouac.session import run_dir
+from bivouac.session import run_dir, stored
 from bivouac.sources import read_table, write_table
 
 SHARDS = 24
@@ -52,7 +52,8 @@ def sharded(docs: DataFrame, folder: str, weights: Sequence[float], key: str = "
     counts = rows.groupBy("shard", "_file").agg(F.count("*").alias("_rows"))
     earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    return rows.join(starts, "_file").withColumn("slot", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
+    # Stored first: the planner then knows how few files there are, and need not shuffle the texts.
+    return rows.join(stored(starts, "shard-files"), "_file").withColumn("slot", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
