@@ -11,6 +11,8 @@ data, not by the number of stays, which keeps a hot spot from becoming one huge
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,3 +87,30 @@ def nights_by_month(detail: DataFrame, key: list[str] | None = None) -> DataFram
         F.sum("nights").cast("bigint").alias("nights_sold"),
         F.sum(F.col("nights") * F.col("no_pers")).cast("bigint").alias("person_nights"),
     )
+
+
+def spot_vacancies(
+    detail: DataFrame, spot: DataFrame, from_date: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Every unbroken run of free nights of each listed spot from ``from_date`` up to ``until``.
+
+    By default the nights run from the first arrival to the last departure of all stays. Stays are
+    first reduced to the latest departure per spot and arrival day, so a spot's rows are bounded by
+    the calendar. Without any stay and without bounds there are no rows.
+    """
+    stays = detail.where("end_date > start_date").groupBy(*SPOT_KEY, "start_date").agg(F.max("end_date").alias("end_date"))
+    if from_date is None or until is None:
+        bounds = stays.agg(F.min("start_date"), F.max("end_date")).first()
+        from_date, until = from_date or bounds[0], until or bounds[1]
+    first, last = F.lit(from_date).cast("date"), F.lit(until).cast("date")
+    spots = spot.select(*SPOT_KEY).distinct()
+    # A stay that begins where the nights end closes the last gap of every spot.
+    closing = spots.select(*SPOT_KEY, last.alias("start_date"), last.alias("end_date"))
+    rows = stays.join(spots, SPOT_KEY, "left_semi").unionAll(closing)
+    earlier = Window.partitionBy(*SPOT_KEY).orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = rows.select(
+        *SPOT_KEY,
+        F.greatest(F.max("end_date").over(earlier), first).alias("free_from"),
+        F.least("start_date", last).alias("free_until"),
+    )
+    return gaps.where("free_until > free_from").withColumn("nights", F.datediff("free_until", "free_from"))
