@@ -6,14 +6,15 @@ converter gives each record what WARC asks for and ARC lacks: an identifier, an
 record type and a payload digest. Of equal payloads only the latest capture keeps its bytes; the
 earlier ones become revisit records that refer to it.
 
-Archives are read as whole files, so files should stay within a few hundred megabytes, as both
-formats advise. WARC files are written by Spark's text writer with the record separator as its
-line separator, which reaches any file system that Spark does.
+Archives are read as whole files, plain or gzipped, so files should stay within a few hundred
+megabytes, as both formats advise. WARC files are gzipped and written by Spark's text writer with the
+record separator as its line separator, which reaches any file system that Spark does.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bivouac.session import stored
@@ -108,6 +109,11 @@ def read_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at = end + 4 + size
 
 
+def _plain(data: pa.Scalar) -> bytes:
+    raw = data.as_py()
+    return gzip.decompress(raw) if raw.startswith(b"\x1f\x8b") else raw
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("path", "content")
 
@@ -117,7 +123,7 @@ def _arc_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for path, data in zip(batch.column("path").to_pylist(), batch.column("content")):
             rows: list[tuple] = []
             held = 0
-            for r in read_arc(data.as_py()):
+            for r in read_arc(_plain(data)):
                 head, payload = http_parts(r.content)
                 info = r.fields["url"].startswith("filedesc:")
                 rows.append((record_id(path, r.offset), r.fields["url"], iso_date(r.fields["date"]), r.fields["ip"],
@@ -167,25 +173,28 @@ def _warc_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
 
-def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str, least_revisit: int = LEAST_REVISIT) -> None:
+def convert_arc(
+    spark: SparkSession, arc_folder: str, warc_folder: str, least_revisit: int = LEAST_REVISIT, order: Column | None = None
+) -> None:
     """Write the ARC files of one folder as WARC files to another, which must be new.
 
-    Payloads of at least ``least_revisit`` bytes that occur more than once are kept in the capture
-    with the latest date. Empty records, repeated records and records without an HTTP head are
+    Payloads of at least ``least_revisit`` bytes that occur more than once are kept in the last
+    capture: that with the largest ``order``, an expression over ``uri``, ``date`` and the HTTP
+    ``head``; the date by default. Empty records, repeated records and records without an HTTP head are
     converted like any other; an empty archive gives its warcinfo record alone.
     """
     captures = _files(spark, arc_folder).mapInArrow(_arc_captures, _CAPTURES)
     latest = (
         captures.where((F.col("size") >= least_revisit) & ~F.col("info"))
         .groupBy("digest")
-        .agg(F.max(F.struct("date", "id")).getField("id").alias("kept"), F.count(F.lit(1)).alias("n"))
+        .agg(F.max(F.struct((F.col("date") if order is None else order).alias("order"), "id")).getField("id").alias("kept"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
         .select("digest", "kept")
     )
     # Stored, so that adaptive execution can split the records of a payload with very many captures.
     with_latest = captures.join(stored(latest, "latest-captures"), "digest", "left")
     lines = with_latest.mapInArrow(_warc_lines, "record binary").select(F.col("record").cast("string"))
-    lines.write.option("lineSep", "\r\n\r\n").text(warc_folder)
+    lines.write.option("lineSep", "\r\n\r\n").text(warc_folder, compression="gzip")
 
 
 def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +209,7 @@ def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for data in batch.column("content"):
                 rows = []
-                for fields, block in read_warc(data.as_py()):
+                for fields, block in read_warc(_plain(data)):
                     kind = fields["warc-type"]
                     if kind == "warcinfo":
                         continue

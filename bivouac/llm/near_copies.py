@@ -370,15 +370,21 @@ def near_copy_groups(
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-copy group; of repeated rows of that one, one stays."""
+    """``docs`` with one document of each near-copy group; of repeated rows of that one, one stays.
+
+    Columns of any name are kept. Only rows that may have to go are shuffled; the others pass as they are.
+    """
     groups = stored(_with_firsts(docs, percent), "near-copies")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key"))
-    keys = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key")]
-    dropped = stored(groups.where(~kept).select(*keys).distinct(), "dropped")
-    twice = stored(groups.where(kept & (F.col("n_shingles") > 0)).groupBy(*keys).count().where("count > 1").drop("count"), "repeated")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key"))
-    left = docs.join(dropped, same, "left_anti")
-    return left.join(twice, same, "left_anti").unionByName(left.join(twice, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    counts = groups.where("n_shingles > 0").groupBy("doc_id", "text_key").agg(F.count("*").alias("rows"), F.first(kept).alias("kept"))
+    # A mark for each document that goes and for each that stays once of several times.
+    marks = stored(counts.where("NOT kept OR rows > 1"), "near-copy-marks")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("key"))
+    suspect = _may_hold(marks)
+    same = (F.col("key") == F.col("text_key")) & F.col("doc.doc_id").eqNullSafe(marks.doc_id)
+    looked_up = rows.where(suspect).join(marks, same, "left")
+    once = looked_up.where("kept").groupBy("doc.doc_id", "key").agg(F.first("doc").alias("doc"))
+    return rows.where(~suspect).select("doc.*").unionByName(looked_up.where("kept IS NULL").select("doc.*")).unionByName(once.select("doc.*"))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import cache
@@ -37,9 +38,18 @@ FRACTION = 16
 #: Numbers in one table of rounds and queues; longer lists of rounds are worked through in parts.
 TABLE = 1 << 22
 #: Words whose ids a process remembers before it starts to forget those that it no longer meets.
-KNOWN_WORDS = 250_000
-#: A full stop or comma that the tokenizer joins with what stands before it.
-_JOINED_STOP = re.compile(r"(?:[^\w\s]|_)[.,]")
+KNOWN_WORDS = 400_000
+
+
+@cache
+def joined_stop() -> re.Pattern:
+    """Finds a full stop or comma that the tokenizer joins with what stands before it.
+
+    That is punctuation or a mark. Some letters end in a mark once the tokenizer has normalised them.
+    """
+    letters = (chr(c) for c in range(0x80, 0x30000) if chr(c).isalnum())
+    marked = [c for c in letters if not re.match(r"\w", unicodedata.normalize("NFC", c.lower())[-1])]
+    return re.compile(rf"(?:[^\w\s]|[_{''.join(marked)}])[.,]")
 
 
 class WordTokenizer:
@@ -91,7 +101,7 @@ class WordTokenizer:
                 # Upper and lower case share their ids; special tokens are case-sensitive.
                 if text.isascii() and "<|" not in text:
                     text = text.lower()
-                if not _JOINED_STOP.search(text):
+                if not joined_stop().search(text):
                     # It is a token of its own after a word; apart, fewer distinct words remain.
                     text = text.replace(". ", " . ").replace(", ", " , ").replace(".\n", " .\n")
                 split.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))

@@ -224,7 +224,7 @@ def _without_conflicts(values: DataFrame, key: bytes) -> DataFrame:
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with the personal data in ``text`` replaced; rows and other columns stay.
+    """``docs`` with the personal data in ``text`` replaced; rows and other columns, of any name, stay.
 
     Texts without personal data, empty texts and NULL stay as they are. Repeated rows are replaced
     alike. An empty table gives no rows.
@@ -253,14 +253,15 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     by_text = again.groupBy("text_key").agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "attempt")))).alias("again")
     )
-    by_text = stored(by_text.select(F.col("text_key").alias("_text_key"), F.col("again").alias("_again")), "drawn-again")
+    by_text = stored(by_text, "drawn-again")
 
     @F.pandas_udf("string")
     def replace(texts: pd.Series, again: pd.Series) -> pd.Series:
         return pd.Series([replaced(t, secret, json.loads(a) if a else {}) for t, a in zip(texts, again)], dtype=object)
 
-    joined = docs.join(by_text, text_key == F.col("_text_key"), "left")
-    return joined.withColumn("text", replace("text", "_again")).select(*docs.columns)
+    joined = docs.select(F.struct("*").alias("doc"), text_key.alias("text_key")).join(by_text, "text_key", "left")
+    columns = [replace("doc.text", "again").alias(c) if c.lower() == "text" else F.col(f"doc.`{c}`") for c in docs.columns]
+    return joined.select(*columns)
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str, key: str = "corpus") -> DataFrame:

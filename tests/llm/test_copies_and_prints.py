@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from bivouac.llm import fingerprints, near_copies
+from bivouac.llm import fingerprints, near_copies, surrogates
 
 DOCS = "doc_id bigint, text string, source string, task string, value string"
 
@@ -121,3 +121,17 @@ def test_edit_probes(spark):
     edited = {1: "123456ab", 5: "abcdeféé", 7: "ééé ", 9: ""}
     assert {i: r.edited_sha256 for i, r in got.items()} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in edited.items()}
     assert fingerprints.edit_probes(docs.limit(0)).count() == 0
+
+
+def test_other_columns_of_any_name_are_kept(spark):
+    # Made-up texts: near copies, a repeated row, rows without an id, an e-mail address.
+    long = " ".join(f"word{k}" for k in range(60))
+    texts = [long, long + " more", "mail me at ann@example.com", "short", None, ""]
+    rows = [(k if k < 6 else None, t, 1, 2, 3, 4, 5) for k, t in enumerate([*texts, "no id", "no id either"])] + [(0, long, 1, 2, 3, 4, 5)] * 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id int, _text_key int, _again int, doc int, kept int")
+    left = near_copies.drop_near_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(str(r) for r in docs.distinct().collect() if r.doc_id != 1)
+    changed = surrogates.with_surrogates(docs, "key")
+    assert changed.columns == docs.columns and changed.count() == len(rows)
+    assert {r.text for r in changed.collect()} & set(texts) == set(texts) - {texts[2]}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -58,6 +59,8 @@ def test_packing_places_every_token_once(spark):
     draw = random.Random(6)
     texts = [None, "", "Ünïcode H̱ J̌ x y", "a  b\t\nC.D", "<|endoftext|> <|ENDOFTEXT|>", " ".join(f"W{draw.random()}" for _ in range(3000))]
     texts += [" ".join(f"w{draw.randrange(500)}" for _ in range(draw.randint(1, 300))) for _ in range(60)]
+    letters = [chr(c) for c in range(0x20, 0x3000) if chr(c).isprintable()] + list(" .,\n\t") * 300
+    texts += ["İ. Yılmaz İ, b", *("".join(draw.choices(letters, k=draw.randint(1, 80))) for _ in range(2000))]
     rows = [(k, t, ["a", "b", None][k % 3], 7) for k, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n int")
     tokenizer = Tokenizer.from_file(path)
@@ -177,4 +180,4 @@ def test_arc_files_become_warc_files(spark, tmp_path):
     }
     assert got["http://a.example/"].refers_to == got["http://b.example/"].id
     assert got["http://a.example/"].payload_digest == hashlib.sha1(big).hexdigest()
-    assert b"sha1:" + base64.b32encode(hashlib.sha1(big).digest()) in b"".join(p.read_bytes() for p in (tmp_path / "warc").glob("part*"))
+    assert b"sha1:" + base64.b32encode(hashlib.sha1(big).digest()) in b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "warc").glob("part*"))
