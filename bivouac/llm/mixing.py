@@ -1,14 +1,17 @@
 """Mixing sources to target weights by Pfair scheduling of blocks.
 
-Each source is cut into blocks of about the same number of characters. A source with weight w
-should have sent w*t blocks after t slots, so its block number i (from 0) is released at slot
+Each source is a queue of documents, cut into blocks at running totals of characters. A source with
+weight w should have sent w*t blocks after t slots, so its block number i (from 0) is released at slot
 floor(i/w) and due by ceil((i+1)/w). Serving, in every slot, the released block that is due first
 meets all deadlines, and keeps every source within one block of its target at every moment.
 
-Weights are whole numbers of slots in a fixed period, after which the schedule repeats. Only one
-period is scheduled, a table whose size depends on the number of sources and not on the data; a
-document's slot then follows from its source and block by a join with that table. A document's
-block is drawn by a hash, so no task has to see a whole source, however large it is.
+One period is scheduled with whole numbers of slots, a table whose size depends on the number of
+sources and not on the data. Each source then runs through it at a pace of its own that turns its whole
+number into its exact weight, so nothing adds up over many periods and small weights keep their size.
+
+A queue's order is that of a hash. It is cut into cells, whose sizes are summed first, so a document's
+place follows from its cell's start and the running total within the cell, and no task has to see a
+whole source, however large it is.
 
 All documents are kept. A source that runs out leaves its later slots empty, and the others go on
 in the proportions of their own weights.
@@ -20,13 +23,16 @@ import heapq
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bivouac.sources import read_table
 
 BLOCK_CHARS = 250_000
 PERIOD = 1024
+#: Cells hold about this many blocks, unless a source would have too many cells to number in one task.
+CELL_BLOCKS = 4
+MOST_CELLS = 1 << 20
 #: Without given weights, a source weighs its size to this power, which raises small sources.
 TEMPERATURE = 0.5
 
@@ -93,32 +99,50 @@ def mix(
     period = max(period, 4 * len(sizes))
     slots = whole_slots(wanted, period) if sizes else []
     sources = [
-        {"name": name, "blocks": -(-max(1, chars) // block_chars), "turns": turns, "number": k}
+        {
+            "name": name,
+            "number": k,
+            "turns": turns,
+            "weight": wanted[k] / sum(wanted),
+            "cells": min(MOST_CELLS, 1 + chars // (CELL_BLOCKS * block_chars)),
+        }
         for k, ((name, chars), turns) in enumerate(zip(sizes, slots))
     ]
-    turns = [dict(zip(("source_no", "turn", "slot", "release", "due"), row)) for row in (one_period(slots) if slots else [])]
+    turns = [{"number": source, "turn": turn, "slot": slot} for source, turn, slot, *_ in (one_period(slots) if slots else [])]
 
     def table(rows: list[dict], kind: str) -> DataFrame:
         one = docs.sparkSession.range(1)
         return one.select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{kind}>>")))
 
-    of_source = table(sources, "name:string,blocks:bigint,turns:bigint,number:int")
-    schedule = table(turns, "source_no:int,turn:bigint,slot:bigint,release:bigint,due:bigint")
-    # Both tables have a size set by the number of sources, not by the data.
+    of_source = table(sources, "name:string,number:int,turns:bigint,weight:double,cells:bigint")
+    schedule = table(turns, "number:int,turn:bigint,slot:bigint")
     columns = [c for c in docs.columns if c not in ("mix_block", "mix_slot", "mix_release", "mix_deadline")]
-    block = F.pmod(F.xxhash64(F.col("doc.doc_id"), F.col("doc.text")), F.col("blocks"))
-    before = F.floor(F.col("mix_block") / F.col("turns")) * period
-    return (
-        docs.select(F.struct(*columns).alias("doc"))
+    # The broadcast tables have a size set by the number of sources, not by the data.
+    queued = (
+        docs.select(F.struct(*columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
         .join(F.broadcast(of_source), F.col("doc.source").eqNullSafe(F.col("name")))
-        .withColumn("mix_block", block)
-        .join(F.broadcast(schedule), (F.col("number") == F.col("source_no")) & (F.col("mix_block") % F.col("turns") == F.col("turn")))
+        .withColumn("cell", F.pmod("key", "cells"))
+    )
+    earlier = Window.partitionBy("number").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    starts = queued.groupBy("number", "cell").agg(F.sum("chars").alias("sum"))
+    starts = starts.select("number", "cell", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"))
+    before = Window.partitionBy("number", "cell").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    block, weight = F.col("mix_block"), F.col("weight")
+    release, due = F.floor(block / weight), F.ceil((block + 1) / weight)
+    slot = F.floor((F.floor(block / F.col("turns")) * period + F.col("slot")) * F.col("turns") / (weight * period))
+    return (
+        queued.withColumn("before", F.coalesce(F.sum("chars").over(before), F.lit(0)))
+        .join(starts, ["number", "cell"])
+        .withColumn("mix_block", F.floor((F.col("start") + F.col("before")) / block_chars))
+        .withColumn("turn", block % F.col("turns"))
+        .join(F.broadcast(schedule), ["number", "turn"])
         .select(
             "doc.*",
             "mix_block",
-            (before + F.col("slot")).alias("mix_slot"),
-            (before + F.col("release")).alias("mix_release"),
-            (before + F.col("due")).alias("mix_deadline"),
+            # At its own pace a whole slot may begin just before the release or after the deadline.
+            F.greatest(release, F.least(slot, due - 1)).alias("mix_slot"),
+            release.alias("mix_release"),
+            due.alias("mix_deadline"),
         )
     )
 

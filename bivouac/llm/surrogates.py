@@ -3,12 +3,14 @@
 Mail addresses, phone and card numbers, network addresses, secrets and titled names are replaced
 by made-up ones: digits stay digits in the mention's own layout, names keep gender, script and
 capitals. A surrogate depends on the key and the entity alone, so an entity has the same surrogate
-in every document and spelling, and nothing is stored from which it could be undone.
+in every document and spelling, and nothing is stored from which it could be undone. A given name's
+gender is the one that titles tell anywhere in the corpus; if they tell both or none, it is neutral.
 
 Two entities can draw the same surrogate, or one that is another's real value. All distinct
-entities are therefore checked against each other before a text is changed, and those in conflict
-draw again until none is left. Later draws are longer, so there are always enough to choose from.
-Only the entities that drew again are joined back to their texts.
+entities are therefore checked against each other before a text is changed, given names and surnames
+together, and those in conflict draw again until none is left. Later draws are longer, so there are
+always enough to choose from. Only entities that drew again, or whose gender a text does not tell, are
+joined back to their texts.
 """
 
 from __future__ import annotations
@@ -79,10 +81,16 @@ _TITLED = re.compile(
 )
 
 
+def is_secret(found: str) -> bool:
+    """Whether a long run of letters, digits and hyphens is a key rather than hyphenated words and numbers."""
+    parts = re.split("[_-]+", found)
+    return len(parts) == 1 or sum(len(p) for p in parts if re.search(r"\d[A-Za-z]", p)) >= 8
+
+
 def _numbers(text: str) -> Iterator[tuple[int, int, str, str]]:
     for m in _NUMBERS.finditer(text):
         kind, found = m.lastgroup, m.group()
-        if kind == "address" and any(int(x) > 255 for x in found.split(".")):
+        if kind == "address" and any(int(x) > 255 for x in found.split(".")) or kind == "secret" and not is_secret(found):
             continue
         if kind == "mail":
             value = found.rstrip("-").casefold()
@@ -193,34 +201,46 @@ def _in_format(mention: str, kind: str, new: str) -> str:
     return new.capitalize() if kind != "mail" else new
 
 
-def replaced(text: str | None, key: bytes, again: dict[str, int]) -> str | None:
-    """The text with every mention replaced; ``again`` has the attempts of entities that drew again."""
+def replaced(text: str | None, key: bytes, again: dict[str, dict]) -> str | None:
+    """The text with every mention replaced; ``again`` has the kind and attempt of entities that need others."""
     out, end = [], 0
     for start, stop, kind, value in mentions(text):
-        new = surrogate(kind, value, again.get(f"{kind} {value}", 0), key)
+        other = again.get(f"{kind} {value}", {"drawn_as": kind, "attempt": 0})
+        new = surrogate(other["drawn_as"], value, other["attempt"], key)
         out += [text[end:start], _in_format(text[start:stop], kind, new)]
         end = stop
     return "".join([*out, text[end:]]) if out else text
 
 
 def _without_conflicts(values: DataFrame, key: bytes) -> DataFrame:
-    """``(kind, value)`` and the first ``attempt`` by which all surrogates differ."""
+    """``(kind, value)`` and the first ``attempt`` by which all surrogates differ, those of names together."""
 
     @F.pandas_udf("string")
     def draw(kind: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
         return pd.Series([surrogate(k, v, a, key) for k, v, a in zip(kind, value, attempt)], dtype=object)
 
-    real = values.select("kind", F.col("value").alias("new"))
-    drawn = stored(values.withColumn("attempt", F.lit(0)).withColumn("new", draw("kind", "value", "attempt")), "draws")
+    pool = F.when(F.col("kind").startswith("given") | (F.col("kind") == "surname"), F.lit("name")).otherwise(F.col("kind")).alias("pool")
+    entity = ["kind", "value"]
+    real = values.select(pool, F.col("value").alias("new")).distinct()
+    drawn = stored(values.select(*entity, pool, F.lit(0).alias("attempt")).withColumn("new", draw("kind", "value", "attempt")), "draws")
     while True:
-        first = drawn.groupBy("kind", "new").agg(F.min(F.struct("attempt", "value")).alias("owner"), F.count(F.lit(1)).alias("n"))
-        shared = drawn.join(first.where("n > 1"), ["kind", "new"]).where("value != owner.value").select("kind", "value")
-        lost = stored(shared.unionByName(drawn.join(real, ["kind", "new"], "left_semi").select("kind", "value")).distinct(), "conflicts")
+        first = drawn.groupBy("pool", "new").agg(F.min(F.struct("attempt", *entity)).alias("owner"), F.count(F.lit(1)).alias("n"))
+        others = drawn.join(first.where("n > 1"), ["pool", "new"]).where("kind != owner.kind OR value != owner.value")
+        lost = stored(others.select(*entity).unionByName(drawn.join(real, ["pool", "new"], "left_semi").select(*entity)).distinct(), "conflicts")
         if lost.isEmpty():
             return drawn
-        moved = drawn.join(lost, ["kind", "value"], "left_semi").withColumn("attempt", F.col("attempt") + 1)
+        moved = drawn.join(lost, entity, "left_semi").withColumn("attempt", F.col("attempt") + 1)
         moved = moved.withColumn("new", draw("kind", "value", "attempt"))
-        drawn = stored(drawn.join(lost, ["kind", "value"], "left_anti").unionByName(moved), "draws")
+        drawn = stored(drawn.join(lost, entity, "left_anti").unionByName(moved), "draws")
+
+
+def _with_one_gender(entities: DataFrame) -> DataFrame:
+    """``(kind, value, drawn_as)``: every entity with the kind that its surrogate is drawn as."""
+    kinds = entities.select("kind", "value").distinct()
+    given = kinds.where("kind LIKE 'given-%'").groupBy("value").agg(F.count_if(F.col("kind") == "given-m").alias("m"), F.count_if(F.col("kind") == "given-f").alias("f"))
+    gender = F.when(F.col("m") > F.col("f"), "given-m").when(F.col("f") > F.col("m"), "given-f").otherwise("given-n")
+    told = kinds.join(given.select("value", gender.alias("gender")), "value", "left")
+    return told.select("kind", "value", F.when(F.col("kind").startswith("given-"), F.col("gender")).otherwise(F.col("kind")).alias("drawn_as"))
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
@@ -247,11 +267,16 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         .mapInPandas(find, "text_key bigint, kind string, value string"),
         "entities",
     )
-    drawn = _without_conflicts(entities.select("kind", "value").distinct(), secret)
-    again = entities.join(drawn.where("attempt > 0").select("kind", "value", "attempt"), ["kind", "value"]).distinct()
+    kinds = stored(_with_one_gender(entities), "kinds")
+    drawn = _without_conflicts(kinds.select(F.col("drawn_as").alias("kind"), "value").distinct(), secret)
+    attempts = drawn.select(F.col("kind").alias("drawn_as"), "value", "attempt")
+    other = kinds.join(attempts, ["drawn_as", "value"]).where("attempt > 0 OR drawn_as != kind")
+    again = entities.join(other, ["kind", "value"]).distinct()
     # One row per text, with no more entries than the text has entities.
     by_text = again.groupBy("text_key").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "attempt")))).alias("again")
+        F.to_json(
+            F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), F.struct("drawn_as", "attempt"))))
+        ).alias("again")
     )
     by_text = stored(by_text, "drawn-again")
 

@@ -10,6 +10,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bivouac.llm import archives, mixing, nearest, packing, surrogates
@@ -181,3 +182,39 @@ def test_arc_files_become_warc_files(spark, tmp_path):
     assert got["http://a.example/"].refers_to == got["http://b.example/"].id
     assert got["http://a.example/"].payload_digest == hashlib.sha1(big).hexdigest()
     assert b"sha1:" + base64.b32encode(hashlib.sha1(big).digest()) in b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "warc").glob("part*"))
+
+
+def test_hyphenated_words_are_no_secrets():
+    # Made-up keys.
+    plain = "covid-19-vaccine-rollout state-of-the-art-2020 http://a.example/2021-05-the-3d-printing-of-houses"
+    assert surrogates.mentions(plain) == []
+    for text in ("550e8400-e29b-41d4-a716-446655440000", "sk-proj-a8Kd92LmQ0xZ7Vb3", "abcdefghijklmnopqrst12345"):
+        assert [m[2] for m in surrogates.mentions(f"it is {text} now")] == ["secret"]
+
+
+def test_names_differ_whatever_their_kind_and_title(spark):
+    texts = ["Dr Ana Berg", "Mrs Ana Berg", "Frau Ana Storch", "Dr Kim Ana", "Mr Kim Holt", "Mrs Kim Holt"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    new = [r.text.split() for r in surrogates.with_surrogates(docs, "key").orderBy("doc_id").collect()]
+    assert len({new[k][1] for k in (0, 1, 2)}) == 1 and new[0][2] == new[1][2] and len({new[k][1] for k in (3, 4, 5)}) == 1
+    names = [("surname", f"name{k}") for k in range(4000)] + [("given-n", f"given{k}") for k in range(4000)]
+    drawn = surrogates._without_conflicts(spark.createDataFrame(names, "kind string, value string"), b"k" * 32)
+    assert drawn.select("new").distinct().count() == 8000
+
+
+def test_sources_keep_to_their_targets_in_characters(spark):
+    draw = random.Random(2)
+    rows = [(k, "x" * int(draw.paretovariate(1.5) * 40 % 900), draw.choice("aaaaabbbc")) for k in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weights, size = {"a": 1.0, "b": 0.37, "c": 0.0004}, 2000
+    found = mixing.mix(docs, weights, block_chars=size).select("source", "mix_slot", "mix_release", "mix_deadline", F.length("text").alias("n")).collect()
+    assert len(found) == len(rows)
+    for source, weight in weights.items():
+        own = sorted((r for r in found if r.source == source), key=lambda r: r.mix_slot)
+        assert all(r.mix_release <= r.mix_slot < r.mix_deadline for r in own)
+        sent, share = 0, weight / sum(weights.values())
+        for r, later in zip(own, [*own[1:], None]):
+            sent += r.n
+            if later and later.mix_slot > r.mix_slot:
+                # Within a block, give or take a document that runs over the cut.
+                assert abs(sent / size - share * (r.mix_slot + 1)) < 1 + 900 / size
