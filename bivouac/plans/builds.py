@@ -219,15 +219,17 @@ def write_bucketed(
 ) -> str:
     """Save tables bucketed and sorted on their join keys in a new catalog database.
 
-    Tables bucketed on the same key with the same bucket count join with no shuffle. Returns the
-    database name.
+    Tables bucketed on the same key with the same bucket count join with no shuffle. Rows are first
+    gathered by bucket, so a bucket is one file; adaptive execution splits one that a frequent key has
+    made large into several, each written by a task of its own. Returns the database name.
     """
     database = f"layout_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
     for name, df in tables.items():
         key = layout[name]
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", buckets, *key)
+            .write.mode("overwrite")
             .bucketBy(buckets, *key)
             .sortBy(*key)
             .format("parquet")

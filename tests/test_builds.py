@@ -189,3 +189,10 @@ def test_table_by_table_load_agrees_with_the_layer_on_parentless_tables(spark, d
     for name, r in single.items():
         if r.written:
             assert read_layer(spark, f"{tmp_path}/b/operational")[name].count() == r.row_count
+
+
+def test_a_bucket_is_written_as_one_file(spark, tmp_path):
+    rows = spark.range(4000).withColumn("cust_code", F.col("id") % 40).repartition(7)
+    database = builds.write_bucketed(spark, {"bookings": rows}, {"bookings": ["cust_code"]}, str(tmp_path), 8)
+    stored = spark.table(f"{database}.bookings")
+    assert stored.count() == 4000 and len(stored.inputFiles()) <= 8
