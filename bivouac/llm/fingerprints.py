@@ -4,21 +4,21 @@ Every distinct run of words votes with its weight on each bit of the fingerprint
 its hash has it, against it otherwise. The share of differing bits then tells the angle between
 two documents' weighted terms.
 
-Two fingerprints that differ in at most r bits agree entirely on one of r+1 blocks. For small radii
-the search for pairs keeps one table per block and compares only fingerprints that meet in a table.
-
-Edited copies are further apart: about 12 bits at a cosine of 0.95, 18 at 0.9 and 25 at 0.8. Blocks
-that short are shared by most fingerprints, so twins are counted by comparing all distinct ones,
-group by group as matrix products. That is exact; its work grows with the square of their number.
+Fingerprints that differ in at most r bits agree entirely on k of r+k blocks of bits. There is one
+table for each choice of k blocks, sorted by their bits, and only fingerprints that meet in a table
+are compared. That finds every pair within the radius; k grows with the number of fingerprints, so
+that few unrelated ones meet. Tables can serve a radius of 8 bits, which half of the copies at a
+cosine of 0.98 keep to. Copies edited more are further apart: about 12 bits at 0.95 and 18 at 0.9.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,12 @@ from bivouac.sources import read_table
 
 BITS = 128
 TERM_WORDS = 2
-#: Holds 99% of the copies at a cosine of 0.8; unrelated texts rarely differ in fewer than 46 bits.
-RADIUS = 36
-#: Fingerprints in a group that is compared at once, and the least number of groups.
-GROUP = 16_384
-GROUPS = 16
+LEAST = -(1 << 63)
+RADIUS = 8
+#: Comparisons that cost as much as one more row in a table.
+ROW_COST = 500
+#: Rows of one table with the same bits that are compared in one place.
+CROWD = 10_000
 
 
 def _votes(terms: np.ndarray) -> np.ndarray:
@@ -68,17 +69,19 @@ def _hex(bits: np.ndarray) -> list[str]:
 def with_next(docs: DataFrame) -> DataFrame:
     """``(part, guest, doc_id, text)`` dealt so that each row's successor is in its own part.
 
-    Parts are ranges of doc_id. Each part's first row also goes to the part before it, and the
+    Parts are ranges of doc_id, and of texts' hashes where many rows share a doc_id. Each part's first row also goes to the part before it, and the
     very first to the last part, as a guest behind that part's own rows. Only the ranges' limits
     and first rows pass through the driver.
     """
     spark = docs.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     slim = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("tie"))
-    limits = slim.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 10_000)).first()[0] if parts > 1 else None
-    limits = sorted(set(limits or []))
-    cuts = F.array(*[F.lit(x) for x in limits]).cast("array<bigint>")
-    part = F.coalesce(F.size(F.filter(cuts, lambda x: x <= F.col("doc_id"))), F.lit(0)) if limits else F.lit(0)
+    known = F.coalesce("doc_id", F.lit(LEAST))
+    found = slim.select(F.percentile_approx(known, [k / parts for k in range(1, parts)], 10_000)).first()[0] if parts > 1 else None
+    # A doc_id found several times holds as many parts' rows, which are told apart by their text.
+    limits = [(x, LEAST + k * (1 << 64) // n) for x, n in sorted(Counter(found or []).items()) for k in range(n)]
+    cuts = F.array(*[F.struct(F.lit(x).cast("bigint"), F.lit(tie).cast("bigint")) for x, tie in limits])
+    part = F.size(F.filter(cuts, lambda x: x <= F.struct(known, "tie"))) if limits else F.lit(0)
     placed = slim.withColumn("part", part)
     order = F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id", "tie")
     firsts = sorted(placed.groupBy("part").agg(F.min(order).alias("first")).collect())
@@ -159,21 +162,60 @@ def edit_probes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _bits_apart(a: str, b: str):
-    half = lambda c, k: F.conv(F.substring(c, k, 16), 16, -10).cast("bigint")
-    return F.bit_count(half(a, 1).bitwiseXOR(half(b, 1))) + F.bit_count(half(a, 17).bitwiseXOR(half(b, 17)))
+def block_tables(radius: int, prints: int) -> list[int]:
+    """For each table the bits that must agree, as a mask. Any pair within the radius meets in one.
+
+    Agreement on more blocks takes more tables, but fewer of ``prints`` fingerprints meet by chance.
+    """
+    if not 0 <= radius < BITS // 4:
+        raise ValueError(f"radius must be from 0 to {BITS // 4 - 1}")
+
+    def masks(k: int) -> list[int]:
+        cuts = [BITS * i // (radius + k) for i in range(radius + k + 1)]
+        blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+        return [sum(some) for some in combinations(blocks, k)]
+
+    return min((masks(k) for k in (1, 2, 3)), key=lambda m: len(m) * (ROW_COST + prints / 2 ** min(x.bit_count() for x in m)))
+
 
+def _meetings(held: DataFrame, radius: int) -> DataFrame:
+    """``(a, b, n, bits)`` for each fingerprint ``a`` and each other one ``b`` within the radius.
 
-def within_radius(prints: DataFrame, radius: int = 3) -> DataFrame:
+    ``held(fingerprint, n)`` has distinct fingerprints; ``a`` and ``b`` are pairs of numbers.
+    """
+    masks = block_tables(radius, held.count())
+    word = lambda at: F.conv(F.substring("fingerprint", at, 16), 16, -10).cast("bigint")
+    signed = lambda x: F.lit(x - (1 << 64) if x >> 63 else x).cast("bigint")
+    picked = lambda high, low, mask: (high.bitwiseAND(signed(mask >> 64)), low.bitwiseAND(signed(mask % (1 << 64))))
+    # A key's last 12 bits are the number of its table.
+    key = lambda t, mask: F.xxhash64(F.lit(t), *picked(F.col("high"), F.col("low"), mask)).bitwiseAND(F.lit(-4096)).bitwiseOR(F.lit(t))
+    tables = held.select(word(1).alias("high"), word(17).alias("low"), "n").select(
+        F.explode(F.array(*[key(t, mask) for t, mask in enumerate(masks)])).alias("key"), "high", "low", "n"
+    )
+    # Bits that very many share: one side is dealt over several places and meets the other in each.
+    crowds = tables.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / CROWD).alias("places")).where("places > 1")
+    tables = tables.join(stored(crowds, "crowds"), "key", "left")
+    place = F.coalesce(F.pmod(F.xxhash64("high", "low"), "places"), F.lit(0))
+    places = F.sequence(F.lit(0).cast("bigint"), F.coalesce("places", F.lit(1)) - 1)
+    at = lambda place: F.col("key").bitwiseXOR(place * 4096).alias("at")
+    left = tables.select(at(place), F.struct("high", "low").alias("a"))
+    right = tables.select("key", F.struct("high", "low").alias("b"), "n", F.explode(places).alias("place")).select(at(F.col("place")), "b", "n")
+    high, low = F.col("a.high").bitwiseXOR(F.col("b.high")), F.col("a.low").bitwiseXOR(F.col("b.low"))
+    bits = F.bit_count(high) + F.bit_count(low)
+    agree = [(x == 0) & (y == 0) for x, y in (picked(high, low, mask) for mask in masks)]
+    # A pair may meet in several tables; the first one reports it.
+    first = F.coalesce(*[F.when(same, F.lit(t)) for t, same in enumerate(agree)])
+    return left.join(right, "at").where(bits.between(1, radius) & (first == F.col("at").bitwiseAND(F.lit(4095)))).select("a", "b", "n", bits.alias("bits"))
+
+
+def _print(column: str):
+    return F.lower(F.concat(*[F.lpad(F.hex(f"{column}.{part}"), 16, "0") for part in ("high", "low")]))
+
+
+def within_radius(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Pairs ``(a, b, bits)``, a < b, of different fingerprints that differ in at most ``radius`` bits."""
-    distinct = stored(prints.where("fingerprint is not null").select("fingerprint").distinct(), "fingerprints")
-    size = BITS // 4 // (radius + 1)
-    if size == 0:
-        raise ValueError(f"radius must be below {BITS // 4}")
-    blocks = F.array(*[F.struct(F.lit(k).alias("table"), F.substring("fingerprint", 1 + k * size, size).alias("block")) for k in range(radius + 1)])
-    tables = distinct.select(F.explode(blocks).alias("key"), "fingerprint")
-    left, right = tables.withColumnRenamed("fingerprint", "a"), tables.withColumnRenamed("fingerprint", "b")
-    return left.join(right, "key").where("a < b").withColumn("bits", _bits_apart("a", "b")).where(F.col("bits") <= radius).select("a", "b", "bits").distinct()
+    held = stored(prints.where("fingerprint is not null").select("fingerprint", F.lit(1).alias("n")).distinct(), "fingerprints")
+    return _meetings(held, radius).select(_print("a").alias("a"), _print("b").alias("b"), "bits").where("a < b")
 
 
 def near_counts(held: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -181,37 +223,7 @@ def near_counts(held: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     ``held(fingerprint, n)`` has distinct fingerprints. Those without others nearby are left out.
     """
-    groups = max(GROUPS, -(-held.count() // GROUP))
-    group = F.pmod(F.xxhash64("fingerprint"), F.lit(groups))
-    members = held.groupBy(group.alias("group")).agg(F.collect_list(F.struct("fingerprint", "n")).alias("all"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint")))
-    sides = members.select(
-        "group", F.unhex(F.array_join("all.fingerprint", "")).alias("prints"), F.col("all.n").alias("held"), other.alias("other")
-    ).select(F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"), "prints", "held")
-
-    def compare(sides: pd.DataFrame) -> pd.DataFrame:
-        raw = [np.frombuffer(x, np.uint8).reshape(-1, BITS // 8) for x in sides["prints"]]
-        signs = [np.unpackbits(x, axis=1).astype(np.float32) * 2 - 1 for x in raw]
-        held = [np.asarray(x, np.int64) for x in sides["held"]]
-        near = [np.zeros(len(x), np.int64) for x in raw]
-        same = sides["low"].iloc[0] == sides["high"].iloc[0]
-        if same or len(raw) == 2:
-            columns = signs[-1].T.copy()
-            for k in range(0, len(raw[0]), 256):
-                row, col = np.divmod(np.flatnonzero(signs[0][k : k + 256] @ columns >= BITS - 2 * radius), len(raw[-1]))
-                near[0][k : k + 256] += np.bincount(row, held[-1][col], len(raw[0][k : k + 256])).astype(np.int64)
-                if not same:
-                    near[1] += np.bincount(col, held[0][k + row], len(raw[1])).astype(np.int64)
-            if same:
-                near[0] -= held[0]  # each one meets itself
-        found = [(x[n > 0], n[n > 0]) for x, n in zip(raw, near)]
-        prints = pd.Series([r.tobytes().hex() for x, _ in found for r in x], dtype=object)
-        return pd.DataFrame({"fingerprint": prints, "near": np.concatenate([n for _, n in found])})
-
-    # The work lies in the comparisons, not in the bytes, so every one may have a task.
-    tasks = min(10_000, groups * (groups + 1) // 2)
-    compared = sides.repartition(tasks, "low", "high").groupBy("low", "high").applyInPandas(compare, "fingerprint string, near bigint")
-    return compared.groupBy("fingerprint").agg(F.sum("near").alias("near"))
+    return _meetings(held, radius).groupBy("a").agg(F.sum("n").alias("near")).select(_print("a").alias("fingerprint"), "near")
 
 
 def with_twins(probes: DataFrame, radius: int = RADIUS) -> DataFrame:

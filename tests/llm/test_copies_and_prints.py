@@ -81,25 +81,39 @@ def test_other_texts_under_a_copys_id_stay(spark):
     assert sum(r.doc_id is None and (r.text or "").startswith(b) for r in left) == 1
 
 
-def test_fingerprint_search_is_exact(spark):
+@pytest.mark.parametrize("radius, row_cost, crowd", [(3, 500, 10_000), (8, 500, 10_000), (8, 0, 10_000), (8, 500, 3)])
+def test_fingerprint_search_is_exact(spark, monkeypatch, radius, row_cost, crowd):
+    monkeypatch.setattr(fingerprints, "ROW_COST", row_cost)
+    monkeypatch.setattr(fingerprints, "CROWD", crowd)
     draw = random.Random(5)
-    prints = {draw.getrandbits(128) for _ in range(50)}
-    prints |= {p ^ (1 << draw.randrange(128)) ^ (1 << draw.randrange(128)) for p in list(prints)[:20]}
-    table = spark.createDataFrame([(f"{p:032x}",) for p in prints], "fingerprint string")
-    got = {(r.a, r.b, r.bits) for r in fingerprints.within_radius(table, 3).collect()}
-    want = {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3}
-    assert got == want and want
-
-
-def test_edited_copies_are_twins(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "GROUPS", 3, raising=False)
+    prints = [0, (1 << 128) - 1, *(draw.getrandbits(128) for _ in range(50))]
+    for p in prints[:40]:
+        prints.append(p ^ sum(1 << k for k in draw.sample(range(128), draw.randint(1, 11))))
+    prints += [prints[0] ^ 1 << k for k in range(20)]  # these crowd every table
+    table = spark.createDataFrame([(f"{p:032x}",) for p in prints + prints[:5]] + [(None,)], "fingerprint string")
+    got = sorted((r.a, r.b, r.bits) for r in fingerprints.within_radius(table, radius).collect())
+    pairs = ((a, b, (a ^ b).bit_count()) for a in set(prints) for b in set(prints) if a < b)
+    assert got == sorted((f"{a:032x}", f"{b:032x}", bits) for a, b, bits in pairs if bits <= radius)
+    assert fingerprints.within_radius(table.limit(0), radius).isEmpty()
+
+
+def test_more_fingerprints_ask_for_more_equal_blocks():
+    tables = [fingerprints.block_tables(8, n) for n in (10**5, 10**9)]
+    assert [len(t) for t in tables] == [9, 45]
+    for masks in tables:
+        for k in range(200):
+            apart = sum(1 << i for i in random.Random(k).sample(range(128), 8))
+            assert any(mask & apart == 0 for mask in masks)
+
+
+def test_edited_copies_are_twins(spark):
     draw = random.Random(8)
     words = [f"w{k}" for k in range(5000)]
     texts = []
     for _ in range(20):
         base = draw.choices(words, k=400)
         texts.append(base)
-        for changed in (10, 20, 40):  # cosines of about 0.95, 0.9 and 0.8
+        for changed in (1, 2, 40):  # cosines of about 0.995, 0.99 and 0.8
             copy = list(base)
             for k in draw.sample(range(400), changed):
                 copy[k] = draw.choice(words)
@@ -109,7 +123,15 @@ def test_edited_copies_are_twins(spark, monkeypatch):
     got = {r.doc_id: (int(r.fingerprint, 16), r.twins) for r in fingerprints.with_twins(fingerprints.edit_probes(docs)).collect()}
     for k, (a, twins) in got.items():
         assert twins == sum((a ^ b).bit_count() <= fingerprints.RADIUS for i, (b, _) in got.items() if i != k)
-    assert all(got[k][1] >= 3 for k in range(0, 80, 4))
+    assert sum(got[k][1] >= 2 for k in range(0, 80, 4)) >= 18
+
+
+def test_a_repeated_id_is_spread_over_parts(spark):
+    rows = [(7 if k % 3 == 0 else None if k % 3 == 1 else k, f"text {k}") for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sizes = [r["count"] for r in fingerprints.with_next(docs).where("not guest").groupBy("part").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 300
+    assert fingerprints.edit_probes(docs).count() == 3000
 
 
 def test_edit_probes(spark):
