@@ -178,52 +178,80 @@ def block_tables(radius: int, prints: int) -> list[int]:
     return min((masks(k) for k in (1, 2, 3)), key=lambda m: len(m) * (ROW_COST + prints / 2 ** min(x.bit_count() for x in m)))
 
 
-def _meetings(held: DataFrame, radius: int) -> DataFrame:
-    """``(a, b, n, bits)`` for each fingerprint ``a`` and each other one ``b`` within the radius.
+def _counted(at: np.ndarray, side: np.ndarray, high: np.ndarray, low: np.ndarray, n: np.ndarray, masks: list[int], radius: int) -> np.ndarray:
+    """For each row the sum of ``n`` over those rows of the same ``at`` that are within the radius.
 
-    ``held(fingerprint, n)`` has distinct fingerprints; ``a`` and ``b`` are pairs of numbers.
+    Rows are sorted by ``at``, whose last 12 bits are the table's number. A pair may meet in several
+    tables; only the first one counts it. Rows of one side, unless it is -1, are not compared.
+    """
+    high_masks, low_masks = np.array([m >> 64 for m in masks], np.uint64), np.array([m % (1 << 64) for m in masks], np.uint64)
+    near, rows = np.zeros(len(at), np.int64), np.arange(len(at))
+    for step in range(1, len(at)):
+        rows = rows[: np.searchsorted(rows, len(at) - step)]
+        rows = rows[at[rows] == at[rows + step]]
+        if not len(rows):
+            break
+        x, y = high[rows] ^ high[rows + step], low[rows] ^ low[rows + step]
+        close = np.bitwise_count(x) + np.bitwise_count(y) <= radius
+        close = np.flatnonzero(close & ((side[rows] < 0) | (side[rows] != side[rows + step])))
+        agree = (x[close, None] & high_masks == 0) & (y[close, None] & low_masks == 0)
+        one = rows[close[agree.argmax(axis=1) == at[rows[close]] & 4095]]
+        near[one] += n[one + step]
+        near[one + step] += n[one]
+    return near
+
+
+def near_counts(held: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``(fingerprint, near)``: the sum of ``n`` over the other fingerprints within the radius.
+
+    ``held(fingerprint, n)`` has distinct fingerprints. Those without others nearby are left out.
+    Pairs are counted where they meet and never become rows.
     """
     masks = block_tables(radius, held.count())
     word = lambda at: F.conv(F.substring("fingerprint", at, 16), 16, -10).cast("bigint")
     signed = lambda x: F.lit(x - (1 << 64) if x >> 63 else x).cast("bigint")
-    picked = lambda high, low, mask: (high.bitwiseAND(signed(mask >> 64)), low.bitwiseAND(signed(mask % (1 << 64))))
     # A key's last 12 bits are the number of its table.
-    key = lambda t, mask: F.xxhash64(F.lit(t), *picked(F.col("high"), F.col("low"), mask)).bitwiseAND(F.lit(-4096)).bitwiseOR(F.lit(t))
+    key = lambda t, mask: (
+        F.xxhash64(F.lit(t), F.col("high").bitwiseAND(signed(mask >> 64)), F.col("low").bitwiseAND(signed(mask % (1 << 64))))
+        .bitwiseAND(F.lit(-4096))
+        .bitwiseOR(F.lit(t))
+    )
     tables = held.select(word(1).alias("high"), word(17).alias("low"), "n").select(
         F.explode(F.array(*[key(t, mask) for t, mask in enumerate(masks)])).alias("key"), "high", "low", "n"
     )
-    # Bits that very many share: one side is dealt over several places and meets the other in each.
-    crowds = tables.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / CROWD).alias("places")).where("places > 1")
-    tables = tables.join(stored(crowds, "crowds"), "key", "left")
-    place = F.coalesce(F.pmod(F.xxhash64("high", "low"), "places"), F.lit(0))
-    places = F.sequence(F.lit(0).cast("bigint"), F.coalesce("places", F.lit(1)) - 1)
-    at = lambda place: F.col("key").bitwiseXOR(place * 4096).alias("at")
-    left = tables.select(at(place), F.struct("high", "low").alias("a"))
-    right = tables.select("key", F.struct("high", "low").alias("b"), "n", F.explode(places).alias("place")).select(at(F.col("place")), "b", "n")
-    high, low = F.col("a.high").bitwiseXOR(F.col("b.high")), F.col("a.low").bitwiseXOR(F.col("b.low"))
-    bits = F.bit_count(high) + F.bit_count(low)
-    agree = [(x == 0) & (y == 0) for x, y in (picked(high, low, mask) for mask in masks)]
-    # A pair may meet in several tables; the first one reports it.
-    first = F.coalesce(*[F.when(same, F.lit(t)) for t, same in enumerate(agree)])
-    return left.join(right, "at").where(bits.between(1, radius) & (first == F.col("at").bitwiseAND(F.lit(4095)))).select("a", "b", "n", bits.alias("bits"))
-
-
-def _print(column: str):
-    return F.lower(F.concat(*[F.lpad(F.hex(f"{column}.{part}"), 16, "0") for part in ("high", "low")]))
-
-
-def within_radius(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Pairs ``(a, b, bits)``, a < b, of different fingerprints that differ in at most ``radius`` bits."""
-    held = stored(prints.where("fingerprint is not null").select("fingerprint", F.lit(1).alias("n")).distinct(), "fingerprints")
-    return _meetings(held, radius).select(_print("a").alias("a"), _print("b").alias("b"), "bits").where("a < b")
-
+    # Where very many share a key, they are dealt into parts, and any two parts meet in a place of their own.
+    crowds = tables.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / CROWD).alias("parts")).where("parts > 1")
+    own, parts = F.coalesce(F.pmod(F.xxhash64("high", "low"), "parts"), F.lit(0)), F.coalesce("parts", F.lit(1))
+    dealt = tables.join(stored(crowds, "crowds"), "key", "left").select(
+        "key", "high", "low", "n", own.alias("own"), parts.alias("parts"), F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("other")
+    )
+    place = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
+    placed = dealt.select(
+        F.col("key").bitwiseXOR(place * 4096).alias("at"), F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"), "high", "low", "n"
+    )
 
-def near_counts(held: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """``(fingerprint, near)``: the sum of ``n`` over the other fingerprints within the radius.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def near(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            at, side, high, low, n = (rows[c].to_numpy() for c in ("at", "side", "high", "low", "n"))
+            counts = _counted(at, side, high.view(np.uint64), low.view(np.uint64), n, masks, radius)
+            some = counts > 0
+            yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (high, low, counts)], names=["high", "low", "near"])
 
-    ``held(fingerprint, n)`` has distinct fingerprints. Those without others nearby are left out.
-    """
-    return _meetings(held, radius).groupBy("a").agg(F.sum("n").alias("near")).select(_print("a").alias("fingerprint"), "near")
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(len(b) for b in waiting) >= 5 * CROWD:
+                rows = pa.Table.from_batches(waiting)
+                at = rows["at"].to_numpy()
+                whole = int(np.searchsorted(at, at[-1]))  # the last key's rows may go on
+                yield from near(rows.slice(0, whole))
+                waiting = rows.slice(whole).to_batches()
+        if waiting:
+            yield from near(pa.Table.from_batches(waiting))
+
+    counts = placed.repartition("at").sortWithinPartitions("at").mapInArrow(count, "high bigint, low bigint, near bigint")
+    fingerprint = F.lower(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in ("high", "low")]))
+    return counts.groupBy("high", "low").agg(F.sum("near").alias("near")).select(fingerprint.alias("fingerprint"), "near")
 
 
 def with_twins(probes: DataFrame, radius: int = RADIUS) -> DataFrame:

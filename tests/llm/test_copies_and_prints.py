@@ -90,11 +90,13 @@ def test_fingerprint_search_is_exact(spark, monkeypatch, radius, row_cost, crowd
     for p in prints[:40]:
         prints.append(p ^ sum(1 << k for k in draw.sample(range(128), draw.randint(1, 11))))
     prints += [prints[0] ^ 1 << k for k in range(20)]  # these crowd every table
-    table = spark.createDataFrame([(f"{p:032x}",) for p in prints + prints[:5]] + [(None,)], "fingerprint string")
-    got = sorted((r.a, r.b, r.bits) for r in fingerprints.within_radius(table, radius).collect())
-    pairs = ((a, b, (a ^ b).bit_count()) for a in set(prints) for b in set(prints) if a < b)
-    assert got == sorted((f"{a:032x}", f"{b:032x}", bits) for a, b, bits in pairs if bits <= radius)
-    assert fingerprints.within_radius(table.limit(0), radius).isEmpty()
+    # Weights without order, so that a sum tells which fingerprints were found.
+    held = {p: draw.getrandbits(50) for p in prints}
+    table = spark.createDataFrame([(f"{p:032x}", n) for p, n in held.items()], "fingerprint string, n bigint")
+    got = {int(r.fingerprint, 16): r.near for r in fingerprints.near_counts(table, radius).collect()}
+    want = {a: sum(n for b, n in held.items() if 0 < (a ^ b).bit_count() <= radius) for a in held}
+    assert got == {a: n for a, n in want.items() if n}
+    assert fingerprints.near_counts(table.limit(0), radius).isEmpty()
 
 
 def test_more_fingerprints_ask_for_more_equal_blocks():
