@@ -99,6 +99,11 @@ def read_staging(spark: SparkSession, store: ExportStore) -> DataFrame:
     return _committed(spark, store, store.staging, STAGING_SCHEMA)
 
 
+def read_load(spark: SparkSession, store: ExportStore, load_id: str) -> DataFrame:
+    """The typed rows that one load added, in the columns of ``read_staging``."""
+    return _read(spark, store.staging, STAGING_SCHEMA).where(F.col("load_id") == load_id).drop("load_id")
+
+
 def read_quarantine(spark: SparkSession, store: ExportStore) -> DataFrame:
     """Committed quarantined lines with reason and bad field."""
     headers = committed_register(spark, store).where("header is not null").select("export_file", "header").distinct()

@@ -3,13 +3,13 @@
 The fact is stored partitioned by booking month (``book_month``, ``yyyymm``). Its inputs are the normalised tables of legacy
 rental lines plus every loaded delivered line, kept as a *normalisation state* (see
 ``aggregates.normalization_state``): distinct header, spot and category versions, and mergeable
-stay partials per detail key. The state of the legacy lines is computed once; the state of the
-delivered lines is a streaming aggregate whose changes each micro-batch receives.
+stay partials per detail key. The state of the legacy lines is computed once. Delivered lines go to
+a landing store first, and each micro-batch receives the state of the lines that it added there.
 
 A fact row's month is its booking header's month, so a month's fact rows depend only on that
 month's headers, their details and the spots and categories those details use. Each micro-batch therefore
 
-1. appends its changed state rows to a changelog partition named by the micro-batch id;
+1. appends its state rows to a changelog partition named by the micro-batch id;
 2. finds the affected bookings: changed detail keys and header versions, plus bookings with a
    detail on a spot, or a spot of a category, that gained a version not known before the batch;
 3. finds the booking months of those bookings' headers (the only values that reach the driver,
@@ -19,8 +19,8 @@ month's headers, their details and the spots and categories those details use. E
 
 Every step is a pure function of the legacy state and the changelog up to the micro-batch, so a
 micro-batch replayed after a failure rewrites the same partitions with the same rows, and the
-streaming checkpoint makes a restart resume where it stopped. Replayed files are neutralised by
-the streaming de-duplication of delivered lines inside the state aggregate.
+streaming checkpoint makes a restart resume where it stopped. Lines of replayed files are in the
+landing store already and are not added again.
 """
 
 from __future__ import annotations
@@ -37,11 +37,10 @@ from bivouac.plans.legacy import NORMALIZED_NAMES, normalized_ctes
 from bivouac.plans.live import FACT_CTE
 from bivouac.session import run_dir
 from bivouac.sources import read_table
-from bivouac.streaming.aggregates import STATE_KEY, loaded_rows, normalization_state, state_tables
+from bivouac.streaming.aggregates import STATE_KEY, merge_states, normalization_state, state_tables
+from bivouac.streaming.ingest import start_ingest
 from bivouac.streaming.source import (
     batch_partition,
-    read_export_stream,
-    read_latest,
     run_until_caught_up,
     table_glob,
 )
@@ -61,18 +60,6 @@ INCREMENTAL_FACT_REFRESH_SQL = (
 )
 
 
-def merge_states(*states: DataFrame) -> DataFrame:
-    """Combine normalisation states: versions unite, stay partials merge."""
-    union = states[0]
-    for s in states[1:]:
-        union = union.unionByName(s)
-    return union.groupBy(*STATE_KEY).agg(
-        F.min("start_date").alias("start_date"),
-        F.max("end_date").alias("end_date"),
-        F.sum("no_pers").alias("no_pers"),
-    )
-
-
 def _month(date: str = "book_date"):
     return (F.year(date) * 100 + F.month(date)).cast("int")
 
@@ -152,7 +139,7 @@ class FactRefresher:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed.write.mode("overwrite").parquet(batch_partition(self.changelog, batch_id))
-        delivered = read_latest(spark, self.changelog, self.schema, STATE_KEY)
+        delivered = spark.read.schema(self.schema).parquet(self.changelog).select(*self.schema.names)
         logged = spark.read.parquet(batch_partition(self.changelog, batch_id))
         tables = state_tables(merge_states(self.base_state, delivered))
         earlier = (
@@ -192,19 +179,11 @@ def start_fact_refresh(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the stream that merges delivered lines into the fact stored under ``folder``."""
-    state = normalization_state(
-        loaded_rows(read_export_stream(spark, source, max_files_per_trigger))
-    )
-    handler = FactRefresher(base_state, f"{folder}/changelog", f"{folder}/fact", state.schema)
-    writer = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(handler)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time
+    refresh = FactRefresher(base_state, f"{folder}/changelog", f"{folder}/fact", base_state.schema)
+    return start_ingest(
+        spark, source, f"{folder}/store", f"{folder}/checkpoint", max_files_per_trigger, available_now, processing_time,
+        then=lambda rows, batch_id: refresh(normalization_state(rows), batch_id),
     )
-    return writer.start()
 
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:

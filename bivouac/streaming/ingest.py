@@ -12,12 +12,14 @@ partitions with ``overwrite`` and commits through the loaded-file register. Toge
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bivouac.plans.exports import LOAD_RENTAL_EXPORT_SQL
 from bivouac.session import run_dir
-from bivouac.sources.export_store import ExportStore, load, read_staging
+from bivouac.sources.export_store import ExportStore, load, read_load, read_staging
 from bivouac.streaming.source import read_export_stream, run_until_caught_up, table_glob
 
 # DuckDB statement of the final staged rows: exactly those of a one-off load of every file.
@@ -36,16 +38,21 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start loading files landing under ``source`` into the store at ``store_root``.
 
     With ``available_now`` the query processes what has landed and stops; otherwise it keeps
-    running on a ``processing_time`` trigger.
+    running on a ``processing_time`` trigger. After each load, ``then`` gets the typed rows that it
+    added and the micro-batch's number. A micro-batch that is run again passes the same rows.
     """
     store = ExportStore(store_root)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load(batch.sparkSession, store, batch, batch_load_id(batch_id))
+        spark = batch.sparkSession
+        load(spark, store, batch, batch_load_id(batch_id))
+        if then:
+            then(read_load(spark, store, batch_load_id(batch_id)), batch_id)
 
     writer = (
         read_export_stream(spark, source, max_files_per_trigger)
