@@ -7,8 +7,9 @@ two documents' weighted terms.
 Fingerprints that differ in at most r bits agree entirely on k of r+k blocks of bits. There is one
 table for each choice of k blocks, sorted by their bits, and only fingerprints that meet in a table
 are compared. That finds every pair within the radius; k grows with the number of fingerprints, so
-that few unrelated ones meet. Tables can serve a radius of 8 bits, which half of the copies at a
-cosine of 0.98 keep to. Copies edited more are further apart: about 12 bits at 0.95 and 18 at 0.9.
+that few unrelated ones meet. Tables can serve a radius of 8 bits. In a measurement on 3,000 texts,
+83% of the copies with one word in 200 changed were within it, 62% with one in 100, 23% with one in
+50 and 1% with one in 20. Use ``near_copies`` to find copies that were edited more.
 """
 
 from __future__ import annotations
