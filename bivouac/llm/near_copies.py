@@ -29,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,10 @@ RETAINED = 64
 MISS = 1e-5
 #: Bits of the filter that picks the texts to compare in full.
 FILTER_BITS = 1 << 24
-#: Sets on either side of one comparison; larger groups are compared block by block.
+#: Sets on either side of one comparison and their shingles, on average; larger groups are compared
+#: block by block.
 BLOCK = 500
+BLOCK_SHINGLES = 2_000_000
 
 
 def least_shared(retained: int, percent: int) -> int:
@@ -126,7 +129,7 @@ def _similar_sketches(pairs: DataFrame, sets: DataFrame, percent: int, retained:
     union = F.slice(F.array_sort(F.array_union("a", "b")), 1, retained)
     common = F.size(F.array_intersect(F.array_intersect("a", "b"), "union"))
     return (
-        pairs.join(sets.select("set_no", F.col("sketch").alias("a")), "set_no")
+        pairs.join(sets.select("set_no", "n", F.col("sketch").alias("a")), "set_no")
         .join(sets.select(F.col("set_no").alias("hub"), F.col("sketch").alias("b")), "hub")
         .withColumn("union", union)
         .where(
@@ -134,7 +137,7 @@ def _similar_sketches(pairs: DataFrame, sets: DataFrame, percent: int, retained:
                 common >= least_shared(retained, percent)
             )
         )
-        .select("set_no", "hub")
+        .select("set_no", "hub", "n")
     )
 
 
@@ -160,20 +163,28 @@ def _may_hold(keys: DataFrame):
 
 
 def _full_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """``(set_no, shingles)`` of the wanted classes, from the text of each class's first document."""
+    """``(set_no, task, shingles)``, a row per wanted class, from the text of its first document."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), set()
         for batch in batches:
+            fresh = [k for k, no in enumerate(batch.column("set_no").to_pylist()) if not (no in seen or seen.add(no))]
+            batch = batch.take(pa.array(fresh, pa.int64()))
             values = [v.tobytes() for v in shingle_sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set_no"), pa.array(values, pa.binary())], names=["set_no", "shingles"]
+                [batch.column("set_no"), pa.array([task] * len(values), pa.int64()), pa.array(values, pa.binary())],
+                names=["set_no", "task", "shingles"],
             )
 
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"), F.col("text").cast("string")
     ).where(_may_hold(keys))  # spares most other texts the shuffle
     found = texts.join(keys, (texts.key == keys.text_key) & texts.id.eqNullSafe(keys.doc_id))
-    return stored(found.select("set_no", "text").mapInArrow(full, "set_no bigint, shingles binary"), "full-sets")
+    sets = stored(found.select("set_no", "text").mapInArrow(full, "set_no bigint, task bigint, shingles binary"), "full-sets")
+    # Where that document's row is repeated, several tasks may have met it.
+    tasks = sets.groupBy("set_no").agg(F.array_sort(F.collect_list("task")).alias("tasks")).where("size(tasks) > 1")
+    again = tasks.select("set_no", F.explode(F.slice("tasks", F.lit(2), F.size("tasks"))).alias("task"))
+    return sets.join(stored(again, "repeated-sets"), ["set_no", "task"], "left_anti").drop("task")
 
 
 def common_counts(rows: list[np.ndarray], cols: list[np.ndarray]) -> np.ndarray:
@@ -225,7 +236,6 @@ def _confirmed(tasks: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links ``(src, dst)`` between the two sides of each task in ``(task, left, set_no)``."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates(["left", "set_no"])
         left, right = group[group["left"]], group[~group["left"]]
         if left.empty or right.empty:
             return pd.DataFrame({"src": [], "dst": []}, dtype="int64")
@@ -239,17 +249,23 @@ def _confirmed(tasks: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return tasks.join(full, "set_no").groupBy("task").applyInPandas(compare, "src bigint, dst bigint")
 
 
-def _part(count, key: str = "set_no"):
-    return F.pmod(F.xxhash64(key), F.ceil(count / BLOCK))
+def _blocks(among=True):
+    """The number of blocks that a group's sets are dealt to, those ``among`` which it counts."""
+    sets, shingles = F.count_if(F.lit(among)), F.sum(F.when(F.lit(among), F.col("n")))
+    return F.greatest(F.ceil(sets / BLOCK), F.ceil(shingles / BLOCK_SHINGLES))
+
+
+def _block(blocks: str):
+    return F.pmod(F.xxhash64("set_no"), F.col(blocks))
 
 
 def _hub_tasks(pairs: DataFrame) -> DataFrame:
     """Every hub against its proposed members, many members in several tasks."""
-    sizes = pairs.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
+    sizes = pairs.groupBy("hub").agg(_blocks().alias("blocks"))
     members = pairs.join(sizes, "hub").select(
-        F.struct("hub", _part(F.col("members")).alias("part")).alias("task"), F.lit(True).alias("left"), "set_no"
+        F.struct("hub", _block("blocks").alias("part")).alias("task"), F.lit(True).alias("left"), "set_no"
     )
-    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("members") / BLOCK) - 1))
+    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     hubs = sizes.select("hub", parts.alias("part")).select(
         F.struct("hub", "part").alias("task"), F.lit(False).alias("left"), F.col("hub").alias("set_no")
     )
@@ -284,17 +300,15 @@ def _open_tasks(postings: DataFrame, groups: DataFrame, percent: int) -> DataFra
         .agg(F.max(F.struct("size", "label")).getField("label").alias("main"))
     )
     members = stored(members.join(largest, "area").withColumn("loose", F.col("label") != F.col("main")), "open-sets")
-    counts = members.groupBy("area", "step").agg(
-        F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("loose"), 1)).alias("some")
-    )
+    counts = members.groupBy("area", "step").agg(_blocks().alias("all"), _blocks(F.col("loose")).alias("some"))
     placed = members.join(counts, ["area", "step"])
-    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(n) / BLOCK) - 1))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
     rows = counts.where("some > 0").select("area", F.col("step").alias("row_step"), upto("some").alias("row_part"))
     cols = counts.select("area", F.col("step").alias("col_step"), upto("all").alias("col_part"))
     near = rows.join(cols, "area").where("abs(row_step - col_step) <= 1")
     blocks = stored(near.withColumn("task", F.struct("area", "row_step", "row_part", "col_step", "col_part")), "blocks")
-    left = placed.where("loose").select("area", F.col("step").alias("row_step"), _part(F.col("some")).alias("row_part"), "set_no")
-    right = placed.select("area", F.col("step").alias("col_step"), _part(F.col("all")).alias("col_part"), "set_no")
+    left = placed.where("loose").select("area", F.col("step").alias("row_step"), _block("some").alias("row_part"), "set_no")
+    right = placed.select("area", F.col("step").alias("col_step"), _block("all").alias("col_part"), "set_no")
     return (
         left.join(blocks, ["area", "row_step", "row_part"])
         .select("task", F.lit(True).alias("left"), "set_no")

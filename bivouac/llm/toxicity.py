@@ -1,14 +1,18 @@
 """Toxicity scores from a weighted grammar over clauses.
 
-Three small transducers read a clause word by word and pass on weighted insults and threats: one
-raises what is aimed at a person, one lowers what a negation reaches, one lowers reported speech.
-Their composition is one machine, so a word's weight depends on its clause and not on itself
-alone. Threats count only when somebody is addressed.
-
-The words of address, negation and report are given. Insults are given for English and learned
-for every language from labelled documents, as word beginnings that toxic documents share and
-others lack; inflected and compound forms are thereby covered. The sum over a document's clauses
-becomes a probability by a logistic fit on the same labelled documents.
+Transducers of two levels read a text. One reads the letters of a word and writes what the word is:
+an insult, a form of a verb of violence, an intention, somebody addressed. Insults and verbs are
+stems with the endings that they take in English, German, French and Spanish.
+
+The others read the words of a clause, each what the one before it wrote. The first finds threats:
+violence announced against somebody ("I am killing you", "je te tuerai") or somebody's announced
+fate ("you will be killed"), but not what was done ("he was killed") or is done to things. The next
+raises what is aimed at a person, the others lower what a negation reaches and reported speech.
+Their composition is one machine, so a word's weight depends on its clause and not on itself alone.
+
+More insults are learned from labelled documents, in any language, as word beginnings that toxic
+documents share and others lack. The sum over a document's clauses becomes a probability by a
+logistic fit on the same labelled documents.
 """
 
 from __future__ import annotations
@@ -30,14 +34,55 @@ from bivouac.sources import read_table
 TOXIC_FROM = 0.3
 #: Labelled documents of either class that insults and the logistic fit are learned from, at most.
 LABELLED = 5000
-
-INSULTS = "idiot moron stupid trash scum loser pathetic worthless disgusting clown imbecile dumbass bastard retard vermin".split()
-THREATS = "kill hurt destroy murder strangle stab shoot burn töte umbringen tuer frapper matar golpear".split()
-TARGETS = "you your you're youre u ya they them he she him her du dich dir ihr euch sie tu te toi vous il elle ils tú usted ustedes él ella ellos".split()
+INSULT_WEIGHT, THREAT_WEIGHT = 4.0, 6.0
+
+#: Stems of insults by the endings that they take; "-" is none.
+INSULTS = {
+    "- s": "idiot moron loser clown imbecile bastard retard scumbag dummkopf schwachkopf arschloch abschaum débile imbécile salaud minable",
+    "-": "scum trash vermin pathetic worthless disgusting stupider stupidest retarded idiotic gilipollas escoria cabrón",
+    "- ly ity": "stupid",
+    "- es": "dumbass imbécil",
+    "- en": "idiot vollidiot missgeburt",
+    "- n": "dummköpfe schwachköpfe arschlöcher",
+    "- n s in innen": "versager trottel",
+    "- e er es en em": "idiotisch erbärmlich widerlich",
+    "- e s es": "idiot crétin connard abruti",
+    "a as": "idiot",
+    "o a os as": "estúpid patétic payas asqueros",
+    "es a as": "cabron",
+}
+#: Stems of verbs of violence by kind and endings. An "act" may name its victim before or after it, a
+#: "late" one only before, as in French; "attack" has the victim in its ending; "done" is a participle
+#: and "either" may be one.
+VIOLENCE = {
+    ("act", "- s ing"): "kill murder destroy burn slaughter behead shoot",
+    ("done", "ed"): "kill murder destroy burn slaughter behead strangl tortur chok stabb",
+    ("act", "e es ing"): "strangl tortur chok",
+    ("act", "- s"): "stab",
+    ("act", "ing"): "stabb hurt",
+    ("either", "-"): "hurt ermordet erwürgt verprügelt verletzt erschlagen",
+    ("done", "-"): "shot burnt getötet umgebracht erschossen erstochen verbrannt",
+    ("act", "e en"): "töt ermord erwürg erschieß erstech verbrenn verletz umbring",
+    ("act", "- n"): "verprügel",
+    ("late", "er e es erai era erons eront"): "tu frapp étrangl poignard égorg massacr brûl",
+    ("done", "é ée és ées"): "tu frapp étrangl poignard égorg massacr brûl",
+    ("act", "ar o aré ará aremos arán"): "mat golpe asesin estrangul apuñal quem tortur",
+    ("attack", "arte aros arlo arla arlos arlas"): "mat golpe asesin estrangul apuñal quem tortur",
+    ("done", "ado ada ados adas"): "mat golpe asesin estrangul apuñal quem tortur",
+}
+#: Who may suffer what a clause says. An "object" may stand before the verb and is never the one who acts.
+TARGETS = "you your you're youre u ya they them he him she her du ihr sie tu il elle ils tú usted ustedes él ella ellos".split()
+OBJECTS = "dich dir euch te t' l' toi vous os".split()
+INTENTIONS = "will you'll gonna going should must deserve werden soll sollst sollen muss musst vas va allez vais voy van debes".split()
+#: Verbs that announce what becomes of the one they address.
+FATES = "you'll wirst werdet seras serez serás".split()
+#: After these, a participle tells what somebody did: "they should have killed it".
+PERFECTS = "have haber avoir".split()
 NEGATIONS = "not never no isn't aren't wasn't don't didn't nicht kein keine nie pas jamais nunca ningún".split()
 REPORTS = "said says called calls wrote writes quote quoted allegedly sagte sagt schrieb dit disait écrit dijo dice escribió".split()
 
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+#: A pronoun that French shortens before a vowel is a word of its own.
+_WORD = re.compile(r"[tl]'(?=[^\W\d_]{3})|[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
 
 
@@ -56,13 +101,32 @@ class Transducer:
         return after, written, weight * self.factors.get((state, kind), 1.0)
 
 
-#: "" is every machine's first state and "*" any other kind of word.
-ADDRESS = Transducer(
-    {("", "target"): "aimed", ("", "threat"): "open", ("open", "target"): "aimed"},
-    {("", "threat"): 0.0, ("open", "threat"): 0.0, ("aimed", "insult"): 1.5, ("aimed", "threat"): 1.5},
-    # A threat stands open until the clause names whom it is aimed at.
-    {("open", "target"): ("threat", 6.0)},
+# "" is every machine's first state and "*" any other kind of word.
+
+#: Violence stands open for three words, in which the clause may name its victim.
+_OPEN = ("open 3", "open 2", "open 1")
+THREAT = Transducer(
+    {
+        **{(state, kind): "open 3" for state in ("", "named", "fated", *_OPEN) for kind in ("act", "either")},
+        **{(state, "object"): "aimed" for state in ("", "named", "fated", *_OPEN)},
+        **{(state, "target"): "named" for state in ("", *_OPEN)},
+        **{(state, "fate"): "fated" for state in ("", "named", "aimed", *_OPEN)},
+        ("named", "intention"): "fated",
+        ("fated", "perfect"): "",
+        ("fated", "either"): "fated",
+        ("open 3", "*"): "open 2",
+        ("open 2", "*"): "open 1",
+        ("open 1", "*"): "",
+    },
+    {},
+    {
+        **{(state, kind): ("threat", THREAT_WEIGHT) for state in _OPEN for kind in ("target", "object")},
+        **{("aimed", kind): ("threat", THREAT_WEIGHT) for kind in ("act", "either", "late")},
+        **{("fated", kind): ("threat", THREAT_WEIGHT) for kind in ("done", "either")},
+        **{(state, "attack"): ("threat", THREAT_WEIGHT) for state in ("", "named", "fated", "aimed", *_OPEN)},
+    },
 )
+ADDRESS = Transducer({("", "target"): "aimed", ("", "object"): "aimed"}, {("aimed", "insult"): 1.5})
 NEGATION = Transducer(
     {("", "negation"): "3", ("3", "*"): "2", ("2", "*"): "1", ("1", "*"): ""},
     {(reach, kind): 0.2 for reach in "321" for kind in ("insult", "threat")},
@@ -80,26 +144,66 @@ def composed(machines: tuple[Transducer, ...], kinds: list[tuple[str, float]]) -
     return total
 
 
+class WordReader:
+    """Reads a word letter by letter and writes its kind and weight.
+
+    States are nested tables by letter. In them "" holds what a word that ends there is, and "*" what
+    every word that begins so is.
+    """
+
+    def __init__(self) -> None:
+        self.start: dict = {}
+
+    def add(self, word: str, kind: str, weight: float = 0.0, end: str = "") -> None:
+        state = self.start
+        for letter in word:
+            state = state.setdefault(letter, {})
+        state[end] = (kind, weight)
+
+    def add_forms(self, stems: str, endings: str, kind: str, weight: float = 0.0) -> None:
+        for stem in stems.split():
+            for ending in endings.split():
+                self.add(stem + ending.strip("-"), kind, weight)
+
+    def read(self, word: str) -> tuple[str, float]:
+        state, begun = self.start, None
+        for letter in word:
+            state = state.get(letter)
+            if state is None:
+                return begun or ("word", 0.0)
+            begun = state.get("*", begun)
+        return begun or state.get("", ("word", 0.0))
+
+    def pattern(self, state: dict | None = None) -> str:
+        """A regular expression of the words that are read, from their beginning."""
+        state = self.start if state is None else state
+        if "*" in state:
+            return ""
+        parts = [re.escape(letter) + self.pattern(after) if letter else r"(?![^\W_])" for letter, after in state.items()]
+        return parts[0] if len(parts) == 1 else "(?:" + "|".join(parts) + ")"
+
+
 @dataclass
 class ToxicityGrammar:
-    #: Word beginnings with their weights.
-    insults: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 4.0))
+    #: Learned beginnings of insults with their weights.
+    learned: dict[str, float] = field(default_factory=dict)
     slope: float = 2.0
     start: float = -4.0
 
     def __post_init__(self) -> None:
-        self.threats = dict.fromkeys(THREATS, 4.0)
-        begins = sorted({*self.insults, *self.threats}, key=len, reverse=True)
-        self.any_hit = re.compile(r"(?<![^\W_])(?:" + "|".join(map(re.escape, begins)) + ")")
-        self.kinds = {w: kind for kind, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
+        self.reader = WordReader()
+        for (kind, endings), stems in VIOLENCE.items():
+            self.reader.add_forms(stems, endings, kind)
+        for endings, stems in INSULTS.items():
+            self.reader.add_forms(stems, endings, "insult", INSULT_WEIGHT)
+        for begin, weight in self.learned.items():
+            self.reader.add(begin, "insult", weight, end="*")
+        self.any_hit = re.compile(r"(?<![^\W_])" + self.reader.pattern())
+        kinds = {"intention": INTENTIONS, "fate": FATES, "perfect": PERFECTS, "target": TARGETS, "object": OBJECTS, "negation": NEGATIONS, "report": REPORTS}
+        self.kinds = {word: (kind, 0.0) for kind, words in kinds.items() for word in words}
 
     def _kind(self, word: str) -> tuple[str, float]:
-        if word in self.kinds:
-            return self.kinds[word], 0.0
-        for size in range(len(word), 2, -1):
-            if word[:size] in self.insults:
-                return "insult", self.insults[word[:size]]
-        return ("threat", self.threats[word]) if word in self.threats else ("word", 0.0)
+        return self.kinds.get(word) or self.reader.read(word)
 
     def evidence(self, text: str | None) -> float:
         """The summed weight of the clauses that hold an insult or a threat."""
@@ -110,7 +214,7 @@ class ToxicityGrammar:
             end = _CLAUSE_END.search(text, hit.end())
             stop = end.start() if end else len(text)
             words = [self._kind(w) for w in _WORD.findall(text, max(begin, at), stop)]
-            total += composed((ADDRESS, NEGATION, REPORT), words)
+            total += composed((THREAT, ADDRESS, NEGATION, REPORT), words)
             at = max(stop, hit.end())
         return math.log1p(total)
 
@@ -164,7 +268,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityGrammar:
     """A grammar from ``docs(doc_id, text)`` and ``labels(doc_id, label)``; label 1 marks toxic ones."""
     share = labels.where("label is not null").agg(F.avg("label")).first()[0]
     rows = _labelled(docs, labels)
-    grammar = ToxicityGrammar({**dict.fromkeys(INSULTS, 4.0), **learned_insults(rows)})
+    grammar = ToxicityGrammar(learned_insults(rows))
 
     def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -193,7 +297,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for each row of ``docs(doc_id, text, ...)``.
 
     ``labels(doc_id, toxic)`` teaches insults, but for held-out documents; without labels the given
-    English ones remain. NULL and empty texts have the score of a text without insults; whole texts
+    ones remain. NULL and empty texts have the score of a text without insults; whole texts
     are read; repeated rows each get their row; an empty table gives no rows; further columns are
     ignored.
     """

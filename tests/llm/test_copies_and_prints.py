@@ -55,15 +55,25 @@ def rows():
     return [(k, t) for k, t in enumerate(out)]
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_groups_match_brute_force(spark, rows, percent, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK", 7)
+@pytest.mark.parametrize("percent, sets, shingles", [(80, 7, 2_000_000), (85, 7, 2_000_000), (85, 500, 300)])
+def test_groups_match_brute_force(spark, rows, percent, sets, shingles, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", sets)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", shingles)
     docs = spark.createDataFrame([(i, t, None, "x", "y") for i, t in rows], DOCS)
     got = near_copies.near_copy_groups(docs, percent).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == _groups(rows, percent)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_a_repeated_row_is_compared_once(spark):
+    words = [f"w{k}" for k in range(60)]
+    rows = [(1, " ".join(words))] * 400 + [(2, " ".join([*words, "more"]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)
+    keys = docs.selectExpr("doc_id * 10 as set_no", "doc_id", "xxhash64(text) as text_key").distinct()
+    assert sorted(r.set_no for r in near_copies._full_sets(docs, keys, 5).collect()) == [10, 20]
+    assert {r.component_id for r in near_copies.near_copy_groups(docs).collect()} == {1}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(2, text), (1, text), (1, text), (3, None), (4, "z")], "doc_id bigint, text string")

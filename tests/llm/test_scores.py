@@ -85,6 +85,26 @@ def test_clauses_change_what_a_word_weighs():
     assert weigh("I will kill you.") > 0 == weigh("Kill the process. You may go.")
 
 
+# The threats and insults below are made up for the test.
+THREATS = """I am killing you. You will be killed. We're going to shoot all of you. You'll be strangled. They should be hurt.
+Ich töte dich. Ich werde dich morgen erwürgen. Du wirst getötet. Sie sollen erschossen werden.
+Je te tuerai. Je vais vous tuer. Je t'étranglerai. Tu seras tué. Elle va être poignardée.
+Te voy a matar. Voy a matarte. Te mataré. Serás asesinado. Vamos a golpearlos."""
+HARMLESS = """He was killed in 1917. They should have killed the process. You will kill the process. I told him to kill the job.
+Er wurde getötet. Ich tue dir einen Gefallen. Der Virus tötet Zellen. Il a été tué. Elle tue le temps.
+Fue asesinado en 1936. Hay que matar el proceso. The mat is on the floor. You may burn a candle. Il va frapper à la porte."""
+INSULTS = "two idiots|such dumbasses|die Idioten|idiotischer Plan|diese Versagerin|quelle idiote|les crétins|unas estúpidas|qué payaso|los imbéciles"
+
+
+def test_inflected_threats_and_insults():
+    weigh = toxicity.ToxicityGrammar().evidence
+    clauses = lambda text: [c.strip() for c in text.replace("\n", " ").split(".") if c.strip()]
+    assert [c for c in clauses(THREATS) if not weigh(c)] == []
+    assert [c for c in clauses(HARMLESS) if weigh(c)] == []
+    assert [c for c in INSULTS.split("|") if not weigh(c)] == []
+    assert weigh("I will not kill you") < weigh("I will kill you") > weigh("He said: I will kill you")
+
+
 def test_languages(corpus):
     docs, _ = corpus
     rows = language.languages(docs).collect()
