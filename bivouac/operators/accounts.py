@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bivouac.functions import line_revenue, to_money, year_of_key
-from bivouac.operators.warehouse import unpriced_detail_lines
+from bivouac.operators.warehouse import price_lines, unpriced_detail_lines
 
 #: Lines of a booking that agree in all of these are one line, delivered again.
 LINE_IDENTITY = ["camp_code", "emp_no", "start_date", "end_date", "no_pers", "unit_cost", "cost_per_rental"]
@@ -80,3 +80,46 @@ def customer_retention_cohorts(reservation: DataFrame, fact: DataFrame) -> DataF
             to_money(F.coalesce(F.sum("value"), F.lit(0))).alias("total_value"),
         )
     )
+
+
+def deferred_revenue_by_month(reservation: DataFrame, detail: DataFrame, spot: DataFrame, spot_category: DataFrame) -> DataFrame:
+    """Per site and calendar month, revenue booked, earned, and still to be earned before and after it.
+
+    A line's revenue is booked in the month of its booking and earned night by night, but never before
+    it was booked; without nights it is earned at once. Every night of a line is worth the same whole
+    number of cents, so nothing is left over. Lines without a price or a booking don't count. A line is
+    a row per month, not per night, and the running total of a site has a row per month.
+    """
+    lines = price_lines(detail, spot, spot_category).join(reservation.select("book_code", "book_date"), "book_code")
+    booked_in, nothing = F.trunc("book_date", "month"), F.lit(0).cast("decimal(19,2)")
+    month_of = F.sequence(F.trunc("start_date", "month"), F.trunc(F.date_sub("end_date", 1), "month"), F.expr("INTERVAL 1 MONTH"))
+
+    def earned_in(month):
+        nights = F.datediff(F.least("end_date", F.add_months(month, 1)), F.greatest("start_date", month))
+        share = to_money(F.col("revenue") / F.col("nights")) * nights
+        return F.struct(F.greatest(month, booked_in).alias("month"), nothing.alias("booked"), to_money(share).alias("earned"))
+
+    has_nights = F.col("nights") > 0
+    at_once = F.when(has_nights, nothing).otherwise(to_money("revenue"))
+    booking = F.array(F.struct(booked_in.alias("month"), to_money("revenue").alias("booked"), at_once.alias("earned")))
+    entries = F.when(has_nights, F.concat(booking, F.transform(month_of, earned_in))).otherwise(booking)
+    months = lines.select("camp_code", F.inline(entries)).groupBy("camp_code", "month").agg(
+        to_money(F.sum("booked")).alias("booked"), to_money(F.sum("earned")).alias("earned")
+    )
+    by_month = Window.partitionBy("camp_code").orderBy("month")
+    balances = months.select(
+        "*",
+        to_money(F.sum(F.col("booked") - F.col("earned")).over(by_month)).alias("closing"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), "month").alias("until"),
+    )
+    # Months in which nothing happens carry the balance on.
+    every = balances.withColumn("each", F.explode(F.expr("sequence(month, until, INTERVAL 1 MONTH)")))
+    booked, earned = (F.when(F.col("each") == F.col("month"), F.col(c)).otherwise(nothing) for c in ("booked", "earned"))
+    return every.select(
+        "camp_code",
+        F.col("each").alias("month"),
+        to_money(F.col("closing") - booked + earned).alias("opening"),
+        booked.alias("booked"),
+        earned.alias("earned"),
+        "closing",
+    )

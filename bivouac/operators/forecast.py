@@ -1,6 +1,6 @@
-"""Forecasting a year of monthly values from the years before it.
+"""Forecasts of monthly values, and of nights from the bookings already made.
 
-Months are counted in whole years back from the latest one, so every year of the series is followed by
+A year of monthly values is forecast from the years before it. Months are counted in whole years back from the latest one, so every year of the series is followed by
 one to predict, and the last is the coming year. A prediction mixes the mean of the same calendar month
 with the mean of all months, over some of the years before. Which mix and how many years to use is
 chosen for each predicted year by the errors it would have made on the years before that one.
@@ -11,14 +11,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bivouac.operators.occupancy import split_by_month
+
 #: Years a mean may look back, and shares of the calendar month's own mean.
 YEARS = (1, 2, 3, 5, 8)
 SHARES = (0.0, 0.25, 0.5, 1.0)
 #: Years that a choice is tested on.
 TRIALS = 5
+#: Past months that show how many nights are still booked after a forecast day.
+PICK_UP_MONTHS = 36
 
 
 def yearly_forecast(values: DataFrame, names: DataFrame, key: str, value: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -63,3 +67,47 @@ def yearly_forecast(values: DataFrame, names: DataFrame, key: str, value: str, f
         .where(F.col("way") == F.coalesce("best", F.lit(0)))
         .select(key, "month", "actual_value", F.coalesce("guess", F.lit(0.0)).alias("predicted_value"))
     )
+
+
+def nights_from_bookings(stays: DataFrame, campsite: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """``(camp_code, forecast_day, month, known_nights, actual_nights, predicted_nights)``.
+
+    ``stays`` has ``camp_code``, ``start_date``, ``end_date`` and ``book_date``; ``first`` and ``last``
+    bound the booking dates. Forecast days are the first days of the 13 months up to the one after
+    ``last``, each for the three months that start there. A prediction adds to the nights known on that
+    day the mean of what the site's latest months gained from as long before they began; bookings made
+    later are never looked at. Months not yet over have no actual nights.
+    """
+
+    def number(day) -> Column:
+        return F.year(day) * 12 + F.month(day) - 1
+
+    def date(month: Column) -> Column:
+        return F.make_date(F.floor(month / 12).cast("int"), F.pmod(month, F.lit(12)) + 1, F.lit(1))
+
+    end = last.year * 12 + last.month
+    begin = first.year * 12 + first.month - 1
+    recent = stays.where(F.col("end_date") > date(F.lit(end - 12 - PICK_UP_MONTHS)))
+    nights = split_by_month(recent).groupBy("camp_code", number("month_start").alias("held"), number("book_date").alias("booked"))
+    days, ahead = (F.explode(F.sequence(F.lit(a), F.lit(b))) for a, b in ((end - 12, end), (0, 2)))
+    # From here on a site has a row per month and month of booking, whatever the number of its stays.
+    seen = nights.agg(F.sum("nights").alias("n")).withColumn("day", days).withColumn("ahead", ahead)
+    own = F.col("held") == F.col("day") + F.col("ahead")
+    known = F.col("booked") < F.col("day")
+    over = (F.col("held") < F.col("day")) & (F.col("held") >= F.col("day") - PICK_UP_MONTHS)
+    gained = over & known & (F.col("booked") >= F.col("held") - F.col("ahead"))
+    sums = seen.where(own | gained).groupBy("camp_code", "day", "ahead").agg(
+        *(F.sum(F.when(which, F.col("n"))).alias(name) for name, which in (("known", own & known), ("all", own), ("gained", gained)))
+    )
+    wanted = campsite.select("camp_code", days.alias("day")).withColumn("ahead", ahead)
+    month = F.col("day") + F.col("ahead")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    months = F.greatest(F.lit(1), F.least(F.lit(PICK_UP_MONTHS), F.col("day") - begin))
+    return wanted.join(sums, ["camp_code", "day", "ahead"], "left").select(
+        "camp_code",
+        date(F.col("day")).alias("forecast_day"),
+        date(month).alias("month"),
+        count("known").alias("known_nights"),
+        F.when(month < end, count("all")).alias("actual_nights"),
+        (count("known") + count("gained") / months).alias("predicted_nights"),
+    )

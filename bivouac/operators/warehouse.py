@@ -36,6 +36,8 @@ def price_lines(detail: DataFrame, spot: DataFrame, spot_category: DataFrame) ->
             "camp_code",
             "emp_no",
             "cat_code",
+            "start_date",
+            "end_date",
             nights().alias("nights"),
             "no_pers",
             line_revenue().alias("revenue"),

@@ -74,6 +74,31 @@ SELECT CAST(cohort_year AS INTEGER) AS cohort_year, CAST(booking_year AS INTEGER
 FROM booked LEFT JOIN earned USING (cohort_year, booking_year)
 """
 
+DEFERRED_REVENUE_BY_MONTH_SQL = """
+WITH lines AS (
+    SELECT d.camp_code, book_date, start_date, end_date, unit_cost * no_pers AS a_night, unit_cost * no_pers * (end_date - start_date) AS revenue
+    FROM reservation_detail d JOIN reservation USING (book_code) JOIN spot USING (camp_code, emp_no) JOIN spot_category USING (cat_code)
+),
+nights AS (
+    SELECT camp_code, greatest(book_date, CAST(unnest(generate_series(start_date, end_date - 1, INTERVAL 1 DAY)) AS DATE)) AS day, a_night
+    FROM lines WHERE end_date > start_date
+),
+entries AS (
+    SELECT camp_code, book_date AS day, revenue AS booked, CASE WHEN end_date > start_date THEN 0 ELSE revenue END AS earned FROM lines
+    UNION ALL SELECT camp_code, day, 0, a_night FROM nights
+),
+sites AS (SELECT camp_code, date_trunc('month', min(day)) AS first_month, date_trunc('month', max(day)) AS last_month FROM entries GROUP BY ALL),
+months AS (SELECT camp_code, CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS month FROM sites),
+sums AS (
+    SELECT m.camp_code, month, coalesce(sum(booked), 0) AS booked, coalesce(sum(earned), 0) AS earned
+    FROM months m LEFT JOIN entries e ON e.camp_code = m.camp_code AND date_trunc('month', day) = month GROUP BY ALL
+),
+running AS (SELECT *, sum(booked - earned) OVER (PARTITION BY camp_code ORDER BY month) AS closing FROM sums)
+SELECT camp_code, month, CAST(closing - booked + earned AS DECIMAL(19, 2)) AS opening, CAST(booked AS DECIMAL(19, 2)) AS booked,
+    CAST(earned AS DECIMAL(19, 2)) AS earned, CAST(closing AS DECIMAL(19, 2)) AS closing
+FROM running
+"""
+
 
 def conflict_free_spot_plan(spark: SparkSession, base: str) -> DataFrame:
     """All stays of the live dump on spots of their site and category, none double-booked."""
@@ -112,3 +137,16 @@ def customer_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """How many customers won in each year book again in later years, and what they are worth."""
     reservation, *lines = read_tables(spark, base, "reservation", "reservation_detail", "spot", "spot_category")
     return accounts.customer_retention_cohorts(reservation, warehouse.fact_lines(reservation, *lines))
+
+
+def deferred_revenue_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and month of the live dump, booked revenue that stays to come have still to earn."""
+    return accounts.deferred_revenue_by_month(*read_tables(spark, base, "reservation", "reservation_detail", "spot", "spot_category"))
+
+
+def forecast_nights_from_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Nights that each site will sell in the next three months, and the same forecasts of the past year."""
+    reservation, detail, campsite = read_tables(spark, base, "reservation", "reservation_detail", "campsite")
+    first, last = reservation.agg(F.min("book_date"), F.max("book_date")).first()
+    stays = detail.join(reservation.select("book_code", "book_date"), "book_code")
+    return forecast.nights_from_bookings(stays, campsite, first, last)

@@ -21,6 +21,7 @@ STATEMENTS = {
     planning.booking_charge_audit: planning.BOOKING_CHARGE_AUDIT_SQL,
     planning.unpriced_revenue_estimate: planning.UNPRICED_REVENUE_ESTIMATE_SQL,
     planning.customer_retention_cohorts: planning.CUSTOMER_RETENTION_COHORTS_SQL,
+    planning.deferred_revenue_by_month: planning.DEFERRED_REVENUE_BY_MONTH_SQL,
 }
 DAY = dt.date(2020, 1, 1)
 DETAIL = "book_code bigint, camp_code string, emp_no bigint, start_date date, end_date date, no_pers int"
@@ -178,3 +179,60 @@ def test_substitute_price_rounds_halves_away_from_zero(spark):
     assert sorted(tuple(r) for r in found) == [("S", 1, Decimal("1.01"), Decimal("6.06")), ("T", 1, Decimal("1.01"), Decimal("-1.01"))]
     without = accounts.unpriced_revenue_estimate(detail, spots, categories.where("false")).collect()
     assert sorted(tuple(r) for r in without) == [("S", 2, None, None), ("T", 1, None, None)]
+
+
+def test_revenue_is_earned_night_by_night_but_not_before_it_is_booked(spark):
+    # 10.00 a night and person. Booked in January: two nights in January and one in February, one night
+    # in May, a line without nights. Booked in February: a night in January.
+    categories = spark.createDataFrame([("A", 1, Decimal("10.00"))], "cat_code string, area_m2 int, unit_cost decimal(4,2)")
+    spots = spark.createDataFrame([("S", 1, "A")], "camp_code string, emp_no bigint, cat_code string")
+    rows = [(1, "S", 1, day(29), day(32), 2), (1, "S", 1, day(121), day(122), 1), (1, "S", 1, day(9), day(9), 1), (2, "S", 1, day(3), day(4), 1)]
+    rows += [(3, "S", 1, day(0), day(1), 1), (1, "S", 2, day(0), day(1), 1)]  # no booking, no price
+    bookings = spark.createDataFrame([(1, day(4)), (2, day(40))], "book_code bigint, book_date date")
+    found = accounts.deferred_revenue_by_month(bookings, spark.createDataFrame(rows, DETAIL), spots, categories).collect()
+    assert sorted((r.month.month, *(int(x) for x in r[2:])) for r in found) == [
+        (1, 0, 70, 40, 30), (2, 30, 10, 30, 10), (3, 10, 0, 0, 10), (4, 10, 0, 0, 10), (5, 10, 0, 10, 0)
+    ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_forecast_of_nights_beats_last_year(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    rows = planning.forecast_nights_from_bookings(spark, base).collect()
+    con = duck(base)
+    nights: dict = {}
+    for site, month, booked, n in con.execute("""
+        SELECT camp_code, date_trunc('month', night)::DATE, date_trunc('month', book_date)::DATE, count(*) FROM (
+            SELECT camp_code, book_date, unnest(generate_series(start_date, end_date - 1, INTERVAL 1 DAY)) AS night
+            FROM reservation_detail JOIN reservation USING (book_code)) GROUP BY ALL""").fetchall():
+        nights.setdefault((site, month), {})[booked] = n
+    latest = con.execute("SELECT date_trunc('month', max(book_date))::DATE FROM reservation").fetchone()[0]
+    assert len(rows) == len({r[:3] for r in rows}) == 39 * con.execute("SELECT count(*) FROM campsite").fetchone()[0]
+    error = repeat = 0
+    for r in rows:
+        held = nights.get((r.camp_code, r.month), {})
+        assert r.known_nights == sum(n for booked, n in held.items() if booked < r.forecast_day) <= r.predicted_nights < np.inf
+        assert r.actual_nights == (sum(held.values()) if r.month <= latest else None)
+        if r.actual_nights is not None:
+            error += (r.predicted_nights - r.actual_nights) ** 2
+            year_before = nights.get((r.camp_code, r.month.replace(year=r.month.year - 1)), {})
+            repeat += (sum(year_before.values()) - r.actual_nights) ** 2
+    assert error <= repeat
+
+
+def test_forecast_of_nights_ignores_later_bookings(spark):
+    # Made-up stays of one night on the 10th of each month: one booked long before, two in the month before.
+    months = [dt.date(2019 + k // 12, k % 12 + 1, 1) for k in range(30)]
+    sites = spark.createDataFrame([("S",), ("Idle",)], "camp_code string")
+
+    def predicted(more):
+        rows = [("S", m + dt.timedelta(9), m + dt.timedelta(10), m - dt.timedelta(back)) for m in months for back in (100, 5, 9)]
+        stays = spark.createDataFrame(rows + more, "camp_code string, start_date date, end_date date, book_date date")
+        return {r[:3]: r.predicted_nights for r in forecast.nights_from_bookings(stays, sites, dt.date(2018, 9, 23), dt.date(2021, 5, 27)).collect()}
+
+    first = predicted([])
+    assert {v for k, v in first.items() if k[0] == "Idle"} == {0.0}
+    # All nights of a month are known on its first day, and a third of them a month earlier.
+    assert first["S", dt.date(2021, 1, 1), dt.date(2021, 1, 1)] == 3 and 2.5 < first["S", dt.date(2021, 1, 1), dt.date(2021, 2, 1)] <= 3
+    second = predicted([("S", dt.date(2020, 12, 1), dt.date(2020, 12, 30), dt.date(2021, 1, 1))])
+    assert all(first[k] == second[k] for k in first if k[1] <= dt.date(2021, 1, 1))
