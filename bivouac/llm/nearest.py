@@ -2,8 +2,9 @@
 
 Every vector's distances to a set of pivots are computed once. By the triangle inequality, the
 largest difference between two vectors' distances to the same pivot is a lower bound of their own
-distance, and with their norms an upper bound of their inner product. For each query, candidates
-are scored in the order of that bound until no remaining bound reaches the k-th best score found.
+distance, and with their norms an upper bound of their inner product. Candidates near the same pivot
+form groups that share a bound. A query's most promising group is scored first, then every group
+whose bound reaches the k-th best score found, for all its queries in one matrix product.
 
 Queries and candidates meet in blocks: each task holds one block of queries and one of candidates
 and reports at most k candidates per query, which a second step merges.
@@ -25,8 +26,12 @@ PIVOTS = 24
 PIVOT_SAMPLE = 2000
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 16384
+#: Candidates that share a bound and are scored together.
+GROUP = 256
 #: Whole numbers up to this size are exact in floating point.
 EXACT = 2.0**53
+#: Stands for a missing score, below all real ones.
+NO_SCORE = -(2**63) + 1
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -51,11 +56,11 @@ def choose_pivots(sample: np.ndarray, n: int = PIVOTS) -> np.ndarray:
     return sample[chosen]
 
 
-def scores(query: np.ndarray, rows: np.ndarray, largest: float) -> np.ndarray:
-    """Exact inner products of whole numbers; ``largest`` bounds their size."""
+def scores(queries: np.ndarray, rows: np.ndarray, largest: float) -> np.ndarray:
+    """Exact inner products of whole numbers, a row per query; ``largest`` bounds their size."""
     if largest < EXACT:
-        return (rows @ query).astype(np.int64)
-    return rows.astype(np.int64) @ query.astype(np.int64)
+        return queries @ rows.T
+    return queries.astype(np.int64) @ rows.astype(np.int64).T
 
 
 def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, top: int) -> pd.DataFrame:
@@ -63,35 +68,58 @@ def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, top: int) -> pd.Dat
     q, x = (np.stack(side["v"].to_numpy()).astype(np.float64) for side in (queries, rows))
     q_far, x_far = (np.stack(side["far"].to_numpy()) for side in (queries, rows))
     ids, q_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+    # Rows near the same pivot, and equally far from it, come to stand in the same group.
+    pivot = x_far.argmin(axis=1)
+    order = np.lexsort((x_far.min(axis=1), pivot))
+    x, x_far, ids = x[order], x_far[order], ids[order]
     q_size, x_size = (q**2).sum(axis=1), (x**2).sum(axis=1)
     largest = float(np.sqrt(q_size.max() * x_size.max()))
-    out = []
-    for k in range(len(q)):
-        apart = np.abs(x_far[:, 0] - q_far[k, 0])
-        for p in range(1, x_far.shape[1]):
-            np.maximum(apart, np.abs(x_far[:, p] - q_far[k, p]), out=apart)
-        # The distances are rounded, so the bound gets a little room.
-        bound = (q_size[k] + x_size - apart**2) / 2 + 1e-9 * (q_size[k] + x_size) + 1e-6
-        bound[ids == q_ids[k]] = -np.inf
-        others = int((ids != q_ids[k]).sum())
-        found, value, done, step = ids[:0], np.zeros(0, np.int64), 0, 16 * top
-        while done < others:
-            # The next candidates in the order of their bounds.
-            left = np.argpartition(-bound, min(step, len(bound) - 1))[:step] if step < len(bound) else np.arange(len(bound))
-            left = left[bound[left] > -np.inf]
-            value = np.concatenate([value, scores(q[k], x[left], largest)])
-            found = np.concatenate([found, ids[left]])
-            order = np.lexsort((found, -value))[:top]
-            found, value = found[order], value[order]
-            bound[left] = -np.inf
-            done += len(left)
-            if len(value) == top:
-                bound[bound < value[-1]] = -np.inf
-                if not (bound > -np.inf).any():
-                    break
-            step *= 4
-        out.append(pd.DataFrame({"query_id": q_ids[k], "vec_id": found, "score": value}))
-    return pd.concat(out)
+
+    starts = np.arange(0, len(x), GROUP)
+    low, high, size = np.minimum.reduceat(x_far, starts), np.maximum.reduceat(x_far, starts), np.maximum.reduceat(x_size, starts)
+    apart = np.zeros((len(q), len(starts)))
+    for p in range(x_far.shape[1]):
+        far = q_far[:, p, None]
+        np.maximum(apart, np.maximum(low[:, p] - far, far - high[:, p]), out=apart)
+    # The distances are rounded, so the bound gets a little room.
+    both = q_size[:, None] + size
+    bound = (both - apart**2) / 2 + 1e-9 * both + 1e-6
+
+    value = np.full((len(q), top), NO_SCORE)
+    found = np.full((len(q), top), np.iinfo(np.int64).max)
+
+    def search(group: int, asked: np.ndarray) -> None:
+        """Merge a group's rows into the best ones of the queries ``asked``."""
+        here = slice(starts[group], starts[group] + GROUP)
+        score = scores(q[asked], x[here], largest)
+        score[q_ids[asked, None] == ids[here]] = NO_SCORE
+        worst = value[asked, -1]
+        least = np.maximum(worst, NO_SCORE + 1)
+        if score.shape[1] > top and (worst == NO_SCORE).any():
+            least = np.maximum(least, np.partition(score, -top, axis=1)[:, -top].astype(np.int64))
+        a, b = np.nonzero((score >= least[:, None]) & (score != NO_SCORE))
+        new, new_ids = score[a, b].astype(np.int64), ids[here][b]
+        better = (new > worst[a]) | (new_ids < found[asked[a], -1])
+        a, new, new_ids = asked[a[better]], new[better], new_ids[better]
+        changed = np.unique(a)
+        whose = np.concatenate([np.repeat(changed, top), a])
+        all_ids, all_scores = np.concatenate([found[changed].ravel(), new_ids]), np.concatenate([value[changed].ravel(), new])
+        order = np.lexsort((all_ids, -all_scores, whose))
+        first = np.searchsorted(whose[order], changed)
+        kept = order[first[:, None] + np.arange(top)]
+        found[changed], value[changed] = all_ids[kept], all_scores[kept]
+
+    # The most promising group of each query comes first, so that its scores rule out many others.
+    best = bound.argmax(axis=1)
+    for group in np.unique(best):
+        search(group, np.flatnonzero(best == group))
+    for group in range(len(starts)):
+        open_ = (bound[:, group] >= value[:, -1]) | (value[:, -1] == NO_SCORE)
+        asked = np.flatnonzero(open_ & (best != group))
+        if len(asked):
+            search(group, asked)
+    k, n = np.nonzero(value != NO_SCORE)
+    return pd.DataFrame({"query_id": q_ids[k], "vec_id": found[k, n], "score": value[k, n]})
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:

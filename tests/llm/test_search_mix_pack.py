@@ -10,6 +10,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -33,6 +34,25 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert nearest.top_k(vectors.limit(0), vectors.limit(0)).isEmpty()
 
 
+def test_a_block_is_scored_by_groups_of_rows(monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-9, 9, (3000, 8))
+    vectors[::7] = vectors[0]  # many equal scores
+    pivots = nearest.choose_pivots(vectors[:200].astype(float), 6)
+    far = [np.linalg.norm(pivots - v, axis=1) for v in vectors]
+    rows = pd.DataFrame({"vec_id": draw.permutation(3000), "v": list(vectors), "far": far})
+    calls, plain = [], nearest.scores
+    monkeypatch.setattr(nearest, "scores", lambda *args: calls.append(1) or plain(*args))
+    got = nearest.best_of_block(rows[:500], rows, 20).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    assert len(calls) <= 50
+    ids = rows["vec_id"].to_numpy()
+    for query, best in got.groupby("query_id"):
+        score = vectors @ vectors[np.flatnonzero(ids == query)[0]]
+        order = [k for k in np.lexsort((ids, -score)) if ids[k] != query][:20]
+        assert best["vec_id"].tolist() == ids[order].tolist() and best["score"].tolist() == score[order].tolist()
+    assert got["query_id"].nunique() == 500
+
+
 def test_every_prefix_of_a_period_is_within_one_block():
     draw = random.Random(4)
     for _ in range(50):
