@@ -35,6 +35,7 @@ CELL_BLOCKS = 4
 MOST_CELLS = 1 << 20
 #: Without given weights, a source weighs its size to this power, which raises small sources.
 TEMPERATURE = 0.5
+ADDED = ("mix_block", "mix_slot", "mix_release", "mix_deadline", "mix_weight")
 
 
 def whole_slots(weights: list[float], period: int) -> list[int]:
@@ -79,21 +80,10 @@ def target_weights(
     return {s: max(1, chars) ** TEMPERATURE if weights is None else weights.get(s, min(weights.values())) for s, chars in sizes}
 
 
-def mix(
-    docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
-    block_chars: int = BLOCK_CHARS,
-    period: int = PERIOD,
+def scheduled(
+    docs: DataFrame, weights: Mapping[str | None, float] | None, block_chars: int, period: int
 ) -> DataFrame:
-    """``docs`` with ``mix_block``, ``mix_slot``, ``mix_release`` and ``mix_deadline``.
-
-    Reading the rows by ``mix_slot`` gives the mixture; the order within a slot is free. The table
-    of sources, one row each, passes through the driver. ``weights`` needs positive numbers;
-    sources it leaves out get the smallest of them. A NULL source is a source of its own. NULL and
-    empty texts have no length but keep their slot; a very long text makes its block longer;
-    repeated rows share a slot; an empty table gives no rows. Columns of ``docs`` with the added
-    names are replaced.
-    """
+    """``docs`` as ``mix`` returns them, and ``mix_weight``, the share of the row's source."""
     sizes = source_sizes(docs)
     wanted = list(target_weights(sizes, weights).values())
     period = max(period, 4 * len(sizes))
@@ -116,7 +106,7 @@ def mix(
 
     of_source = table(sources, "name:string,number:int,turns:bigint,weight:double,cells:bigint")
     schedule = table(turns, "number:int,turn:bigint,slot:bigint")
-    columns = [c for c in docs.columns if c not in ("mix_block", "mix_slot", "mix_release", "mix_deadline")]
+    columns = [c for c in docs.columns if c not in ADDED]
     # The broadcast tables have a size set by the number of sources, not by the data.
     queued = (
         docs.select(F.struct(*columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
@@ -143,14 +133,40 @@ def mix(
             F.greatest(release, F.least(slot, due - 1)).alias("mix_slot"),
             release.alias("mix_release"),
             due.alias("mix_deadline"),
+            weight.alias("mix_weight"),
         )
     )
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
-    """``docs`` laid out in the mixture's order, from the first partition to the last."""
-    mixed = mix(docs, weights)
-    return mixed.repartitionByRange("mix_slot", F.xxhash64("doc_id")).sortWithinPartitions("mix_slot").select(*docs.columns)
+def mix(
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | None = None,
+    block_chars: int = BLOCK_CHARS,
+    period: int = PERIOD,
+) -> DataFrame:
+    """``docs`` with ``mix_block``, ``mix_slot``, ``mix_release`` and ``mix_deadline``.
+
+    Reading the rows by ``mix_slot`` gives the mixture; the order within a slot is free. The table
+    of sources, one row each, passes through the driver. ``weights`` needs positive numbers;
+    sources it leaves out get the smallest of them. A NULL source is a source of its own. NULL and
+    empty texts have no length but keep their slot; a very long text makes its block longer;
+    repeated rows share a slot; an empty table gives no rows. Columns of ``docs`` with the added
+    names are replaced.
+    """
+    return scheduled(docs, weights, block_chars, period).drop("mix_weight")
+
+
+def in_mixed_order(
+    docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """``docs`` laid out in the mixture's order, with ``mix_slot`` and ``mix_weight``.
+
+    Stored files are not read back in the order of their rows, so the two columns carry the mixture
+    on: the slot that a document is served in, and the share of its source.
+    """
+    mixed = scheduled(docs, weights, block_chars, PERIOD)
+    laid_out = mixed.repartitionByRange("mix_slot", F.xxhash64("doc_id")).sortWithinPartitions("mix_slot")
+    return laid_out.drop("mix_block", "mix_release", "mix_deadline")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

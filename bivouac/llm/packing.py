@@ -116,10 +116,11 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenised(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> DataFrame:
-    """``(doc_id, source, part, before, n, ids)``: each document's ids and its place in its queue.
+def tokenised(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT, order: str | None = None) -> DataFrame:
+    """``(doc_id, source, turn, part, before, n, ids)``: each document's ids and its place in its queue.
 
-    ``before`` counts the tokens of the same source before it in its part, the task that read it.
+    ``turn`` is the document's number in the column ``order``, 0 without one. ``before`` counts the
+    tokens of the same source and turn before it in its part, the task that read it.
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,24 +133,28 @@ def tokenised(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> Da
                 ids = [x + last for x in words.ids(pc.fill_null(batch.column("text"), "").to_pylist())]
                 sizes = [len(x) // words.kind().itemsize for x in ids]
                 before = []
-                for source, n in zip(batch.column("source").to_pylist(), sizes):
-                    before.append(queued.get(source, 0))
-                    queued[source] = before[-1] + n
+                for queue, n in zip(zip(batch.column("source").to_pylist(), batch.column("turn").to_pylist()), sizes):
+                    before.append(queued.get(queue, 0))
+                    queued[queue] = before[-1] + n
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id"),
                         batch.column("source"),
+                        batch.column("turn"),
                         pa.array([part] * len(ids), pa.int64()),
                         pa.array(before, pa.int64()),
                         pa.array(sizes, pa.int64()),
                         pa.array(ids, pa.binary()),
                     ],
-                    names=["doc_id", "source", "part", "before", "n", "ids"],
+                    names=["doc_id", "source", "turn", "part", "before", "n", "ids"],
                 )
 
-    slim = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("text").cast("string"))
+    turn = F.coalesce(F.col(order).cast("bigint"), F.lit(0)) if order else F.lit(0).cast("bigint")
+    slim = docs.select(
+        F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("text").cast("string"), turn.alias("turn")
+    )
     return slim.mapInArrow(
-        tokenise, "doc_id bigint, source string, part bigint, before bigint, n bigint, ids binary"
+        tokenise, "doc_id bigint, source string, turn bigint, part bigint, before bigint, n bigint, ids binary"
     )
 
 
@@ -218,6 +223,7 @@ def pack(
     shares: Mapping[str | None, float] | None = None,
     length: int = SEQUENCE,
     end: int = END_OF_DOCUMENT,
+    order: str | None = None,
 ) -> DataFrame:
     """All documents' tokens in sequences of ``length``, a row per piece.
 
@@ -225,15 +231,16 @@ def pack(
     included; the CRC-32 of its ids as little-endian 32-bit numbers; doc_tokens; sequence_id and
     offset; source. ``shares`` gives target proportions by source and defaults to the sources'
     own tokens, which makes all queues end together; sources it leaves out get their own tokens'
-    share. The table of sources, one row each, passes through the driver.
+    share. The table of sources, one row each, passes through the driver. ``order`` names a column of
+    whole numbers that each source's documents are served by; without one their order is free.
 
     NULL and empty texts are the closing id alone; a NULL source is a queue of its own; long texts
     run over as many sequences as they need; repeated rows are packed again; an empty table gives
     no rows; further columns are ignored.
     """
-    tokens = stored(tokenised(docs, tokenizer, end), "tokens")
-    parts = tokens.groupBy("source", "part").agg(F.sum("n").alias("tokens"))
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    tokens = stored(tokenised(docs, tokenizer, end, order), "tokens")
+    parts = tokens.groupBy("source", "turn", "part").agg(F.sum("n").alias("tokens"))
+    earlier = Window.partitionBy("source").orderBy("turn", "part").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored(parts.withColumn("base", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))), "queues")
     queues = {r["source"]: r["n"] for r in parts.groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
     names = sorted(queues, key=lambda s: (s is None, s or ""))
@@ -279,8 +286,9 @@ def pack(
                     names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"],
                 )
 
-    base = parts.select(F.col("source").alias("_source"), F.col("part").alias("_part"), "base")
-    here = tokens.join(base, tokens.source.eqNullSafe(F.col("_source")) & (tokens.part == F.col("_part")))
+    base = parts.select(F.col("source").alias("_source"), F.col("turn").alias("_turn"), F.col("part").alias("_part"), "base")
+    same = tokens.source.eqNullSafe(F.col("_source")) & (tokens.turn == F.col("_turn")) & (tokens.part == F.col("_part"))
+    here = tokens.join(base, same)
     return here.select("doc_id", "source", "n", "ids", (F.col("base") + F.col("before")).alias("first")).mapInArrow(
         place,
         "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "

@@ -31,17 +31,19 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, laid out in the order that mixes their sources."""
+    """All documents in the order that mixes their sources, with their slots and their sources' weights."""
     return mixing.in_mixed_order(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens in training sequences, a row per piece.
+    """The mixed documents' tokens in training sequences, a row per piece.
 
-    Every sequence holds the sources in the proportions that they were mixed to.
+    Every sequence holds the sources in the proportions that they were mixed to, and each source's
+    documents follow each other as in the mixture.
     """
-    shares = mixing.target_weights(mixing.source_sizes(docs))
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), shares)
+    shares = {r["source"]: r["mix_weight"] for r in docs.select("source", "mix_weight").distinct().collect()}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(docs, path, shares, order="mix_slot")
 
 
 STAGES = [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bivouac.llm import archives, mixing, nearest, packing, surrogates
+from bivouac.session import stored
 
 
 def test_top_k_matches_brute_force(spark, monkeypatch):
@@ -69,7 +70,7 @@ def test_mixing_keeps_every_row(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, name string")
     mixed = mixing.mix(docs, block_chars=100)
     assert sorted(map(str, mixed.select(*docs.columns).collect())) == sorted(map(str, docs.collect()))
-    assert mixing.in_mixed_order(docs).columns == docs.columns
+    assert mixing.in_mixed_order(docs).columns == [*docs.columns, "mix_slot", "mix_weight"]
     assert mixing.mix(docs.limit(0)).isEmpty()
 
 
@@ -110,6 +111,19 @@ def test_sequences_hold_the_mixture(spark):
         assert abs(small - packing.SEQUENCE / 5) <= 2
 
 
+def test_packing_follows_the_mixture(spark):
+    text = "one two three four five six seven " * 30
+    docs = spark.createDataFrame([(k, text, "ab"[k % 2]) for k in range(400)], "doc_id bigint, text string, source string")
+    mixed = stored(mixing.in_mixed_order(docs, {"a": 3, "b": 1}, block_chars=5000), "mixed")
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert abs(sum(p.length for p in pieces if p.sequence_id == 3 and p.source == "a") - packing.SEQUENCE * 3 / 4) <= 2
+    slots = {r.doc_id: r.mix_slot for r in mixed.collect()}
+    for source in "ab":
+        served = [p for p in pieces if p.source == source and p.start == 0]
+        order = [slots[p.doc_id] for p in sorted(served, key=lambda p: (p.sequence_id, p.offset))]
+        assert order == sorted(order) and len(set(order)) > 10
+
+
 def test_a_rare_source_has_no_empty_pieces(monkeypatch):
     monkeypatch.setattr(packing, "TABLE", 1000, raising=False)
     totals = np.array([600_000, 100, 399_900])
