@@ -25,6 +25,7 @@ PAYMENT_METHOD_COLUMNS = ["pay_code", "pay_method"]
 RESERVATION_COLUMNS = ["book_code", "book_date", "cust_code", "staff_no", "pay_code"]
 DETAIL_KEY = ["book_code", "camp_code", "emp_no"]
 DETAIL_COLUMNS = DETAIL_KEY + ["start_date", "end_date", "no_pers"]
+LINES_PER_TASK = 250_000
 
 
 def extract_entity(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -74,6 +75,16 @@ def merge_stays(staging: DataFrame, key: Sequence[str] = DETAIL_KEY) -> DataFram
     )
 
 
+def dealt_by_key(staging: DataFrame, key: Sequence[str] = DETAIL_KEY, lines: int = LINES_PER_TASK) -> DataFrame:
+    """``staging`` with the lines of a key in one task, and about ``lines`` of them in each.
+
+    Aggregates by ``key`` then hold a bounded number of groups in memory, however large the table is.
+    It suits keys with few lines each; others are better combined before the shuffle.
+    """
+    tasks = -(-staging.count() // lines)
+    return staging.repartition(max(tasks, staging.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def normalize_reservation_detail(staging: DataFrame) -> DataFrame:
     """One detail line per booking and spot, repeated lines merged."""
     return merge_stays(staging).select(*DETAIL_COLUMNS)

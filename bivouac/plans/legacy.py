@@ -306,7 +306,11 @@ def check_type_bounds(spark: SparkSession, base: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
     """NULL or repeated primary keys of the eight candidate tables."""
-    return checks.check_primary_key(normalized(spark, base), OPERATIONAL_SPECS)
+    tables = normalized(spark, base)
+    # There are about as many detail lines as rental lines, and their keys are aggregated several times.
+    lines = normalize.dealt_by_key(staging(spark, base).select(*normalize.DETAIL_COLUMNS))
+    tables["reservation_detail"] = normalize.normalize_reservation_detail(lines)
+    return checks.check_primary_key(tables, OPERATIONAL_SPECS)
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:

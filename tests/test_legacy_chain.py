@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from bivouac.operators import normalize
 from bivouac.plans import legacy
-from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from tests.compare import assert_same_rows, duck, plan_text, rows_of_spark, rows_of_sql
 
 CASES = [
     ("normalize_campsite", False),
@@ -96,3 +97,10 @@ def test_repeated_key_stays_tells_double_entries_from_separate_stays(spark, data
         (3, "LAK", 2, 2, 0, 0, 3),
     ]
     assert legacy.repeated_key_stays(spark, f"{data_root}/sf0.01").count() > 0
+
+
+def test_key_check_bounds_the_detail_lines_of_a_task(spark, data_root):
+    lines = spark.range(2000).selectExpr("id div 2 AS book_code", "'A' AS camp_code", "id % 2 AS emp_no")
+    tasks = normalize.dealt_by_key(lines, lines=50).rdd.glom().map(len).collect()
+    assert len(tasks) == 40 and sum(tasks) == 2000 and max(tasks) < 200
+    assert "REPARTITION_BY_NUM" in plan_text(legacy.check_primary_key(spark, f"{data_root}/sf0.001"))
