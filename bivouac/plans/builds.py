@@ -41,22 +41,24 @@ def validated_write(
     partition_by: Mapping[str, list[str]] | None = None,
     parent_keys: Mapping[str, list[str]] | None = None,
     parents: Mapping[str, DataFrame] | None = None,
+    are_stored: bool = False,
 ) -> DataFrame:
     """Validate a whole layer, write it only if clean, and report per table.
 
     Foreign keys are checked against ``parents`` when given, else within the layer. Candidates
-    are cached while they are both validated and written; a lost cached block is recomputed from
-    lineage, so the cache never changes a result.
+    are cached while they are both validated and written, unless they ``are_stored`` tables; a lost
+    cached block is recomputed from lineage, so the cache never changes a result.
     """
-    cached = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in candidates.items()}
+    cached = {n: df if are_stored else df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in candidates.items()}
     try:
         counts = checks.layer_violations(cached, specs, parent_keys, parents).collect()
         clean = all(r["violations"] == 0 for r in counts)
         if clean:
             write_layer(cached, folder, partition_by)
     finally:
-        for df in cached.values():
-            df.unpersist()
+        if not are_stored:
+            for df in cached.values():
+                df.unpersist()
     rows = [(r["table_name"], r["row_count"], r["violations"], clean) for r in counts]
     return spark.createDataFrame(
         rows, "table_name string, row_count bigint, violations bigint, written boolean"

@@ -1,12 +1,12 @@
 """End-to-end refresh and the upsert of legacy tables into the live ones.
 
 ``full_refresh`` runs the whole workload as named steps under one root folder: load delivered
-files, store staging, build the operational layer, build the warehouse, store the live and the
-legacy fact (each once, by booking year) and write every report, the warehouse reports over the
-stored facts. Each finished step records a row in a step log (a Parquet table under
-the root). Rerunning with the same root skips the steps already logged, so a run stopped or
-failed part-way resumes at the first unfinished step; every step overwrites its own output, so
-redoing an unlogged step never duplicates data.
+files, store staging and the tables normalised from it, build the operational layer, store the live
+fact, build the warehouse from it, store the legacy fact (each fact once, by booking year) and write
+every report, the warehouse reports over the stored facts. Each finished step records a row in a step
+log (a Parquet table under the root). Rerunning with the same root skips the steps already logged, so a
+run stopped or failed part-way resumes at the first unfinished step; every step overwrites its own
+output, so redoing an unlogged step never duplicates data.
 
 ``merge_into_live`` upserts the operational tables derived from legacy lines into the live dump
 tables. The live dump holds current values, so on a key present in both the live row wins; a key
@@ -79,11 +79,17 @@ def full_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:
             read_staging(spark, store).select(*RENTAL_LINE_NAMES)
         )
         write_table(lines, f"{root}/staging")
+        # The build, the legacy fact and every legacy report read these tables.
+        for name, table in normalize.normalize_all(spark.read.parquet(f"{root}/staging")).items():
+            write_table(table, f"{root}/normalized/{name}")
         return count(f"{root}/staging")
 
+    def staged_tables() -> dict[str, DataFrame]:
+        return {name: spark.read.parquet(f"{root}/normalized/{name}") for name in normalize.NORMALIZERS}
+
     def operational() -> int:
-        out = builds.build_operational(
-            spark, spark.read.parquet(f"{root}/staging"), root, staging_is_stored=True
+        out = builds.validated_write(
+            spark, staged_tables(), OPERATIONAL_SPECS, f"{root}/operational", are_stored=True
         )
         write_table(out, f"{root}/checks/operational_build")
         return count(f"{root}/checks/operational_build")
@@ -96,6 +102,7 @@ def full_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:
             t["campsite"], t["spot_category"], t["spot"], t["camp_customer"], t["reservation"],
             t["reservation_detail"],
         )
+        candidates["fact_reservation"] = spark.read.parquet(f"{root}/fact")
         out = builds.build_star(spark, candidates, root)
         write_table(out, f"{root}/checks/warehouse_build")
         return count(f"{root}/checks/warehouse_build")
@@ -104,9 +111,6 @@ def full_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:
         fact = live.fact_reservation(spark, base)
         return star.store_fact(fact, f"{root}/fact").count()
 
-    def staged_tables() -> dict[str, DataFrame]:
-        return normalize.normalize_all(spark.read.parquet(f"{root}/staging"))
-
     def legacy_fact() -> int:
         return star.store_fact(legacy.legacy_fact(staged_tables()), f"{root}/legacy_fact").count()
 
@@ -126,8 +130,8 @@ def full_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:
         ("load_exports", load_exports),
         ("stage", stage),
         ("operational", operational),
-        ("warehouse", star_build),
         ("fact", live_fact),
+        ("warehouse", star_build),
         ("legacy_fact", legacy_fact),
     ]
     # Warehouse reports read the stored facts, so the fact joins run once per refresh rather

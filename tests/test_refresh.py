@@ -18,6 +18,8 @@ def test_full_refresh_resumes_after_failure(spark, data_root, tmp_path, monkeypa
     def broken(tables):
         raise RuntimeError("stopped for the test")
 
+    normalised, plain = [], refresh.normalize.normalize_all
+    monkeypatch.setattr(refresh.normalize, "normalize_all", lambda df: normalised.append(df) or plain(df))
     monkeypatch.setitem(star.STAR_REPORTS, "revenue_cube", broken)
     with pytest.raises(RuntimeError):
         refresh.full_refresh(spark, base, root)
@@ -34,6 +36,7 @@ def test_full_refresh_resumes_after_failure(spark, data_root, tmp_path, monkeypa
     staged = spark.read.parquet(f"{root}/staging").count()
     lines = spark.read.parquet(f"{base}/rental_lines.parquet").count()
     assert staged > lines
+    assert len(normalised) == 1  # its tables are stored, not worked out again for each report
 
 
 def test_warehouse_reports_over_the_stored_fact_equal_the_live_ones(spark, data_root, tmp_path):
