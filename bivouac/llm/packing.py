@@ -39,6 +39,13 @@ FRACTION = 16
 TABLE = 1 << 22
 #: Words whose ids a process remembers before it starts to forget those that it no longer meets.
 KNOWN_WORDS = 400_000
+#: Texts whose distinct words are looked up together.
+GROUP = 500
+
+
+def runs(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+    """The bytes of the ids from each start to its stop."""
+    return map(ids.tobytes().__getitem__, map(slice, (starts * ids.itemsize).tolist(), (stops * ids.itemsize).tolist()))
 
 
 @cache
@@ -49,7 +56,15 @@ def joined_stop() -> re.Pattern:
     """
     letters = (chr(c) for c in range(0x80, 0x30000) if chr(c).isalnum())
     marked = [c for c in letters if not re.match(r"\w", unicodedata.normalize("NFC", c.lower())[-1])]
-    return re.compile(rf"(?:[^\w\s]|[_{''.join(marked)}])[.,]")
+    # Looking back from the few stops is faster than looking ahead from every character.
+    return re.compile(rf"[.,](?<=(?:[^\w\s]|[_{''.join(marked)}])[.,])")
+
+
+@cache
+def plain_word() -> re.Pattern:
+    """Matches words of Latin, Greek and Cyrillic letters that normalising only puts in lower case."""
+    small = ((c, c.lower()) for c in map(chr, range(0x530)) if c.isalpha() and c != "\u03a3")  # its lower case varies
+    return re.compile(f"[{''.join(c for c, low in small if len(low) == 1 and unicodedata.is_normalized('NFC', c + low))}]+")
 
 
 class WordTokenizer:
@@ -57,57 +72,84 @@ class WordTokenizer:
 
     Each distinct word is tokenised once and remembered. Only the space, tab and newline
     characters split a text here; other white space stays within a word for the tokenizer to treat.
-    The tokenizer must also have a special token, which parts the words that it is given together.
+    The tokenizer must work on bytes, take a run of letters as one word in lower case, and have a
+    special token, which parts the words that it is given together.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.mark, special = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
         self.between = special.content
+        # Plain words need no normalising and no search for their ends, which take most of the time.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)  # a space becomes \u0120
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([as_bytes, pre_tokenizers.CharDelimiterSplit("\u0120")])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _know(self, words: set[str]) -> None:
-        """Have the ids of all ``words`` among the known ones."""
-        new = words.difference(self.known)
-        if new and len(self.known) + len(new) > KNOWN_WORDS:
-            self.older, self.known = self.known, {}
-            new = words
-        again = new & self.older.keys()
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        fresh = list(new - again)
-        for k in range(0, len(fresh), 200):
-            part = fresh[k : k + 200]
+    def _tokenised(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids."""
+        plain = list(filter(plain_word().fullmatch, words))
+        for k in range(0, len(plain), 200):
+            part = plain[k : k + 200]
+            found = self.plain.encode_batch([" ".join(part).lower()], add_special_tokens=False)[0]
+            stops = np.cumsum(np.bincount(found.word_ids, minlength=len(part)))
+            yield from zip(part, runs(np.array(found.ids, self.kind), np.append(0, stops[:-1]), stops), strict=True)
+        others = list(set(words).difference(plain))
+        for k in range(0, len(others), 200):
+            part = others[k : k + 200]
             joined = self.between.join(part)
             if joined.count("<|") >= len(part):  # a word may hold a special token itself
-                self.known.update((word, self._encode(word).tobytes()) for word in part)
+                yield from ((word, self._encode(word).tobytes()) for word in part)
                 continue
             ids = self._encode(joined)
-            raw, stops = ids.tobytes(), (np.flatnonzero(ids == self.mark) * ids.itemsize).tolist()
-            starts = [0, *(stop + ids.itemsize for stop in stops)]
-            self.known.update(zip(part, map(raw.__getitem__, map(slice, starts, [*stops, len(raw)])), strict=True))
+            marks = np.flatnonzero(ids == self.mark)
+            yield from zip(part, runs(ids, np.append(0, marks + 1), np.append(marks, len(ids))), strict=True)
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of each of these distinct words."""
+        own = list(map(self.known.get, words))
+        new = [k for k, ids in enumerate(own) if ids is None]
+        found = {words[k]: self.older.get(words[k]) for k in new}
+        found.update(self._tokenised([word for word, ids in found.items() if ids is None]))
+        for k in new:
+            own[k] = found[words[k]]
+        self.known.update(found)
+        if len(self.known) > KNOWN_WORDS:
+            self.older, self.known = self.known, {}
+        return own
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in the byte order of this machine."""
-        for k in range(0, len(texts), 200):
-            split = []
-            for text in texts[k : k + 200]:
+        for k in range(0, len(texts), GROUP):
+            spaced = []
+            for text in texts[k : k + GROUP]:
                 # Upper and lower case share their ids; special tokens are case-sensitive.
                 if text.isascii() and "<|" not in text:
                     text = text.lower()
                 if not joined_stop().search(text):
                     # It is a token of its own after a word; apart, fewer distinct words remain.
                     text = text.replace(". ", " . ").replace(", ", " , ").replace(".\n", " .\n")
-                split.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
-            self._know(set().union(*split))
-            for one in split:
-                yield b"".join(map(self.known.__getitem__, one))
+                spaced.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " "))
+            split = pc.split_pattern(pa.array(spaced, pa.large_string()), " ")
+            coded = split.flatten().dictionary_encode()
+            own = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+            # The words' ids stand one after another; each text takes those of its words.
+            pool = np.frombuffer(b"".join(own), self.kind)
+            sizes = np.fromiter(map(len, own), np.int64, len(own)) // pool.itemsize
+            code = coded.indices.to_numpy()
+            size = sizes[code]
+            stops = np.append(0, np.cumsum(size))
+            shift = (np.cumsum(sizes) - sizes)[code] - stops[:-1]
+            ends = stops[split.offsets.to_numpy()]
+            yield from runs(pool[np.repeat(shift, size) + np.arange(stops[-1])], ends[:-1], ends[1:])
 
 
 @cache

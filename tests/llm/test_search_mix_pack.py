@@ -146,6 +146,17 @@ def test_words_get_the_ids_of_whole_texts(monkeypatch):
     assert [np.frombuffer(x, words.kind).tolist() for x in words.ids(texts)] == [x.ids for x in whole]
 
 
+def test_plain_words_skip_normalising(monkeypatch):
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = [c for c in map(chr, range(0x530)) if packing.plain_word().fullmatch(c)]
+    texts = ["", "Stra\u00dfe \u041c\u043e\u0441\u043a\u0432\u0430, \u00c9t\u00e9 the \u0153uvre", " ".join(f"{a}{b}x {a}" for a, b in zip(letters, letters[1:]))]
+    whole = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    list(words.ids([", "]))
+    monkeypatch.setattr(words, "_encode", None)  # the way of all other words
+    assert len(letters) > 900
+    assert [np.frombuffer(x, words.kind).tolist() for x in words.ids(texts)] == [x.ids for x in whole]
+
+
 def test_surrogates_stay_distinct_and_consistent(spark):
     texts = [f"Mail p{k % 5}@mail.example.com, call +1 (201) 555-010{k % 5}!" for k in range(10)] + [None, "", "No data in version 2.0 here."]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id bigint, text string, value string")
